@@ -1,0 +1,23 @@
+"""Join helpers: broadcast only what has a measured, bounded size."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Rows up to which a per-key side (one row per symbol, ...) is broadcast.
+BROADCAST_MAX_ROWS = 2_000_000
+
+
+def bounded_broadcast(side: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Broadcast ``side`` when its row count is at most ``max_rows``.
+
+    The side is materialised once with ``checkpoint()`` (reliable storage
+    under ``spark.checkpoint.dir``), counted from that copy, and broadcast
+    only when small enough; otherwise the join falls back to a shuffle join
+    that adaptive execution may still convert or split at run time.
+    """
+    stored = side.checkpoint(eager=True)
+    if stored.count() <= max_rows:
+        return F.broadcast(stored)
+    return stored

@@ -25,7 +25,8 @@ from candlewick.sources.tables import read_parquet, write_parquet
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB).  The EMA is an independent recursive evaluation.
 
-FEATURE_FRAME_CTE = CLEAN_BARS_CTE + r""",
+# Indicator windows over a CTE named clean_bars (symbol, trade_date, close).
+FEATURE_WINDOWS_CTE = r"""
 series AS (
     SELECT symbol, trade_date, close,
            row_number() OVER w - 1 AS rn,
@@ -72,6 +73,8 @@ feature_table AS (
       AND bb_upper IS NOT NULL AND bb_lower IS NOT NULL
 )"""
 
+FEATURE_FRAME_CTE = CLEAN_BARS_CTE + ",\n" + FEATURE_WINDOWS_CTE
+
 FEATURE_FRAME_SQL = f"WITH RECURSIVE {FEATURE_FRAME_CTE}\nSELECT * FROM feature_frame"
 FEATURE_TABLE_SQL = f"WITH RECURSIVE {FEATURE_FRAME_CTE}\nSELECT * FROM feature_table"
 
