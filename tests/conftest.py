@@ -70,6 +70,8 @@ def _norm(v):
         return None
     if not isinstance(v, (list, tuple, dict)) and not hasattr(v, "__len__") and pd.isna(v):
         return None
+    if isinstance(v, (list, tuple)) or (hasattr(v, "tolist") and hasattr(v, "__len__")):
+        return tuple(_norm(x) for x in (v.tolist() if hasattr(v, "tolist") else v))
     if hasattr(v, "to_pydatetime"):
         return v.to_pydatetime()
     if hasattr(v, "item") and not isinstance(v, (str, bytes)):
@@ -89,6 +91,8 @@ def _rows(pdf: pd.DataFrame, columns: list[str]) -> list[tuple]:
 def _same(a, b, rel: float, abs_: float) -> bool:
     if a is None or b is None:
         return a is None and b is None
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_same(x, y, rel, abs_) for x, y in zip(a, b))
     if isinstance(a, float) or isinstance(b, float):
         try:
             return math.isclose(float(a), float(b), rel_tol=rel, abs_tol=abs_)
