@@ -19,8 +19,9 @@ scan instead of a per-series Python loop:
   row, exponents stay below ``EXPONENT_RANGE`` and nothing overflows.
 * Carry.  ``y_k = local_k + exp(-(C_k - C_e)) * local_e`` where ``e`` is the
   last valued row before the block.  What ``local_e`` leaves out lies at
-  least a whole block further back and weighs below ``exp(-39)`` — under
-  double precision.
+  least a whole block further back; blocks are long enough (see
+  :func:`min_block_rows`) that it weighs below ``exp(-39)``, under double
+  precision.
 
 All windows after the row index are ordered by ``(block, order)``, so the
 block-level running sums (``partitionBy(key, block)``) and the series-level
@@ -35,12 +36,16 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import numpy as np
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 # Largest exponent used inside a block: exp(600) ~ 1e260 leaves room for
 # prices up to ~1e40 times thousands of rows before a double overflows.
 EXPONENT_RANGE = 600.0
+# History older than one block weighs at most exp(-TRUNCATION) ~ 1e-17.
+TRUNCATION = 39.0
 BLOCK_COLUMN = "_ewm_block"
 ROW_COLUMN = "_ewm_rn"
 
@@ -68,6 +73,32 @@ def block_rows(spans: Sequence[float]) -> int:
     return max(1, int(EXPONENT_RANGE // lam))
 
 
+def _slowest_decay(alpha: float, gaps: bool) -> float:
+    """Smallest growth of the clock C per row, as a share of ``-ln(1 - alpha)``.
+
+    Without holes C grows by exactly ``lam`` per row.  After a hole of g
+    rows it grows by ``g lam + ln((1 - a)^g + a)``, which per row can be
+    smaller; the minimum over hole lengths bounds how slowly history fades.
+    """
+    if not gaps:
+        return 1.0
+    lam = -math.log1p(-alpha)
+    g = np.arange(1, 5000, dtype=float)
+    growth = (g * lam + np.log(np.power(1.0 - alpha, g) + alpha)) / (g * lam)
+    return float(growth.min())
+
+
+def min_block_rows(spans: Sequence[float], gaps: bool) -> int:
+    """Shortest block for which the history a carry leaves out is below
+    ``exp(-TRUNCATION)`` for every span."""
+    need = 1
+    for span in spans:
+        spec = EmaSpec("", "", span)
+        rate = spec.decay_rate * _slowest_decay(spec.alpha, gaps)
+        need = max(need, math.ceil(TRUNCATION / rate))
+    return need
+
+
 def add_row_blocks(
     df: DataFrame, by: Sequence[str], order: Sequence[str], rows: int
 ) -> DataFrame:
@@ -94,8 +125,15 @@ def with_ema(
     one (for example a second pass over the first pass's output).
     """
     by, order = list(by), list(order)
+    spans = [s.span for s in specs]
+    size = rows or block_rows(spans)
+    if size < min_block_rows(spans, gaps) or size > block_rows(spans):
+        raise ValueError(
+            f"block of {size} rows cannot serve spans {spans}: needs "
+            f"{min_block_rows(spans, gaps)}..{block_rows(spans)} rows; split the spans"
+        )
     if BLOCK_COLUMN not in df.columns:
-        df = add_row_blocks(df, by, order, rows or block_rows([s.span for s in specs]))
+        df = add_row_blocks(df, by, order, size)
     rn, blk = F.col(ROW_COLUMN), F.col(BLOCK_COLUMN)
     series = Window.partitionBy(*by).orderBy(blk, *order)
     before = series.rowsBetween(Window.unboundedPreceding, -1)

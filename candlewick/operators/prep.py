@@ -91,17 +91,22 @@ def random_split(df: DataFrame, seed: int = SEED, test_share: float = TEST_SHARE
 
 
 def stratified_folds(
-    df: DataFrame, label: str = "target", folds: int = FOLDS, seed: int = SEED
+    df: DataFrame,
+    label: str = "target",
+    folds: int = FOLDS,
+    seed: int = SEED,
+    key_cols: Sequence[str] = ("symbol", "trade_date"),
 ) -> DataFrame:
     """Add ``fold`` in 0..folds-1; per label value fold sizes differ by <= 1.
 
-    Rows are placed at dense positions within their class in a hash order
-    (the same for any partitioning) and dealt round-robin to the folds.
+    Rows are placed at dense positions within their class in a hash order of
+    ``key_cols`` (the same for any partitioning) and dealt round-robin.
     """
+    keys = list(key_cols)
     positioned = dense_positions(
-        df.withColumn("_fold_draw", uniform(seed, "fold", "symbol", "trade_date")),
+        df.withColumn("_fold_draw", uniform(seed, "fold", *keys)),
         [label],
-        ["_fold_draw", "symbol", "trade_date"],
+        ["_fold_draw", *keys],
         out="_fold_pos",
         seed=seed,
     )
