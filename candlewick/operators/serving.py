@@ -26,9 +26,15 @@ REQUEST_FIRST_DAY = dt.date(2020, 1, 1)
 REQUEST_LAST_DAY = dt.date(2025, 2, 1)
 
 
-def distinct_requests(requests: DataFrame) -> DataFrame:
-    """One row per request_id with the symbol trimmed and upper-cased."""
-    return requests.dropDuplicates(["request_id"]).select(
+def distinct_requests(requests: DataFrame, deduplicated: bool = False) -> DataFrame:
+    """One row per request_id with the symbol trimmed and upper-cased.
+
+    ``deduplicated`` skips the dedupe for inputs that already hold one row
+    per request (for example a stream deduplicated with a watermark).
+    """
+    if not deduplicated:
+        requests = requests.dropDuplicates(["request_id"])
+    return requests.select(
         "request_id",
         normalize_symbol("symbol").alias("symbol"),
         "request_date",
@@ -45,9 +51,10 @@ def resolve_requests(
     features: DataFrame,
     first_day: dt.date = REQUEST_FIRST_DAY,
     last_day: dt.date = REQUEST_LAST_DAY,
+    deduplicated: bool = False,
 ) -> DataFrame:
     """request_id, symbol, request_date, effective_date, status per request."""
-    req = distinct_requests(requests)
+    req = distinct_requests(requests, deduplicated)
     newest = bounded_broadcast(newest_dates(features))
     keys = features.select(
         F.col("symbol").alias("_k_symbol"),

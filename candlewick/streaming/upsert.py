@@ -1,0 +1,46 @@
+"""Idempotent micro-batch upserts into partitioned Parquet tables.
+
+Structured Streaming re-runs a micro-batch after a failure with the same
+batch id and the same rows.  An upsert that merges new rows into existing
+ones (adding volumes, counting trades) must therefore apply each batch once:
+
+1. skip the batch when the table's state says it is already applied;
+2. compute the merged rows of the touched partitions and stage them under
+   ``staging/batch=<id>`` (overwrite, so a replay rewrites the same files);
+3. record ``staged = id``; swap the staged partitions into the table with a
+   dynamic partition overwrite; record ``applied = id``.
+
+A replay after step 3 started simply repeats the swap from the staged copy.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+from candlewick.sources.state import read_state, write_state
+
+
+def upsert_batch(
+    spark: SparkSession,
+    table_path: str,
+    batch_id: int,
+    merged_rows: Callable[[], DataFrame],
+    partition_by: list[str],
+) -> None:
+    """Apply one micro-batch's merged partitions to ``table_path`` exactly once."""
+    state_path = f"{table_path}_state"
+    staged_path = f"{table_path}_staging/batch={batch_id}"
+    state = read_state(spark, state_path) or {}
+    if state.get("applied", -1) >= batch_id:
+        return
+    if state.get("staged") != batch_id:
+        rows = merged_rows()
+        rows.write.mode("overwrite").partitionBy(*partition_by).parquet(staged_path)
+        write_state(spark, state_path, {"applied": state.get("applied", -1), "staged": batch_id})
+    staged = spark.read.parquet(staged_path)
+    staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+        *partition_by
+    ).parquet(table_path)
+    write_state(spark, state_path, {"applied": batch_id, "staged": None})
