@@ -1,7 +1,12 @@
 """Shared inputs of the jobs: clean bars and feature tables of an input folder.
 
-They are lazy DataFrames: each job adds its own projection and filters, and
-Catalyst prunes the indicator windows a job does not read.
+Clean bars and feature frames are lazy DataFrames: each job adds its own
+projection and filters, and Catalyst prunes the windows a job does not read.
+
+The feature table itself is a stored table (Parquet, partitioned by symbol)
+under the shared work folder, keyed by input folder and library version.
+Jobs that consume it read the stored copy — one indicator computation
+serves every downstream job — and build it first when it is missing.
 """
 
 from __future__ import annotations
@@ -9,8 +14,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from candlewick.operators.features import feature_frame, feature_table
+from candlewick.schema import FEATURE_TABLE
+from candlewick.session import dataset_key, work_path
 from candlewick.sources.bars import clean_bars, gapped_bars
-from candlewick.sources.tables import read_raw
+from candlewick.sources.state import read_state, write_state
+from candlewick.sources.tables import read_parquet, read_raw, write_parquet
 
 
 def raw_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -33,3 +41,23 @@ def feature_frame_of(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_table_of(spark: SparkSession, data_dir: str) -> DataFrame:
     return feature_table(clean_bars_of(spark, data_dir))
+
+
+def feature_table_path(spark: SparkSession, data_dir: str) -> str:
+    return work_path(spark, dataset_key(data_dir), "feature_table")
+
+
+def store_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compute and (over)write the feature table; a marker is written last."""
+    path = feature_table_path(spark, data_dir)
+    write_parquet(feature_table_of(spark, data_dir), path, partition_by=["symbol"])
+    write_state(spark, f"{path}_ready", {"ready": True})
+    return read_parquet(spark, path, FEATURE_TABLE)
+
+
+def stored_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored feature table, built first when it is missing."""
+    path = feature_table_path(spark, data_dir)
+    if (read_state(spark, f"{path}_ready") or {}).get("ready"):
+        return read_parquet(spark, path, FEATURE_TABLE)
+    return store_feature_table(spark, data_dir)

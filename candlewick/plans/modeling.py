@@ -40,8 +40,8 @@ from candlewick.operators import model as mdl
 from candlewick.operators import prep
 from candlewick.operators.serving import resolve_requests
 from candlewick.operators.smote import smote
-from candlewick.plans.inputs import feature_table_of, raw_table
-from candlewick.plans.panels import build_feature_table, latest_rows
+from candlewick.plans.inputs import raw_table, stored_feature_table
+from candlewick.plans.panels import latest_rows
 from candlewick.schema import FEATURES
 from candlewick.session import dataset_key, work_path
 from candlewick.sources.state import read_state, write_state
@@ -120,7 +120,7 @@ def temporal_parts(features: DataFrame) -> tuple[DataFrame, DataFrame]:
 def train(spark: SparkSession, data_dir: str, parallelism: int | None = None) -> ModelStore:
     """Run the full training and store every artefact; returns their locations."""
     store = model_store(spark, data_dir)
-    features = build_feature_table(spark, data_dir)
+    features = stored_feature_table(spark, data_dir)
     train_rows, test_rows = temporal_parts(features)
 
     balanced = smote(train_rows, FEATURES, with_key=True)
@@ -249,7 +249,7 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gbt_fit_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Boosted trees (100 trees, rate 0.1, depth 3) fit on the date-split training rows."""
-    features = feature_table_of(spark, data_dir)
+    features = stored_feature_table(spark, data_dir)
     train_rows, test_rows = temporal_parts(features)
     assembler = VectorAssembler(inputCols=FEATURES, outputCol=mdl.VECTOR_COLUMN)
     train_vec = assembler.transform(mdl.with_label(train_rows)).select(mdl.VECTOR_COLUMN, mdl.LABEL_COLUMN)
@@ -270,7 +270,7 @@ def score_feature_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every feature row with the saved pipeline; stored by symbol."""
     store = ensure_trained(spark, data_dir)
     pipeline = load_pipeline(store.pipeline, FEATURES)
-    scored = mdl.score(pipeline, feature_table_of(spark, data_dir), ["symbol", "trade_date"])
+    scored = mdl.score(pipeline, stored_feature_table(spark, data_dir), ["symbol", "trade_date"])
     path = work_path(spark, dataset_key(data_dir), "scored_history")
     write_parquet(scored, path, partition_by=["symbol"])
     return spark.read.parquet(path).select("symbol", "trade_date", "probability", "prediction", "direction")
@@ -280,7 +280,7 @@ def predict_latest_direction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Next-day direction for every symbol from its newest feature row."""
     store = ensure_trained(spark, data_dir)
     pipeline = load_pipeline(store.pipeline, FEATURES)
-    latest = latest_rows(feature_table_of(spark, data_dir))
+    latest = latest_rows(stored_feature_table(spark, data_dir))
     return mdl.score(pipeline, latest, ["symbol", "trade_date"]).select(
         "symbol", "trade_date", "prediction", "direction"
     )
@@ -295,7 +295,7 @@ def serve_direction_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     store = ensure_trained(spark, data_dir)
     pipeline = load_pipeline(store.pipeline, FEATURES)
-    features = feature_table_of(spark, data_dir)
+    features = stored_feature_table(spark, data_dir)
     resolved = resolve_requests(raw_table(spark, data_dir, "requests"), features)
     rows = features.select(
         F.col("symbol").alias("_f_symbol"), F.col("trade_date").alias("_f_date"), *FEATURES
@@ -325,7 +325,7 @@ def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     before.write().overwrite().save(copy_path)
     other = spark.newSession()
     after = load_pipeline(copy_path, FEATURES, other)
-    features = feature_table_of(spark, data_dir)
+    features = stored_feature_table(spark, data_dir)
     b = mdl.score(before, features, ["symbol", "trade_date"]).select(
         "symbol", "trade_date",
         F.col("probability").alias("probability_before"), F.col("prediction").alias("prediction_before"),

@@ -16,11 +16,9 @@ from candlewick.operators.signals import band_breaks, long_overlay
 from candlewick.operators.signals import macd_crossovers as crossovers
 from candlewick.plans.ingest import CLEAN_BARS_CTE
 from candlewick.plans.inputs import (
-    clean_bars_of, feature_frame_of, feature_table_of, gapped_bars_of,
+    clean_bars_of, feature_frame_of, gapped_bars_of, store_feature_table, stored_feature_table,
 )
-from candlewick.schema import FEATURE_COLUMNS, FEATURE_TABLE
-from candlewick.session import dataset_key, work_path
-from candlewick.sources.tables import read_parquet, write_parquet
+from candlewick.schema import FEATURE_COLUMNS
 
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB).  The EMA is an independent recursive evaluation.
@@ -284,23 +282,17 @@ def feature_frame_full(spark: SparkSession, data_dir: str) -> DataFrame:
     return feature_frame_of(spark, data_dir)
 
 
-def feature_table_path(spark: SparkSession, data_dir: str) -> str:
-    return work_path(spark, dataset_key(data_dir), "feature_table")
-
-
 def build_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute and store the feature table, partitioned by symbol.
 
     The write overwrites, so a rerun after a stop replaces the table.
     """
-    path = feature_table_path(spark, data_dir)
-    write_parquet(feature_table_of(spark, data_dir), path, partition_by=["symbol"])
-    return read_parquet(spark, path, FEATURE_TABLE)
+    return store_feature_table(spark, data_dir)
 
 
 def latest_row(spark: SparkSession, data_dir: str) -> DataFrame:
     """Newest feature row of every symbol (per-group top-1, pruned map-side)."""
-    return latest_rows(feature_table_of(spark, data_dir))
+    return latest_rows(stored_feature_table(spark, data_dir))
 
 
 def latest_rows(features: DataFrame) -> DataFrame:
@@ -317,7 +309,7 @@ def max_date(spark: SparkSession, data_dir: str) -> DataFrame:
     bars = clean_bars_of(spark, data_dir).groupBy("symbol").agg(
         F.max("trade_date").alias("max_bar_date"), F.count(F.lit(1)).alias("bar_count")
     )
-    feats = feature_table_of(spark, data_dir).groupBy("symbol").agg(
+    feats = stored_feature_table(spark, data_dir).groupBy("symbol").agg(
         F.max("trade_date").alias("max_feature_date")
     )
     return bars.join(feats, "symbol", "left").select(
@@ -338,5 +330,5 @@ def bollinger_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def price_overlay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Long-format close, SMAs and bands per feature row, for charting."""
     return long_overlay(
-        feature_table_of(spark, data_dir), ["close", "sma_10", "sma_50", "bb_upper", "bb_lower"]
+        stored_feature_table(spark, data_dir), ["close", "sma_10", "sma_50", "bb_upper", "bb_lower"]
     )

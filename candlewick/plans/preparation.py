@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from candlewick.operators import prep
 from candlewick.operators.neighbours import minority_label, nearest_neighbours
 from candlewick.operators.smote import smote
-from candlewick.plans.inputs import feature_table_of
+from candlewick.plans.inputs import stored_feature_table
 from candlewick.plans.panels import FEATURE_FRAME_CTE
 from candlewick.schema import FEATURE_COLUMNS, FEATURE_TABLE, FEATURES
 from candlewick.session import dataset_key, work_path
@@ -77,47 +77,47 @@ FEATURE_TABLE_ROUNDTRIP_SQL = f"WITH RECURSIVE {FEATURE_FRAME_CTE}\nSELECT * FRO
 
 def scaler_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-feature mean, population std and scale over the feature table."""
-    return prep.scaler_stats_frame(feature_table_of(spark, data_dir))
+    return prep.scaler_stats_frame(stored_feature_table(spark, data_dir))
 
 
 def standard_scale(spark: SparkSession, data_dir: str) -> DataFrame:
     """The eight features scaled to mean 0 and population std 1."""
-    features = feature_table_of(spark, data_dir)
+    features = stored_feature_table(spark, data_dir)
     stats = prep.fit_scaler(features)
     return prep.apply_scaler(features, stats).select("symbol", "trade_date", *FEATURES, "target")
 
 
 def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reproducible 80/20 split keyed by (symbol, trade_date), seed 42."""
-    return prep.random_split(feature_table_of(spark, data_dir)).select(
+    return prep.random_split(stored_feature_table(spark, data_dir)).select(
         "symbol", "trade_date", "target", "is_test"
     )
 
 
 def stratified_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five folds with per-label sizes differing by at most one row."""
-    return prep.stratified_folds(feature_table_of(spark, data_dir)).select(
+    return prep.stratified_folds(stored_feature_table(spark, data_dir)).select(
         "symbol", "trade_date", "target", "fold"
     )
 
 
 def temporal_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Earliest 80 % of rows by date for training; the same cut for all symbols."""
-    features = feature_table_of(spark, data_dir)
+    features = stored_feature_table(spark, data_dir)
     cutoff = prep.exact_date_cutoff(features)
     return prep.with_cutoff(features, cutoff).select("symbol", "trade_date", "target", "cutoff", "is_test")
 
 
 def approx_temporal_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Date split whose 80 % cut date comes from an approximate quantile sketch."""
-    features = feature_table_of(spark, data_dir)
+    features = stored_feature_table(spark, data_dir)
     cutoff = prep.approx_date_cutoff(features)
     return prep.with_cutoff(features, cutoff).select("symbol", "trade_date", "target", "cutoff", "is_test")
 
 
 def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ordered feature array plus label per feature row."""
-    return prep.feature_vector(feature_table_of(spark, data_dir))
+    return prep.feature_vector(stored_feature_table(spark, data_dir))
 
 
 def feature_table_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,7 +127,7 @@ def feature_table_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     them back gives the identical bits.
     """
     path = work_path(spark, dataset_key(data_dir), "feature_table_csv")
-    feature_table_of(spark, data_dir).select(*FEATURE_COLUMNS).write.mode("overwrite").option(
+    stored_feature_table(spark, data_dir).select(*FEATURE_COLUMNS).write.mode("overwrite").option(
         "header", True
     ).csv(path)
     return (
@@ -141,11 +141,11 @@ def feature_table_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_return_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate 5/50/95 % quantiles of daily percent change per symbol."""
-    return prep.return_quantiles(feature_table_of(spark, data_dir))
+    return prep.return_quantiles(stored_feature_table(spark, data_dir))
 
 
 def _minority_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    features = feature_table_of(spark, data_dir)
+    features = stored_feature_table(spark, data_dir)
     minority, _, _ = minority_label(features)
     return features.where(F.col("target") == minority)
 
@@ -162,4 +162,4 @@ def approx_knn_minority(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def smote_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feature rows plus synthetic minority rows until both classes are equal."""
-    return smote(feature_table_of(spark, data_dir), FEATURES)
+    return smote(stored_feature_table(spark, data_dir), FEATURES)

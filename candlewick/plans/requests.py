@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from candlewick.functions.indicators import direction_text
 from candlewick.operators.joins import bounded_broadcast
 from candlewick.operators.serving import exact_lookup, membership, resolve_requests
-from candlewick.plans.inputs import feature_table_of, raw_table
+from candlewick.plans.inputs import raw_table, stored_feature_table
 from candlewick.plans.panels import FEATURE_FRAME_CTE, latest_rows
 from candlewick.schema import FEATURES
 
@@ -68,22 +68,22 @@ FROM latest l LEFT JOIN listings s ON s.symbol = l.symbol"""
 
 def date_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Features for each request's exact symbol and date (no clamping)."""
-    return exact_lookup(raw_table(spark, data_dir, "requests"), feature_table_of(spark, data_dir), FEATURES)
+    return exact_lookup(raw_table(spark, data_dir, "requests"), stored_feature_table(spark, data_dir), FEATURES)
 
 
 def date_membership(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each request's exact symbol and date has a feature row."""
-    return membership(raw_table(spark, data_dir, "requests"), feature_table_of(spark, data_dir))
+    return membership(raw_table(spark, data_dir, "requests"), stored_feature_table(spark, data_dir))
 
 
 def asof_clamp(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each request's effective feature date and status (ok/clamped/missing/rejected)."""
-    return resolve_requests(raw_table(spark, data_dir, "requests"), feature_table_of(spark, data_dir))
+    return resolve_requests(raw_table(spark, data_dir, "requests"), stored_feature_table(spark, data_dir))
 
 
 def latest_indicator_screen(spark: SparkSession, data_dir: str) -> DataFrame:
     """Newest indicators per symbol with rule direction and listing details."""
-    latest = latest_rows(feature_table_of(spark, data_dir))
+    latest = latest_rows(stored_feature_table(spark, data_dir))
     listings = bounded_broadcast(
         raw_table(spark, data_dir, "listings").select(
             "symbol",

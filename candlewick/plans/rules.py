@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from candlewick.operators import evaluation as ev
 from candlewick.operators.signals import macd_rule
-from candlewick.plans.inputs import feature_table_of
+from candlewick.plans.inputs import stored_feature_table
 from candlewick.plans.panels import FEATURE_FRAME_CTE
 
 # ---------------------------------------------------------------------------
@@ -87,7 +87,7 @@ FROM feature_table GROUP BY symbol"""
 
 def rule_direction(spark: SparkSession, data_dir: str) -> DataFrame:
     """MACD-above-signal prediction and Up/Down text per feature row."""
-    return macd_rule(feature_table_of(spark, data_dir))
+    return macd_rule(stored_feature_table(spark, data_dir))
 
 
 def accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,9 +112,9 @@ def per_symbol_rule_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows per label value of the feature table with shares, largest first."""
-    return ev.class_counts(feature_table_of(spark, data_dir))
+    return ev.class_counts(stored_feature_table(spark, data_dir))
 
 
 def class_balance_by_symbol(spark: SparkSession, data_dir: str) -> DataFrame:
     """Up / down label counts per symbol."""
-    return ev.class_counts_by_symbol(feature_table_of(spark, data_dir))
+    return ev.class_counts_by_symbol(stored_feature_table(spark, data_dir))

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from candlewick.plans.panels import build_feature_table
+from candlewick.plans.inputs import stored_feature_table
 from candlewick.plans.tick_jobs import UNIQUE_PRINTS_CTE
 from candlewick.session import dataset_key, work_path
 from candlewick.streaming.bars import run_feature_stream
@@ -77,7 +77,7 @@ def stream_latest_price(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_request_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each arriving request resolved once against the stored feature table."""
     out, ckpt = _paths(spark, data_dir, "request_status")
-    features = build_feature_table(spark, data_dir)
+    features = stored_feature_table(spark, data_dir)
     return run_request_stream(spark, stream_source(data_dir, "requests"), features, out, ckpt)
 
 
