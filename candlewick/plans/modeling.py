@@ -338,3 +338,109 @@ def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
         "symbol", "trade_date", "probability_before", "prediction_before",
         "probability_after", "prediction_after",
     )
+
+
+def _parity_store(spark: SparkSession, data_dir: str) -> str:
+    return work_path(spark, dataset_key(data_dir), "parity_training")
+
+
+def reference_parity_training(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The notebook's order of steps and its printed results, on the whole panel.
+
+    Unlike ``train_direction_model`` (split first, date-based test part),
+    this follows the original sequence for comparison: balance all rows with
+    SMOTE, tune the grid by five-fold accuracy on the balanced rows, report
+    the best combination's five fold F1 scores (trees split on order, so
+    scaling the rows does not change them and the tuning run's per-fold
+    models are reused), split the balanced rows 80/20 at random (seed 42),
+    refit the best combination on the 80 %, report accuracy and the
+    classification report on the 20 %, and call the next day from each
+    symbol's newest feature row.
+
+    Output: section, item, value (numbers) and text (labels), one row per
+    printed figure.  Stored once per input folder and library version.
+    """
+    path = _parity_store(spark, data_dir)
+    state = read_state(spark, f"{path}_ready")
+    if not (state and state.get("ready")):
+        _run_parity(spark, data_dir, path)
+        write_state(spark, f"{path}_ready", {"ready": True})
+    return spark.read.parquet(path).select("section", "item", "value", "text")
+
+
+def _run_parity(spark: SparkSession, data_dir: str, path: str) -> None:
+    features = stored_feature_table(spark, data_dir)
+    balanced_path = f"{path}_balanced"
+    write_parquet(smote(features, FEATURES, with_key=True), balanced_path)
+    balanced = spark.read.parquet(balanced_path)
+    folded = prep.stratified_folds(balanced, key_cols=["sample_id"])
+    vectors = mdl.assembler(FEATURES, scaled=False).transform(mdl.with_label(folded))
+    n = balanced.count()
+    data = _training_matrix(vectors.select(mdl.VECTOR_COLUMN, mdl.LABEL_COLUMN, "fold"), n)
+    split = _training_matrix(
+        vectors.select(
+            mdl.VECTOR_COLUMN, mdl.LABEL_COLUMN,
+            (prep.uniform(SEED, "split", "sample_id") < F.lit(prep.TEST_SHARE)).alias("is_test"),
+        ),
+        n,
+    )
+
+    estimator = mdl.gbt(TREES[0], LEARNING_RATES[0], MAX_DEPTHS[0])
+    grid = _grid(estimator)
+    cv = CrossValidator(
+        estimator=estimator,
+        estimatorParamMaps=grid,
+        evaluator=MulticlassClassificationEvaluator(
+            labelCol=mdl.LABEL_COLUMN, predictionCol="prediction", metricName="accuracy"
+        ),
+        foldCol="fold",
+        numFolds=FOLDS,
+        parallelism=min(8, spark.sparkContext.defaultParallelism),
+        collectSubModels=True,
+        seed=SEED,
+    )
+    cv_model = cv.fit(data)
+    metrics = list(cv_model.avgMetrics)
+    best = max(range(len(metrics)), key=lambda i: (metrics[i], -i))
+    params = grid[best]
+    rows = []
+    counts = balanced.groupBy("target").count().collect()
+    for r in sorted(counts, key=lambda r: r["target"]):
+        rows.append(("resampled", f"rows_class_{r['target']}", float(r["count"]), None))
+    rows += [
+        ("best_params", "trees", float(params[estimator.maxIter]), None),
+        ("best_params", "learning_rate", float(params[estimator.stepSize]), None),
+        ("best_params", "max_depth", float(params[estimator.maxDepth]), None),
+        ("best_params", "mean_accuracy", float(metrics[best]), None),
+    ]
+    f1s = []
+    for fold in range(FOLDS):
+        held = cv_model.subModels[fold][best].transform(data.where(F.col("fold") == fold)).select(
+            F.col(mdl.LABEL_COLUMN).cast("int").alias("target"), F.col("prediction").cast("int").alias("pred")
+        )
+        f1 = ev.report(held).where(F.col("label") == "1").first()["f1"]
+        f1s.append(f1)
+        rows.append(("cv_f1", f"fold_{fold}", float(f1), None))
+    rows.append(("cv_f1", "mean", float(sum(f1s) / len(f1s)), None))
+
+    model = mdl.gbt(
+        int(params[estimator.maxIter]), float(params[estimator.stepSize]), int(params[estimator.maxDepth])
+    ).fit(split.where(~F.col("is_test")))
+    tested = model.transform(split.where(F.col("is_test"))).select(
+        F.col(mdl.LABEL_COLUMN).cast("int").alias("target"), F.col("prediction").cast("int").alias("pred")
+    )
+    for r in ev.report(tested).collect():
+        for metric in ("precision", "recall", "f1"):
+            if r[metric] is not None:
+                rows.append(("test_report", f"{r['label']}.{metric}", float(r[metric]), None))
+        rows.append(("test_report", f"{r['label']}.support", float(r["support"]), None))
+    latest = mdl.assembler(FEATURES, scaled=False).transform(latest_rows(features))
+    calls = model.transform(latest).select(
+        F.lit("prediction").alias("section"), F.col("symbol").alias("item"),
+        F.col("prediction").cast("double").alias("value"),
+        F.when(F.col("prediction") == 1, F.lit("Up")).otherwise(F.lit("Down")).alias("text"),
+    )
+    data.unpersist()
+    split.unpersist()
+    printed = spark.createDataFrame(rows, "section string, item string, value double, text string")
+    write_parquet(printed.unionByName(calls).coalesce(1), path)
