@@ -206,8 +206,9 @@ def ensure_trained(spark: SparkSession, data_dir: str) -> ModelStore:
 
 
 def load_pipeline(path: str, expected: list[str] | None = None, spark: SparkSession | None = None) -> PipelineModel:
-    """Load a saved pipeline; refuse one whose feature list differs."""
-    pipeline = PipelineModel.load(path)
+    """Load a saved pipeline (through ``spark``'s reader when given); refuse
+    one whose feature list differs."""
+    pipeline = PipelineModel.read().session(spark).load(path) if spark is not None else PipelineModel.load(path)
     if expected is not None and mdl.model_features(pipeline) != list(expected):
         raise ValueError(
             f"saved model features {mdl.model_features(pipeline)} differ from {list(expected)}"

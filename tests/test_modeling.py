@@ -122,3 +122,18 @@ def test_boosted_trees_separate_a_separable_toy(spark):
     model = mdl.gbt(20, 0.1, 3).fit(vec)
     pred = model.transform(vec).select("label", "prediction").toPandas()
     assert (pred["label"] == pred["prediction"]).mean() >= 0.95
+
+
+def test_reference_parity_training_reports_every_printed_figure(spark, sf001):
+    out = modeling.reference_parity_training(spark, sf001).toPandas()
+    sections = set(out["section"])
+    assert {"resampled", "best_params", "cv_f1", "test_report", "prediction"} <= sections
+    counts = out[out["section"] == "resampled"]["value"]
+    assert counts.nunique() == 1
+    params = out[out["section"] == "best_params"].set_index("item")["value"]
+    assert params["trees"] in (100, 200) and params["learning_rate"] in (0.05, 0.1)
+    assert params["max_depth"] in (3, 5)
+    f1 = out[out["section"] == "cv_f1"]
+    assert len(f1) == 6 and f1["value"].between(0, 1).all()
+    calls = out[out["section"] == "prediction"]
+    assert calls["item"].is_unique and set(calls["text"]) <= {"Up", "Down"}
