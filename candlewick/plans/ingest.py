@@ -145,13 +145,14 @@ def _merge_state_path(spark: SparkSession, data_dir: str) -> str:
 def ingest_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate raw bar lines and store the clean one-row-per-day bar table.
 
-    Writes the clean table partitioned by symbol (the rows arrive hash
-    partitioned by symbol from the cleaning window, so each task writes only
-    its own symbols' files) and the rejected lines to their own table.  Both
+    Writes the clean table partitioned by symbol (rows are hash partitioned
+    by symbol first, so each symbol's files come from one task) and the
+    rejected lines to their own table.  Both
     writes overwrite, so a rerun after a stop replaces the output.
     """
     clean_path = clean_bar_table_path(spark, data_dir)
-    write_parquet(clean_bars_of(spark, data_dir), clean_path, partition_by=["symbol"])
+    # One task per symbol partition: each symbol's files are written once.
+    write_parquet(clean_bars_of(spark, data_dir).repartition("symbol"), clean_path, partition_by=["symbol"])
     write_parquet(
         quarantined_lines(read_raw(spark, data_dir, "bars")),
         quarantine_table_path(spark, data_dir),

@@ -273,7 +273,7 @@ def score_feature_history(spark: SparkSession, data_dir: str) -> DataFrame:
     pipeline = load_pipeline(store.pipeline, FEATURES)
     scored = mdl.score(pipeline, stored_feature_table(spark, data_dir), ["symbol", "trade_date"])
     path = work_path(spark, dataset_key(data_dir), "scored_history")
-    write_parquet(scored, path, partition_by=["symbol"])
+    write_parquet(scored.repartition("symbol"), path, partition_by=["symbol"])
     return spark.read.parquet(path).select("symbol", "trade_date", "probability", "prediction", "direction")
 
 

@@ -79,7 +79,7 @@ def daily_bars_from_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store daily OHLCV bars built from unique, valid prints, by symbol."""
     path = work_path(spark, dataset_key(data_dir), "tick_daily_bars")
     bars = daily_bars(unique_prints(raw_table(spark, data_dir, "ticks")))
-    write_parquet(bars, path, partition_by=["symbol"])
+    write_parquet(bars.repartition("symbol"), path, partition_by=["symbol"])
     return read_parquet(spark, path, DAILY_BARS)
 
 

@@ -5,12 +5,11 @@ close is a number.  Among usable lines of one (symbol, day) the newest load
 wins, then the greatest close, volume, adj_close, open, high and low (NULL
 lowest), so exact repeats collapse and restated bars replace older ones.
 
-The choice of the winning line runs as a window partitioned by ``symbol``
-and ordered by ``trade_date`` then the preference keys.  That single hash
-exchange + sort is exactly what every indicator window downstream needs
-(``partitionBy(symbol).orderBy(trade_date)``), so the whole feature pipeline
-shuffles the bars once.  A symbol holds at most one line per trading day plus
-a few restatements, so a partition per symbol is bounded by the calendar.
+The winning line is chosen by an aggregation on (symbol, trade_date) that
+combines copies map-side, so duplicated or restated lines never pile up in
+one task.  The indicator windows downstream then partition the one-row-per-
+day result by ``symbol``: a series is bounded by the trading calendar (about
+6,000 rows for 24 years), whatever the volume of raw lines.
 """
 
 from __future__ import annotations
@@ -18,7 +17,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candlewick.functions.cleaning import coerce_date, is_missing, nan_to_null
@@ -49,22 +48,20 @@ def with_reason(raw: DataFrame) -> DataFrame:
     )
 
 
-def _day_order() -> list[Column]:
-    return [F.col(c).desc_nulls_last() for c in PREFERENCE]
-
-
 def _latest_line_per_day(lines: DataFrame) -> DataFrame:
     """Keep the preferred line of every (symbol, trade_date).
 
-    Ordered by (trade_date, preference); the first line of each day is the one
-    whose previous line in the window has another date.
+    ``max_by`` over the preference key (a struct compares field by field with
+    NULL lowest) in a (symbol, trade_date) aggregation: partial aggregation
+    collapses repeated and restated lines inside each input split, so even a
+    symbol carrying a large share of all lines sends at most one line per day
+    and split through the shuffle.  Lines tying on the whole key are equal in
+    every output column, so the choice is deterministic.
     """
-    w = Window.partitionBy("symbol").orderBy(F.col("trade_date"), *_day_order())
-    prev_day = F.lag("trade_date", 1).over(w)
-    return (
-        lines.withColumn("_prev_day", prev_day)
-        .where(F.col("_prev_day").isNull() | (F.col("_prev_day") != F.col("trade_date")))
-        .drop("_prev_day")
+    payload = [c for c in CLEAN_COLUMNS if c not in ("symbol", "trade_date")]
+    best = F.max_by(F.struct(*payload), F.struct(*PREFERENCE))
+    return lines.groupBy("symbol", "trade_date").agg(best.alias("_line")).select(
+        "symbol", "trade_date", *[F.col(f"_line.{c}").alias(c) for c in payload]
     )
 
 

@@ -8,7 +8,7 @@ import pandas as pd
 import pytest
 
 from candlewick.operators import model as mdl
-from candlewick.plans import modeling, requests
+from candlewick.plans import modeling, preparation, requests
 from candlewick.schema import FEATURES
 
 
@@ -63,7 +63,7 @@ def test_gbt_fit_predict_laws(spark, sf001):
     first = modeling.gbt_fit_predict(spark, sf001).toPandas()
     assert not first.duplicated(["symbol", "trade_date"]).any()
     assert ((first["probability"] > 0.5).astype(int) == first["prediction"]).all()
-    split = __import__("candlewick.plans.preparation", fromlist=["x"]).temporal_split(spark, sf001).toPandas()
+    split = preparation.temporal_split(spark, sf001).toPandas()
     assert len(first) == int(split["is_test"].sum())
     second = modeling.gbt_fit_predict(spark, sf001).toPandas()
     merged = first.merge(second, on=["symbol", "trade_date"])

@@ -16,14 +16,16 @@ def plan_text(df) -> str:
 def test_window_features_share_one_exchange(spark, sf001):
     bars = clean_bars_of(spark, sf001).select("symbol", "trade_date", "close")
     plan = plan_text(with_window_features(bars))
-    assert plan.count("Exchange hashpartitioning") == 1
+    # One exchange for the per-day choice, one shared by every indicator window.
+    assert plan.count("Exchange hashpartitioning") == 2
     assert "Sort [" in plan
 
 
-def test_feature_frame_has_one_exchange_and_no_python(spark, sf001):
+def test_feature_frame_shuffles_lines_once_and_days_once_without_python(spark, sf001):
     plan = plan_text(panels.feature_frame_full(spark, sf001))
-    assert plan.count("Exchange hashpartitioning") == 1
-    assert plan.count("Sort [") == 2
+    # Lines are combined per (symbol, day) first, then the days move by symbol.
+    assert plan.count("Exchange hashpartitioning") == 2
+    assert "partial_max_by" in plan
     for python_node in ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas"):
         assert python_node not in plan
 
