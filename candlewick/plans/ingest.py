@@ -22,7 +22,7 @@ from candlewick.sources.bars import (
 )
 from candlewick.sources.revisions import apply_revisions
 from candlewick.sources.state import read_state, write_state
-from candlewick.sources.tables import read_parquet, read_raw, write_parquet
+from candlewick.sources.tables import overwrite_partitions, read_parquet, read_raw, write_parquet
 
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB, raw tables registered as views under their names).
@@ -179,8 +179,11 @@ def merge_bar_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     Only symbols with revisions newer than the recorded watermark are
     rewritten: their merged rows are staged, then swapped in with a dynamic
     partition overwrite, and the highest applied ``revision_id`` is recorded.
-    A restart re-runs the idempotent merge (or re-applies the staged copy),
-    so every revision takes effect exactly once.
+    A dynamic overwrite cannot empty a partition, so when deletes remove every
+    bar of some symbol the whole table is staged instead and written back
+    with a static overwrite (rare: a delisting purge).  A restart re-runs the
+    idempotent merge (or re-applies the staged copy), so every revision takes
+    effect exactly once.
     """
     clean_path = clean_bar_table_path(spark, data_dir)
     state_path = _merge_state_path(spark, data_dir)
@@ -189,6 +192,7 @@ def merge_bar_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
         ingest_bars(spark, data_dir)
         state = {"applied_revision_id": None}
     staged_path = work_path(spark, dataset_key(data_dir), "clean_bars_staged")
+    whole_path = work_path(spark, dataset_key(data_dir), "clean_bars_staged_whole")
     if state.get("phase") != "staged":
         revisions = read_raw(spark, data_dir, "bar_revisions")
         newest = revisions.agg(F.max("revision_id")).first()[0]
@@ -200,12 +204,24 @@ def merge_bar_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
         current = read_parquet(spark, clean_path, CLEAN_BARS).join(touched, "symbol", "left_semi")
         merged = apply_revisions(current, revisions.join(touched, "symbol", "left_semi"))
         write_parquet(merged.repartition("symbol"), staged_path, partition_by=["symbol"])
-        state = {"phase": "staged", "applied_revision_id": done, "staged_revision_id": newest}
+        staged = read_parquet(spark, staged_path, CLEAN_BARS)
+        emptied = not touched.join(staged.select("symbol"), "symbol", "left_anti").isEmpty()
+        if emptied:
+            untouched = read_parquet(spark, clean_path, CLEAN_BARS).join(touched, "symbol", "left_anti")
+            write_parquet(
+                untouched.unionByName(staged).repartition("symbol"), whole_path, partition_by=["symbol"]
+            )
+        state = {
+            "phase": "staged",
+            "applied_revision_id": done,
+            "staged_revision_id": newest,
+            "whole": emptied,
+        }
         write_state(spark, state_path, state)
-    staged = read_parquet(spark, staged_path, CLEAN_BARS)
-    staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-        "symbol"
-    ).parquet(clean_path)
+    if state.get("whole"):
+        write_parquet(read_parquet(spark, whole_path, CLEAN_BARS), clean_path, partition_by=["symbol"])
+    else:
+        overwrite_partitions(read_parquet(spark, staged_path, CLEAN_BARS), clean_path, ["symbol"])
     write_state(
         spark, state_path,
         {"phase": "applied", "applied_revision_id": state["staged_revision_id"]},

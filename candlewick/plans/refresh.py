@@ -57,7 +57,7 @@ def _features_for(lines: DataFrame, revisions: DataFrame | None) -> DataFrame:
 def build_store(spark: SparkSession, lines: DataFrame, root: str, revisions: DataFrame | None = None) -> DataFrame:
     """Full build of the stored feature table and its watermarks."""
     marks = _watermarks(lines, revisions)
-    _features_for(lines, revisions).write.mode("overwrite").partitionBy("symbol").parquet(_table(root))
+    write_parquet(_features_for(lines, revisions), _table(root), partition_by=["symbol"])
     write_state(spark, _state(root), marks)
     return spark.read.schema(FEATURE_TABLE).parquet(_table(root)).select(*FEATURE_COLUMNS)
 
@@ -79,8 +79,6 @@ def refresh_store(spark: SparkSession, lines: DataFrame, revisions: DataFrame, r
         lines.join(touched, "symbol", "left_semi"),
         revisions.join(touched, "symbol", "left_semi"),
     )
-    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-        "symbol"
-    ).parquet(_table(root))
+    overwrite_partitions(rows, _table(root), ["symbol"])
     write_state(spark, _state(root), marks)
     return spark.read.schema(FEATURE_TABLE).parquet(_table(root)).select(*FEATURE_COLUMNS)

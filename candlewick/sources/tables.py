@@ -28,17 +28,28 @@ def write_parquet(
     partition_by: list[str] | None = None,
     mode: str = "overwrite",
 ) -> None:
-    """Write ``df`` as Parquet; ``overwrite`` makes a rerun replace, never append.
+    """Write ``df`` as the whole of table ``path``; a rerun replaces, never appends.
 
-    The output committer moves files into place only at job commit, so a job
-    stopped half-way leaves the previous copy intact and a rerun replaces it.
+    Overwrites are static even where the session default is dynamic: every
+    caller writes a complete table, so partitions missing from ``df`` (a
+    symbol that left the input) must disappear too.  Tasks lost mid-job are
+    retried by Spark; a job stopped as a whole is rerun from its inputs.
     """
     writer = df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
+        if mode == "overwrite":
+            writer = writer.option("partitionOverwriteMode", "static")
     writer.parquet(path)
 
 
+def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
+    """Replace only the partitions of table ``path`` that ``df`` holds rows for."""
+    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+        *partition_by
+    ).parquet(path)
+
+
 def read_parquet(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a table written by :func:`write_parquet`, columns in schema order."""
     df = spark.read.schema(schema).parquet(path)
