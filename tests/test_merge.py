@@ -70,3 +70,43 @@ def test_merge_rewrites_only_revised_symbols_and_is_repeatable(spark, tmp_path):
     }
     assert first == expected
     assert again == expected
+
+
+def _rows(df):
+    return sorted(tuple(r) for r in df.collect())
+
+
+def test_refresh_equals_a_full_rebuild_when_a_symbol_is_purged(spark, sf001, tmp_path):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    from candlewick.plans.refresh import build_store, refresh_store
+    from candlewick.sources.bars import clean_bars
+    from candlewick.sources.tables import read_raw
+
+    lines = read_raw(spark, sf001, "bars")
+    revisions = read_raw(spark, sf001, "bar_revisions")
+    cut = lines.agg(F.percentile_approx("loaded_at", 0.6, 10000)).first()[0]
+    purged = lines.select("symbol").where(F.col("symbol").isNotNull()).orderBy("symbol").first()[0]
+    top = revisions.agg(F.max("revision_id")).first()[0] or 0
+    stamp = revisions.agg(F.max("revised_at")).first()[0]
+    # made-up delisting purge: a delete revision for every day the symbol has a bar
+    purge = (
+        clean_bars(lines).where(F.col("symbol") == purged)
+        .select("symbol", "trade_date")
+        .select(
+            (F.lit(top) + F.row_number().over(Window.orderBy("trade_date"))).cast("long").alias("revision_id"),
+            "symbol", "trade_date", F.lit("delete").alias("action"),
+            *[F.lit(None).cast(t).alias(c) for c, t in
+              [("open", "double"), ("high", "double"), ("low", "double"), ("close", "double"), ("volume", "long")]],
+            (F.lit(stamp) + F.expr("INTERVAL 1 DAY")).alias("revised_at"),
+        )
+    )
+    all_revisions = revisions.unionByName(purge)
+
+    build_store(spark, lines.where(F.col("loaded_at") <= F.lit(cut)), str(tmp_path / "store"))
+    refreshed = refresh_store(spark, lines, all_revisions, str(tmp_path / "store"))
+    rebuilt = build_store(spark, lines, str(tmp_path / "fresh"), all_revisions)
+
+    assert refreshed.where(F.col("symbol") == purged).isEmpty()
+    assert _rows(refreshed) == _rows(rebuilt)
