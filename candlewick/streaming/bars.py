@@ -25,6 +25,7 @@ from pyspark.sql import types as T
 from candlewick.operators.features import feature_table
 from candlewick.schema import FEATURE_COLUMNS, FEATURE_TABLE, RAW_BARS
 from candlewick.sources.bars import clean_bars, with_reason
+from candlewick.sources.tables import overwrite_partitions
 
 LINE_STORE = T.StructType(list(RAW_BARS.fields) + [T.StructField("batch", T.LongType())])
 
@@ -48,16 +49,18 @@ def run_feature_stream(
         ).write.mode("overwrite").parquet(f"{quarantine_path}/batch={batch_id}")
         usable = tagged.where(F.col("reason").isNull()).select(*[f.name for f in RAW_BARS.fields])
         usable.write.mode("overwrite").partitionBy("symbol").parquet(f"{lines_path}/batch={batch_id}")
-        # Symbols of one micro-batch: listed for partition and file pruning.
+        # The batch's distinct symbols (a key list bounded by the listed
+        # universe, not by the data) become a literal partition filter, so
+        # only those symbols' folders of the line store are listed and read.
+        # A semi join against a DataFrame would scan the whole store: it has
+        # no selective predicate for dynamic partition pruning to act on.
         touched = [r[0] for r in usable.select("symbol").distinct().collect()]
         tagged.unpersist()
         if not touched:
             return
         history = spark.read.schema(LINE_STORE).parquet(lines_path).where(F.col("symbol").isin(touched))
         rows = feature_table(clean_bars(history.drop("batch"))).select(*FEATURE_COLUMNS)
-        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-            "symbol"
-        ).parquet(table_path)
+        overwrite_partitions(rows, table_path, ["symbol"])
 
     query = (
         read_bar_stream(spark, source)
