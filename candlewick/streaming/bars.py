@@ -25,7 +25,7 @@ from pyspark.sql import types as T
 from candlewick.operators.features import feature_table
 from candlewick.schema import FEATURE_COLUMNS, FEATURE_TABLE, RAW_BARS
 from candlewick.sources.bars import clean_bars, with_reason
-from candlewick.sources.tables import overwrite_partitions
+from candlewick.sources.tables import overwrite_partitions, write_parquet
 
 LINE_STORE = T.StructType(list(RAW_BARS.fields) + [T.StructField("batch", T.LongType())])
 
@@ -48,7 +48,7 @@ def run_feature_stream(
             "symbol", "trade_date", "close", "loaded_at", "reason"
         ).write.mode("overwrite").parquet(f"{quarantine_path}/batch={batch_id}")
         usable = tagged.where(F.col("reason").isNull()).select(*[f.name for f in RAW_BARS.fields])
-        usable.write.mode("overwrite").partitionBy("symbol").parquet(f"{lines_path}/batch={batch_id}")
+        write_parquet(usable, f"{lines_path}/batch={batch_id}", partition_by=["symbol"])
         # The batch's distinct symbols (a key list bounded by the listed
         # universe, not by the data) become a literal partition filter, so
         # only those symbols' folders of the line store are listed and read.

@@ -20,6 +20,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from candlewick.sources.state import read_state, write_state
+from candlewick.sources.tables import overwrite_partitions, write_parquet
 
 
 def upsert_batch(
@@ -37,10 +38,8 @@ def upsert_batch(
         return
     if state.get("staged") != batch_id:
         rows = merged_rows()
-        rows.write.mode("overwrite").partitionBy(*partition_by).parquet(staged_path)
+        write_parquet(rows, staged_path, partition_by=partition_by)
         write_state(spark, state_path, {"applied": state.get("applied", -1), "staged": batch_id})
     staged = spark.read.parquet(staged_path)
-    staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-        *partition_by
-    ).parquet(table_path)
+    overwrite_partitions(staged, table_path, partition_by)
     write_state(spark, state_path, {"applied": batch_id, "staged": None})
