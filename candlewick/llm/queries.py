@@ -2,15 +2,34 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from candlewick.llm.near_duplicates import near_duplicates
+from candlewick.llm.packing import pack_documents
+from candlewick.llm.token_counts import token_counts
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def _tokenizer(name: str) -> str:
+    """A file of the folder of tokenizer definitions that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate components of all documents, by 4-word shingles."""
     return near_duplicates(_table(spark, data_dir, "documents"), shingle_words=4)
+
+
+def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Byte-level BPE token counts of all documents."""
+    return token_counts(_table(spark, data_dir, "documents"), _tokenizer("byte_bpe_50k.json"))
+
+
+def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents packed into training sequences of 4,096 tokens."""
+    return pack_documents(_table(spark, data_dir, "documents"), _tokenizer("word_bpe_49k.json"))
