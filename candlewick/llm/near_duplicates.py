@@ -6,16 +6,15 @@
    share a band, directly or through others, form a *family*; no link leaves
    a family except with the probability that banding misses it (about three
    in a million at a similarity of 0.8, less above).
-3. Inside a family every pair of classes is compared on its full sets with a
-   matrix product.  Large families are dealt into blocks, one task for a pair
-   of blocks, and each task returns a spanning forest of the links it
-   confirms, never all pairs.
+3. Inside a family every pair of classes is compared on its full sets; only
+   the texts of families are read again for that.
 4. Union-find over the confirmed links gives the components.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 from hashlib import blake2b
 
 import numpy as np
@@ -23,18 +22,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from candlewick.llm.components import connected_components
+from candlewick.llm.bitmap import bitmap_parts, possible_rows
+from candlewick.llm.matching import similar_groups
 from candlewick.llm.shingles import distinct_per_row, text_blocks, word_shingles
 from candlewick.llm.staging import Staging
 from candlewick.llm.superminhash import band_hashes, signatures
 
 SLOTS = 252
 BANDS = 42
-# A task compares two blocks of about so many classes and shingles each.
-BLOCK_CLASSES = 512
-BLOCK_SHINGLES = 400_000
-# Columns of the incidence matrix that are multiplied at once.
-MATRIX_COLUMNS = 4096
 
 
 def near_duplicates(
@@ -61,9 +56,12 @@ def near_duplicates(
         F.min("id").alias("rep"), F.first("bands").alias("bands"), F.first("n_shingles").alias("n_shingles")
     )
     classes = staging.keep(classes, "classes")
-    families = _families(classes, staging)
-    links = _confirmed_links(texts, families, shingle_words, percent)
-    merged = connected_components(staging.keep(links, "links"), staging, "merged")
+
+    def texts_of(wanted: DataFrame) -> DataFrame:
+        # An id may name several rows; a class is compared by each of its texts.
+        return possible_rows(texts.withColumnRenamed("id", "rep"), "rep", bitmap_parts(wanted, "rep"))
+
+    merged = similar_groups(classes, texts_of, partial(word_shingles, size=shingle_words), percent, staging)
 
     named = classes.join(merged, classes.rep == merged.node, "left").select(
         "digest", F.coalesce("component", "rep").alias("component_id")
@@ -104,86 +102,3 @@ def _signer(size: int):
                 )
 
     return sign
-
-
-def _families(classes: DataFrame, staging: Staging) -> DataFrame:
-    """``rep``, ``family`` and ``block``s of the classes that share a band with another."""
-    members = classes.select("rep", F.explode("bands").alias("band"))
-    shared = members.groupBy("band").agg(F.min("rep").alias("low"), F.max("rep").alias("high")).where("low < high")
-    meets = members.join(shared, "band").where("rep != low").select("rep", "low")
-    found = connected_components(meets, staging, "families")
-    found = found.join(classes, found.node == classes.rep).select("rep", F.col("component").alias("family"), "n_shingles")
-    found = staging.keep(found, "members")
-    sizes = found.groupBy("family").agg(
-        F.greatest(
-            F.ceil(F.count("*") / BLOCK_CLASSES), F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES)
-        ).alias("blocks")
-    )
-    return found.join(sizes, "family").select(
-        "rep", "family", "blocks", F.pmod(F.xxhash64("rep"), F.col("blocks")).alias("block")
-    )
-
-
-def _confirmed_links(texts: DataFrame, families: DataFrame, size: int, percent: int) -> DataFrame:
-    # An id may name several rows; a class is compared by each of its texts.
-    sets = texts.join(families, texts.id == families.rep).select("rep", "family", "blocks", "block", "text")
-    other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
-    pairs = sets.withColumn("other", other).select(
-        "rep", "family", "block", "text", F.least("block", "other").alias("left"), F.greatest("block", "other").alias("right")
-    )
-
-    def compare(table: pa.Table) -> pa.Table:
-        reps = table.column("rep").to_numpy()
-        blocks = table.column("block").to_numpy()
-        hashes, rows = [], []
-        texts_ = pa.concat_arrays(table.column("text").chunks)
-        for first, _, data, offsets in text_blocks(texts_):
-            h, r = distinct_per_row(*word_shingles(data, offsets, size))
-            hashes.append(h)
-            rows.append(r + first)
-        left, right = table.column("left")[0].as_py(), table.column("right")[0].as_py()
-        a, b = _links(np.concatenate(hashes), np.concatenate(rows), blocks == left, blocks == right, percent)
-        return pa.table({"a": reps[a], "b": reps[b]}, schema=pa.schema([("a", pa.int64()), ("b", pa.int64())]))
-
-    return pairs.groupBy("family", "left", "right").applyInArrow(compare, "a long, b long")
-
-
-def _links(
-    hashes: np.ndarray, rows: np.ndarray, left: np.ndarray, right: np.ndarray, percent: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """Spanning forest of the links between the rows of two blocks, by full sets."""
-    n = len(left)
-    sizes = np.bincount(rows, minlength=n)
-    _, element, uses = np.unique(hashes, return_inverse=True, return_counts=True)
-    shared = uses[element] > 1
-    _, element = np.unique(element[shared], return_inverse=True)
-    order = np.argsort(element, kind="stable")
-    element, rows = element[order], rows[shared][order]
-    lefts, rights = np.flatnonzero(left), np.flatnonzero(right)
-    common = np.zeros((len(lefts), len(rights)), np.int64)
-    columns = int(element[-1]) + 1 if len(element) else 0
-    for start in range(0, columns, MATRIX_COLUMNS):
-        a, b = np.searchsorted(element, [start, start + MATRIX_COLUMNS])
-        part = np.zeros((n, min(MATRIX_COLUMNS, columns - start)), np.float32)
-        part[rows[a:b], element[a:b] - start] = 1
-        common += np.rint(part[lefts] @ part[rights].T).astype(np.int64)
-    union = sizes[lefts][:, None] + sizes[rights][None, :] - common
-    i, j = np.nonzero((common > 0) & (100 * common >= percent * union))
-    return _forest(lefts[i], rights[j], n)
-
-
-def _forest(a: np.ndarray, b: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
-    parent = list(range(n))
-
-    def root(x: int) -> int:
-        while parent[x] != x:
-            parent[x] = x = parent[parent[x]]
-        return x
-
-    kept = []
-    for k, (x, y) in enumerate(zip(a.tolist(), b.tolist())):
-        x, y = root(x), root(y)
-        if x != y:
-            parent[max(x, y)] = min(x, y)
-            kept.append(k)
-    return a[kept], b[kept]

@@ -35,6 +35,11 @@ def mix64(x: np.ndarray) -> np.ndarray:
 _BYTE_VALUE = mix64(np.arange(1, 257, dtype=np.uint64) * np.uint64(_BASE))
 
 
+def lower_case(data: np.ndarray) -> np.ndarray:
+    """A-Z as a-z, other bytes as they are."""
+    return _LOWER[data]
+
+
 class _Powers:
     """Powers of the hash base and of its inverse, grown on demand."""
 
