@@ -184,7 +184,7 @@ def _fit(rows: list[tuple[int, np.ndarray, np.ndarray]], idf: np.ndarray, langua
         logits = np.stack([rows[r][2] @ w[rows[r][1]] + w[BUCKETS] for r in held])
         truth = np.array([rows[r][0] for r in held])
         loss = lambda t: -np.log(_softmax(logits / t)[np.arange(len(truth)), truth] + 1e-12).mean()
-        temperature = float(min(np.geomspace(0.25, 16, 49), key=loss))
+        temperature = float(min(np.geomspace(1, 16, 49), key=loss))
     return LanguageModel(languages, (SCALE * idf[:, None] * w[:BUCKETS]).astype(np.float32), w[BUCKETS], temperature)
 
 

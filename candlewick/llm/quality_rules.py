@@ -29,8 +29,8 @@ CORE_SHRINKS = 0.68
 # Spread of each value in ordinary text; a group counts as having this many texts with it besides its own.
 USUAL_SPREAD = (0.12, 0.08, 0.15, 0.12, 0.08)
 USUAL_TEXTS = 50
-# Squared distance that one in 10^7 texts of the majority exceeds (chi-squared, five degrees of freedom).
-FARTHEST = 41.0
+# Squared distance that one in a million texts of the majority exceeds (chi-squared, five degrees of freedom).
+FARTHEST = 36.0
 
 _VALUES = [f"x{i}" for i in range(len(USUAL_SPREAD))]
 
