@@ -8,9 +8,12 @@ What is still open at the end of the partitions is packed again together.
 
 from __future__ import annotations
 
+import re
+import struct
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +22,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
-from tokenizers import Tokenizer
 
 from candlewick.llm.staging import Staging
 from candlewick.llm.token_counts import load_tokenizer
@@ -29,8 +31,12 @@ OPEN_WINDOWS = 64
 END_ID = 2
 # Windows left over that one task packs again.
 MERGED_WINDOWS = 4096
-# Words whose ids a task remembers.
-REMEMBERED_WORDS = 400_000
+# Words whose ids a worker remembers (about 150 MB).
+REMEMBERED_WORDS = 1_000_000
+
+
+# ASCII letters and at most one mark, which is a token of its own.
+_PLAIN_WORD = re.compile("([A-Za-z]+)([.,]?)")
 
 
 class WordIds(dict):
@@ -40,19 +46,38 @@ class WordIds(dict):
     its words' ids in a row.
     """
 
-    def __init__(self, tokenizer: Tokenizer) -> None:
-        super().__init__({"": b""})
-        self.tokenizer = tokenizer
+    def __init__(self, definition: str) -> None:
+        self.tokenizer = load_tokenizer(definition)
+        # Such a word needs no more than lower case and the bare model, which is much faster.
+        self.plain = self._model_ids("probe") + self["."] == self._ids("Probe.")
+
+    def __missing__(self, word: str) -> bytes:
+        plain = _PLAIN_WORD.fullmatch(word)
+        if plain and self.plain:
+            found = self._model_ids(plain[1].lower()) + (self[plain[2]] if plain[2] else b"")
+        else:
+            found = self._ids(word)
+        self[word] = found
+        return found
+
+    def _ids(self, text: str) -> bytes:
+        ids = self.tokenizer.encode(text, add_special_tokens=False).ids
+        return struct.pack(f"<{len(ids)}I", *ids)
+
+    def _model_ids(self, letters: str) -> bytes:
+        ids = [token.id for token in self.tokenizer.model.tokenize(letters)]
+        return struct.pack(f"<{len(ids)}I", *ids)
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        words = [text.replace("\n", " ").split(" ") for text in texts]
+    def encode(self, text: str) -> bytes:
         if len(self) > REMEMBERED_WORDS:
             self.clear()
-            self[""] = b""
-        new = list({w for ws in words for w in ws if w not in self})
-        for word, found in zip(new, self.tokenizer.encode_batch(new, add_special_tokens=False)):
-            self[word] = np.array(found.ids, "<u4").tobytes()
-        return [b"".join(map(self.__getitem__, ws)) for ws in words]
+        return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))
+
+
+@cache
+def word_ids(definition: str) -> WordIds:
+    """One table for each Python worker, which serves many tasks in turn."""
+    return WordIds(definition)
 
 
 @dataclass
@@ -110,15 +135,15 @@ def pack_documents(
     id_type = texts.schema["id"].dataType.simpleString()
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = WordIds(load_tokenizer(definition.value))
+        words = word_ids(definition.value)
         packer = WindowPacker(OPEN_WINDOWS)
         sequence = TaskContext.get().partitionId() << 32
         for batch in batches:
             for first in range(0, len(batch), 128):
                 part = batch.slice(first, 128)
                 done: list[tuple] = []
-                for doc, ids in zip(part.column("id").to_pylist(), words.encode([t or "" for t in part.column("text").to_pylist()])):
-                    ids += END_ID.to_bytes(4, "little")
+                for doc, text in zip(part.column("id").to_pylist(), part.column("text").to_pylist()):
+                    ids = words.encode(text or "") + END_ID.to_bytes(4, "little")
                     total = len(ids) // 4
                     for start in range(0, total, WINDOW):
                         length = min(WINDOW, total - start)
