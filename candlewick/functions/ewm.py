@@ -169,6 +169,9 @@ def with_ema(
             weight = F.when(rn == 0, F.lit(1.0)).otherwise(F.lit(a))
         df = df.withColumns({tmp(s, "C"): clock, tmp(s, "p"): weight})
 
+    # Series are measured from their first value, so that a constant one stays exactly constant.
+    df = df.withColumns({tmp(s, "zero"): F.first(s.source, True).over(upto) for s in specs})
+
     # Step 2: running sums inside each block, relative to the block's first C.
     df = df.withColumns(
         {tmp(s, "base"): F.first(tmp(s, "C")).over(block_upto) for s in specs}
@@ -176,7 +179,7 @@ def with_ema(
     local = {}
     for s in specs:
         e = F.col(tmp(s, "C")) - F.col(tmp(s, "base"))
-        term = F.when(F.col(s.source).isNotNull(), F.exp(e) * F.col(tmp(s, "p")) * F.col(s.source))
+        term = F.when(F.col(s.source).isNotNull(), F.exp(e) * F.col(tmp(s, "p")) * (F.col(s.source) - F.col(tmp(s, "zero"))))
         local[tmp(s, "S")] = F.sum(term).over(block_upto)
     df = df.withColumns(local)
     df = df.withColumns(
@@ -207,7 +210,7 @@ def with_ema(
             cs.isNotNull() & (cs["b"] < blk),
             F.exp(cs["c"] - F.col(tmp(s, "C"))) * cs["l"],
         ).otherwise(F.lit(0.0))
-        result[tmp(s, "y")] = F.when(F.col(s.source).isNotNull(), F.col(tmp(s, "L")) + carried)
+        result[tmp(s, "y")] = F.when(F.col(s.source).isNotNull(), F.col(tmp(s, "L")) + carried + F.col(tmp(s, "zero")))
     df = df.withColumns(result)
     if gaps:
         df = df.withColumns(

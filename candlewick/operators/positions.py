@@ -17,7 +17,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlewick.functions.hashing import hash32
-from candlewick.operators.joins import bounded_broadcast
 
 DEFAULT_BUCKETS = 256
 
@@ -45,7 +44,7 @@ def dense_positions(
     local = Window.partitionBy(*group_cols, "_pos_bucket").orderBy(*order_cols)
     numbered = tagged.withColumn("_pos_local", F.row_number().over(local) - 1)
     return (
-        numbered.join(bounded_broadcast(offsets), [*group_cols, "_pos_bucket"], "inner")
+        numbered.join(offsets, [*group_cols, "_pos_bucket"], "inner")
         .withColumn(out, F.col("_pos_offset") + F.col("_pos_local"))
         .drop("_pos_bucket", "_pos_offset", "_pos_local")
     )

@@ -19,7 +19,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candlewick.functions.cleaning import normalize_symbol
-from candlewick.operators.joins import bounded_broadcast
 
 # Days a request may ask about, both ends included.
 REQUEST_FIRST_DAY = dt.date(2020, 1, 1)
@@ -55,7 +54,7 @@ def resolve_requests(
 ) -> DataFrame:
     """request_id, symbol, request_date, effective_date, status per request."""
     req = distinct_requests(requests, deduplicated)
-    newest = bounded_broadcast(newest_dates(features))
+    newest = newest_dates(features)
     keys = features.select(
         F.col("symbol").alias("_k_symbol"),
         F.col("trade_date").alias("_k_date"),

@@ -201,7 +201,8 @@ def merge_bar_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
             return read_parquet(spark, clean_path, CLEAN_BARS)
         pending = revisions if done is None else revisions.where(F.col("revision_id") > done)
         touched = pending.select("symbol").distinct()
-        current = read_parquet(spark, clean_path, CLEAN_BARS).join(touched, "symbol", "left_semi")
+        # From the raw lines, not from the merged table: what an earlier merge replaced may count again.
+        current = clean_bars_of(spark, data_dir).join(touched, "symbol", "left_semi")
         merged = apply_revisions(current, revisions.join(touched, "symbol", "left_semi"))
         write_parquet(merged.repartition("symbol"), staged_path, partition_by=["symbol"])
         staged = read_parquet(spark, staged_path, CLEAN_BARS)

@@ -4,9 +4,9 @@ Clean bars and feature frames are lazy DataFrames: each job adds its own
 projection and filters, and Catalyst prunes the windows a job does not read.
 
 The feature table itself is a stored table (Parquet, partitioned by symbol)
-under the shared work folder, keyed by input folder and library version.
-Jobs that consume it read the stored copy — one indicator computation
-serves every downstream job — and build it first when it is missing.
+under the shared work folder, keyed by input folder.  Jobs that consume it
+read the stored copy — one indicator computation serves every downstream job —
+and build it first when it is missing or the raw bar lines have changed.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from candlewick.schema import FEATURE_TABLE
 from candlewick.session import dataset_key, work_path
 from candlewick.sources.bars import clean_bars, gapped_bars
 from candlewick.sources.state import read_state, write_state
-from candlewick.sources.tables import read_parquet, read_raw, write_parquet
+from candlewick.sources.tables import input_version, read_parquet, read_raw, write_parquet
 
 
 def raw_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -50,14 +50,16 @@ def feature_table_path(spark: SparkSession, data_dir: str) -> str:
 def store_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute and (over)write the feature table; a marker is written last."""
     path = feature_table_path(spark, data_dir)
+    version = input_version(spark, data_dir, "bars")
     write_parquet(feature_table_of(spark, data_dir), path, partition_by=["symbol"])
-    write_state(spark, f"{path}_ready", {"ready": True})
+    write_state(spark, f"{path}_ready", {"input": version})
     return read_parquet(spark, path, FEATURE_TABLE)
 
 
 def stored_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored feature table, built first when it is missing."""
+    """The stored feature table, built first when it is missing or the bar lines have changed."""
     path = feature_table_path(spark, data_dir)
-    if (read_state(spark, f"{path}_ready") or {}).get("ready"):
+    state = read_state(spark, f"{path}_ready")
+    if state and state.get("input") == input_version(spark, data_dir, "bars"):
         return read_parquet(spark, path, FEATURE_TABLE)
     return store_feature_table(spark, data_dir)

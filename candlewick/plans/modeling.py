@@ -1,37 +1,34 @@
 """Direction-model jobs: training, tuning, evaluation, persistence and scoring.
 
-Training (``train_direction_model``) runs once per input folder and library
-version and stores its artefacts under the shared work folder:
+Training (``train_direction_model``) stores its artefacts under the shared
+work folder:
 
 * the feature table (partitioned by symbol),
 * the fitted pipeline (scaler literals, feature list, boosted trees),
 * mean fold accuracy per grid combination, five fold F1 scores of label 1,
   feature importances and the test classification report.
 
-The other jobs read those artefacts and train only when they are missing.
+The other jobs read those artefacts and train only when they are missing or
+older than the input.
 A completion marker is written last, so a run stopped half-way is simply
 redone on the next call.
 
 Steps: hold out the latest 20 % of real rows by date (never synthetic rows);
 balance the training part with SMOTE; fit the scaler on the balanced rows;
-assign stratified folds; tune over trees x learning rate x depth with
-``CrossValidator`` (folds from the fold column, fits in parallel, per-fold
-models kept so the F1 scores need no refit); the best combination — highest
-mean accuracy, ties to the smaller learning rate, depth, then tree count —
-is refitted on all training rows by the validator.
+assign stratified folds; tune over trees x learning rate x depth, one task per
+fold and setting; the best combination — highest mean accuracy, ties to the
+smaller learning rate, depth, then tree count — is refitted on all training
+rows by Spark ML.
 """
 
 from __future__ import annotations
 
-import itertools
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
-from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.tuning import CrossValidator
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -40,12 +37,13 @@ from candlewick.operators import model as mdl
 from candlewick.operators import prep
 from candlewick.operators.serving import resolve_requests
 from candlewick.operators.smote import smote
+from candlewick.operators.tuning import Tuned, tune_boosted_trees
 from candlewick.plans.inputs import raw_table, stored_feature_table
 from candlewick.plans.panels import latest_rows
 from candlewick.schema import FEATURES
 from candlewick.session import dataset_key, work_path
 from candlewick.sources.state import read_state, write_state
-from candlewick.sources.tables import read_parquet, write_parquet
+from candlewick.sources.tables import input_version, write_parquet
 
 # Hyper-parameter grid of the direction model.
 TREES = (100, 200)
@@ -94,14 +92,8 @@ def model_store(spark: SparkSession, data_dir: str) -> ModelStore:
     return ModelStore(work_path(spark, dataset_key(data_dir), "direction_model"))
 
 
-def _grid(estimator) -> list:
-    """Param maps ordered so the first best one follows the tie rule."""
-    maps = []
-    for lr, depth, trees in itertools.product(LEARNING_RATES, MAX_DEPTHS, TREES):
-        maps.append(
-            {estimator.stepSize: lr, estimator.maxDepth: depth, estimator.maxIter: trees}
-        )
-    return maps
+def _tuned(folded: DataFrame) -> Tuned:
+    return tune_boosted_trees(folded, FEATURES, "sample_id", TREES, LEARNING_RATES, MAX_DEPTHS, FOLDS)
 
 
 def _training_matrix(df: DataFrame, rows: int) -> DataFrame:
@@ -117,9 +109,10 @@ def temporal_parts(features: DataFrame) -> tuple[DataFrame, DataFrame]:
     )
 
 
-def train(spark: SparkSession, data_dir: str, parallelism: int | None = None) -> ModelStore:
+def train(spark: SparkSession, data_dir: str) -> ModelStore:
     """Run the full training and store every artefact; returns their locations."""
     store = model_store(spark, data_dir)
+    version = input_version(spark, data_dir, "bars")
     features = stored_feature_table(spark, data_dir)
     train_rows, test_rows = temporal_parts(features)
 
@@ -130,59 +123,24 @@ def train(spark: SparkSession, data_dir: str, parallelism: int | None = None) ->
     folded = prep.stratified_folds(balanced, key_cols=["sample_id"])
     scaled = mdl.scaler_stage(stats).transform(mdl.with_label(folded))
     vectors = mdl.assembler(FEATURES).transform(scaled).select(
-        mdl.VECTOR_COLUMN, mdl.LABEL_COLUMN, "fold"
+        mdl.VECTOR_COLUMN, mdl.LABEL_COLUMN
     )
     n = balanced.count()
-    data = _training_matrix(vectors, n)
-
-    estimator = mdl.gbt(TREES[0], LEARNING_RATES[0], MAX_DEPTHS[0])
-    grid = _grid(estimator)
-    evaluator = MulticlassClassificationEvaluator(
-        labelCol=mdl.LABEL_COLUMN, predictionCol="prediction", metricName="accuracy"
-    )
-    cv = CrossValidator(
-        estimator=estimator,
-        estimatorParamMaps=grid,
-        evaluator=evaluator,
-        foldCol="fold",
-        numFolds=FOLDS,
-        parallelism=parallelism or min(8, spark.sparkContext.defaultParallelism),
-        collectSubModels=True,
-        seed=SEED,
-    )
-    cv_model = cv.fit(data)
-    metrics = list(cv_model.avgMetrics)
-    best = max(range(len(metrics)), key=lambda i: (metrics[i], -i))
-
-    grid_rows = [
-        (int(m[estimator.maxIter]), float(m[estimator.stepSize]), int(m[estimator.maxDepth]), float(metrics[i]), i == best)
-        for i, m in enumerate(grid)
-    ]
+    tuned = _tuned(folded)
     write_parquet(
         spark.createDataFrame(
-            grid_rows, "trees int, learning_rate double, max_depth int, mean_accuracy double, is_best boolean"
+            tuned.grid, "trees int, learning_rate double, max_depth int, mean_accuracy double, is_best boolean"
         ).coalesce(1),
         store.grid,
     )
+    write_parquet(spark.createDataFrame(list(enumerate(tuned.f1)), "fold int, f1 double").coalesce(1), store.cv_f1)
 
-    f1_parts = []
-    for fold in range(FOLDS):
-        sub = cv_model.subModels[fold][best]
-        held = sub.transform(data.where(F.col("fold") == fold)).select(
-            F.col(mdl.LABEL_COLUMN).cast("int").alias("target"), F.col("prediction").cast("int").alias("pred")
-        )
-        f1_parts.append(
-            ev.report(held).where(F.col("label") == "1").select(F.lit(fold).alias("fold"), "f1")
-        )
-    f1 = f1_parts[0]
-    for part in f1_parts[1:]:
-        f1 = f1.unionByName(part)
-    write_parquet(f1.coalesce(1), store.cv_f1)
-
-    pipeline = mdl.direction_pipeline(stats, cv_model.bestModel)
+    data = _training_matrix(vectors, n)
+    model = mdl.gbt(tuned.trees, tuned.learning_rate, tuned.max_depth).fit(data)
+    pipeline = mdl.direction_pipeline(stats, model)
     pipeline.write().overwrite().save(store.pipeline)
 
-    importances = cv_model.bestModel.featureImportances.toArray().tolist()
+    importances = model.featureImportances.toArray().tolist()
     imp = spark.createDataFrame(
         [(f, float(v)) for f, v in zip(FEATURES, importances)], "feature string, importance double"
     )
@@ -193,14 +151,14 @@ def train(spark: SparkSession, data_dir: str, parallelism: int | None = None) ->
     report = ev.report(scored.select("target", F.col("prediction").alias("pred")))
     write_parquet(report.coalesce(1), store.report)
     data.unpersist()
-    write_state(spark, store.marker, {"trained": True, "rows": n})
+    write_state(spark, store.marker, {"trained": True, "rows": n, "input": version})
     return store
 
 
 def ensure_trained(spark: SparkSession, data_dir: str) -> ModelStore:
     store = model_store(spark, data_dir)
     state = read_state(spark, store.marker)
-    if state and state.get("trained"):
+    if state and state.get("input") == input_version(spark, data_dir, "bars"):
         return store
     return train(spark, data_dir)
 
@@ -223,10 +181,9 @@ def load_pipeline(path: str, expected: list[str] | None = None, spark: SparkSess
 def train_direction_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """End-to-end training; returns the classification report on test rows.
 
-    Artefacts are keyed by input folder and library version; when a complete
-    set exists it is reused (training is seeded, so a refit gives the same).
+    Every call trains anew and replaces the artefacts that the other jobs read.
     """
-    store = ensure_trained(spark, data_dir)
+    store = train(spark, data_dir)
     return spark.read.parquet(store.report).select("label", "precision", "recall", "f1", "support")
 
 
@@ -359,13 +316,14 @@ def reference_parity_training(spark: SparkSession, data_dir: str) -> DataFrame:
     symbol's newest feature row.
 
     Output: section, item, value (numbers) and text (labels), one row per
-    printed figure.  Stored once per input folder and library version.
+    printed figure.  Stored until the input changes.
     """
     path = _parity_store(spark, data_dir)
     state = read_state(spark, f"{path}_ready")
-    if not (state and state.get("ready")):
+    version = input_version(spark, data_dir, "bars")
+    if not state or state.get("input") != version:
         _run_parity(spark, data_dir, path)
-        write_state(spark, f"{path}_ready", {"ready": True})
+        write_state(spark, f"{path}_ready", {"input": version})
     return spark.read.parquet(path).select("section", "item", "value", "text")
 
 
@@ -377,7 +335,6 @@ def _run_parity(spark: SparkSession, data_dir: str, path: str) -> None:
     folded = prep.stratified_folds(balanced, key_cols=["sample_id"])
     vectors = mdl.assembler(FEATURES, scaled=False).transform(mdl.with_label(folded))
     n = balanced.count()
-    data = _training_matrix(vectors.select(mdl.VECTOR_COLUMN, mdl.LABEL_COLUMN, "fold"), n)
     split = _training_matrix(
         vectors.select(
             mdl.VECTOR_COLUMN, mdl.LABEL_COLUMN,
@@ -386,47 +343,21 @@ def _run_parity(spark: SparkSession, data_dir: str, path: str) -> None:
         n,
     )
 
-    estimator = mdl.gbt(TREES[0], LEARNING_RATES[0], MAX_DEPTHS[0])
-    grid = _grid(estimator)
-    cv = CrossValidator(
-        estimator=estimator,
-        estimatorParamMaps=grid,
-        evaluator=MulticlassClassificationEvaluator(
-            labelCol=mdl.LABEL_COLUMN, predictionCol="prediction", metricName="accuracy"
-        ),
-        foldCol="fold",
-        numFolds=FOLDS,
-        parallelism=min(8, spark.sparkContext.defaultParallelism),
-        collectSubModels=True,
-        seed=SEED,
-    )
-    cv_model = cv.fit(data)
-    metrics = list(cv_model.avgMetrics)
-    best = max(range(len(metrics)), key=lambda i: (metrics[i], -i))
-    params = grid[best]
+    tuned = _tuned(folded)
     rows = []
     counts = balanced.groupBy("target").count().collect()
     for r in sorted(counts, key=lambda r: r["target"]):
         rows.append(("resampled", f"rows_class_{r['target']}", float(r["count"]), None))
     rows += [
-        ("best_params", "trees", float(params[estimator.maxIter]), None),
-        ("best_params", "learning_rate", float(params[estimator.stepSize]), None),
-        ("best_params", "max_depth", float(params[estimator.maxDepth]), None),
-        ("best_params", "mean_accuracy", float(metrics[best]), None),
+        ("best_params", "trees", float(tuned.trees), None),
+        ("best_params", "learning_rate", tuned.learning_rate, None),
+        ("best_params", "max_depth", float(tuned.max_depth), None),
+        ("best_params", "mean_accuracy", tuned.accuracy, None),
     ]
-    f1s = []
-    for fold in range(FOLDS):
-        held = cv_model.subModels[fold][best].transform(data.where(F.col("fold") == fold)).select(
-            F.col(mdl.LABEL_COLUMN).cast("int").alias("target"), F.col("prediction").cast("int").alias("pred")
-        )
-        f1 = ev.report(held).where(F.col("label") == "1").first()["f1"]
-        f1s.append(f1)
-        rows.append(("cv_f1", f"fold_{fold}", float(f1), None))
-    rows.append(("cv_f1", "mean", float(sum(f1s) / len(f1s)), None))
-
-    model = mdl.gbt(
-        int(params[estimator.maxIter]), float(params[estimator.stepSize]), int(params[estimator.maxDepth])
-    ).fit(split.where(~F.col("is_test")))
+    rows += [("cv_f1", f"fold_{fold}", f1, None) for fold, f1 in enumerate(tuned.f1)]
+    rows.append(("cv_f1", "mean", sum(tuned.f1) / len(tuned.f1), None))
+
+    model = mdl.gbt(tuned.trees, tuned.learning_rate, tuned.max_depth).fit(split.where(~F.col("is_test")))
     tested = model.transform(split.where(F.col("is_test"))).select(
         F.col(mdl.LABEL_COLUMN).cast("int").alias("target"), F.col("prediction").cast("int").alias("pred")
     )
@@ -441,7 +372,6 @@ def _run_parity(spark: SparkSession, data_dir: str, path: str) -> None:
         F.col("prediction").cast("double").alias("value"),
         F.when(F.col("prediction") == 1, F.lit("Up")).otherwise(F.lit("Down")).alias("text"),
     )
-    data.unpersist()
     split.unpersist()
     printed = spark.createDataFrame(rows, "section string, item string, value double, text string")
-    write_parquet(printed.unionByName(calls).coalesce(1), path)
+    write_parquet(printed.unionByName(calls), path)

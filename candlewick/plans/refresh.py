@@ -83,7 +83,8 @@ def refresh_store(spark: SparkSession, lines: DataFrame, revisions: DataFrame, r
         marks = _watermarks(lines, revisions)
         new_lines = lines
         if state.get("loaded_at") is not None:
-            new_lines = lines.where(F.col("loaded_at") > F.lit(state["loaded_at"]).cast("timestamp_ntz"))
+            # Lines of the newest load may still have arrived after the last refresh.
+            new_lines = lines.where(F.col("loaded_at") >= F.lit(state["loaded_at"]).cast("timestamp_ntz"))
         new_revisions = revisions
         if state.get("revision_id") is not None:
             new_revisions = revisions.where(F.col("revision_id") > F.lit(state["revision_id"]))

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlewick.functions.indicators import direction_text
-from candlewick.operators.joins import bounded_broadcast
 from candlewick.operators.serving import exact_lookup, membership, resolve_requests
 from candlewick.plans.inputs import raw_table, stored_feature_table
 from candlewick.plans.panels import FEATURE_FRAME_CTE, latest_rows
@@ -84,7 +83,7 @@ def asof_clamp(spark: SparkSession, data_dir: str) -> DataFrame:
 def latest_indicator_screen(spark: SparkSession, data_dir: str) -> DataFrame:
     """Newest indicators per symbol with rule direction and listing details."""
     latest = latest_rows(stored_feature_table(spark, data_dir))
-    listings = bounded_broadcast(
+    listings = (
         raw_table(spark, data_dir, "listings").select(
             "symbol",
             F.regexp_replace(F.col("name"), r"(?U)^\s+|\s+$", "").alias("name"),

@@ -68,29 +68,18 @@ def work_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([checkpoint_root(spark), WORK_SUBDIR, *parts])
 
 
-def _code_fingerprint() -> str:
-    """Hash of this library's source, so stored tables never outlive the code."""
-    root = os.path.dirname(os.path.abspath(__file__))
-    h = hashlib.sha1()
-    for dirpath, _, files in sorted(os.walk(root)):
-        for name in sorted(files):
-            if name.endswith(".py"):
-                with open(os.path.join(dirpath, name), "rb") as fh:
-                    h.update(name.encode() + fh.read())
-    return h.hexdigest()[:10]
-
-
-CODE_FINGERPRINT = _code_fingerprint()
+# Raise it when stored tables of earlier versions can't be read or continued any more.
+STORAGE_FORMAT = 2
 
 
 def dataset_key(data_dir: str) -> str:
-    """Stable key for an input folder and library version, naming derived tables."""
+    """Stable key for an input folder, naming derived tables."""
     norm = data_dir.rstrip("/")
     if "://" not in norm:
         norm = os.path.abspath(norm)
     base = os.path.basename(norm) or "data"
     digest = hashlib.sha1(norm.encode("utf-8")).hexdigest()[:10]
-    return f"{base}-{digest}-{CODE_FINGERPRINT}"
+    return f"{base}-{digest}-v{STORAGE_FORMAT}"
 
 
 def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:

@@ -22,6 +22,14 @@ def read_raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(RAW_TABLES[name]).parquet(table_path(data_dir, name))
 
 
+def input_version(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Changes whenever files of raw table ``name`` are added, removed or replaced."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(table_path(data_dir, name))
+    fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    whole = fs.getContentSummary(path)
+    return f"{whole.getLength()}-{whole.getFileCount()}-{fs.getFileStatus(path).getModificationTime()}"
+
+
 def write_parquet(
     df: DataFrame,
     path: str,

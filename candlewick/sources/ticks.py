@@ -34,9 +34,8 @@ def late_print() -> Column:
 def unique_prints(ticks: DataFrame, with_copies: bool = False) -> DataFrame:
     """One row per tick_id: the copy received first (then earliest ts).
 
-    A hash aggregate on ``tick_id`` with partial aggregation: copies that
-    land in the same input split collapse before the shuffle, and the key is
-    evenly spread, so a hot symbol does not make a hot partition.
+    Repeats are rare, so rows are dealt out by ``tick_id`` first and sorted
+    once; the key is evenly spread, so a hot symbol makes no hot partition.
     """
     rest = [c for c in TICK_COLUMNS if c != "tick_id"]
     payload = F.struct(*[F.col(c) for c in rest])
@@ -44,7 +43,7 @@ def unique_prints(ticks: DataFrame, with_copies: bool = False) -> DataFrame:
     aggs = [F.min_by(payload, order).alias("_p")]
     if with_copies:
         aggs.append(F.count(F.lit(1)).alias("copies"))
-    out = ticks.groupBy("tick_id").agg(*aggs)
+    out = ticks.repartition("tick_id").groupBy("tick_id").agg(*aggs)
     cols = ["tick_id", *[F.col(f"_p.{c}").alias(c) for c in rest]]
     if with_copies:
         cols.append("copies")
@@ -92,7 +91,7 @@ def quality_counts(ticks: DataFrame) -> DataFrame:
     )
 
 
-def prints_per_day(ticks: DataFrame, rsd: float = 0.02) -> DataFrame:
+def prints_per_day(ticks: DataFrame, rsd: float = 0.005) -> DataFrame:
     """Approximate distinct symbols and prints per calendar day (HyperLogLog++).
 
     Sketches merge map-side, so the per-day state stays a few kilobytes no

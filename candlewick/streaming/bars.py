@@ -26,16 +26,17 @@ from candlewick.operators.features import feature_table
 from candlewick.schema import FEATURE_COLUMNS, FEATURE_TABLE, RAW_BARS
 from candlewick.sources.bars import clean_bars, with_reason
 from candlewick.sources.tables import overwrite_partitions, write_parquet
+from candlewick.streaming.once import FILES_PER_BATCH, run_to_end
 
 LINE_STORE = T.StructType(list(RAW_BARS.fields) + [T.StructField("batch", T.LongType())])
 
 
-def read_bar_stream(spark: SparkSession, source: str, files_per_batch: int = 1) -> DataFrame:
+def read_bar_stream(spark: SparkSession, source: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     return spark.readStream.schema(RAW_BARS).option("maxFilesPerTrigger", files_per_batch).parquet(source)
 
 
 def run_feature_stream(
-    spark: SparkSession, source: str, root: str, checkpoint: str
+    spark: SparkSession, source: str, root: str, checkpoint: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Run the stream to the end of the available lines; returns the feature table."""
     lines_path = f"{root}/lines"
@@ -62,16 +63,7 @@ def run_feature_stream(
         rows = feature_table(clean_bars(history.drop("batch"))).select(*FEATURE_COLUMNS)
         overwrite_partitions(rows, table_path, ["symbol"])
 
-    query = (
-        read_bar_stream(spark, source)
-        .writeStream.foreachBatch(apply)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise query.exception()
+    run_to_end(read_bar_stream(spark, source, files_per_batch), apply, checkpoint)
     return spark.read.schema(FEATURE_TABLE).parquet(table_path).select(*FEATURE_COLUMNS)
 
 

@@ -1,166 +1,58 @@
 """Streaming jobs over the trade-print feed.
 
-The feed is read as a file stream in arrival order.  Re-delivered prints are
-whole-row copies, so a copy carries the original ``received_at``: with a
-watermark on arrival time a copy is either still in the deduplication state
-or older than the watermark and dropped as late — exactly once either way,
-while the state only holds the last ``delay`` of arrivals.
+Prints may be re-delivered at any later time and files may arrive in any
+order, so nothing is dropped for being late: each print is stored once (see
+``candlewick.streaming.once``), and daily bars are recomputed from the stored
+prints of the days that a batch touches.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from candlewick.schema import DAILY_BARS, TICKS
-from candlewick.sources.ticks import late_print, valid_price
-from candlewick.streaming.upsert import upsert_batch
-
-ARRIVAL = "_arrival"
-DEFAULT_DELAY = "1 hour"
-
-# Stored daily-bar rows keep the keys of their first and last print so a
-# later micro-batch can merge into them.
-BAR_STATE = T.StructType(
-    [f for f in DAILY_BARS.fields if f.name != "trade_date"]
-    + [
-        T.StructField("first_ts", T.TimestampNTZType()),
-        T.StructField("first_id", T.LongType()),
-        T.StructField("last_ts", T.TimestampNTZType()),
-        T.StructField("last_id", T.LongType()),
-        T.StructField("trade_date", T.DateType()),
-    ]
-)
-
-
-def read_tick_stream(spark: SparkSession, source: str, files_per_batch: int = 1) -> DataFrame:
-    """Prints as a stream from a file or folder of Parquet files."""
-    return (
-        spark.readStream.schema(TICKS)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(source)
-    )
+from candlewick.sources.tables import overwrite_partitions
+from candlewick.sources.ticks import daily_bars, late_print, unique_prints, valid_price
+from candlewick.streaming.once import FILES_PER_BATCH, read_days, run_to_end, store_new_rows
 
 
-def unique_print_stream(stream: DataFrame, delay: str = DEFAULT_DELAY) -> DataFrame:
-    """Each tick_id once: streaming dedupe keyed by (tick_id, arrival time)."""
-    return (
-        stream.withColumn(ARRIVAL, F.col("received_at").cast("timestamp"))
-        .withWatermark(ARRIVAL, delay)
-        .dropDuplicates(["tick_id", ARRIVAL])
-        .drop(ARRIVAL)
-    )
+def read_tick_stream(spark: SparkSession, source: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """Prints as a stream from a file or folder of Parquet files."""
+    return spark.readStream.schema(TICKS).option("maxFilesPerTrigger", files_per_batch).parquet(source)
 
 
-def counted_prints(stream: DataFrame) -> DataFrame:
+def counted_prints(prints: DataFrame) -> DataFrame:
     """Prints with a usable price that arrived at most 24 hours after trading."""
-    return stream.where(valid_price() & ~late_print())
-
-
-def _run(writer, checkpoint: str) -> None:
-    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise query.exception()
-
-
-def run_dedupe_stream(spark: SparkSession, source: str, output: str, checkpoint: str) -> DataFrame:
-    """Append each new print once to a Parquet table; returns the table."""
-    stream = unique_print_stream(read_tick_stream(spark, source))
-    writer = stream.writeStream.format("parquet").outputMode("append").option("path", output)
-    _run(writer, checkpoint)
-    return spark.read.schema(TICKS).parquet(output).select(*[f.name for f in TICKS.fields])
-
-
-def _read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except Exception:  # no table yet: start from an empty one
-        return spark.createDataFrame([], schema)
-
-
-def _bar_partials(prints: DataFrame) -> DataFrame:
-    first = F.min(F.struct("ts", "tick_id", "price"))
-    last = F.max(F.struct("ts", "tick_id", "price"))
-    return (
-        prints.withColumn("trade_date", F.to_date("ts"))
-        .groupBy("symbol", "trade_date")
-        .agg(
-            first.alias("f"), last.alias("l"),
-            F.max("price").alias("high"), F.min("price").alias("low"),
-            F.sum(F.coalesce("size", F.lit(0))).cast("bigint").alias("volume"),
-            F.count(F.lit(1)).alias("trades"),
-        )
-        .select(
-            "symbol", "trade_date",
-            F.col("f.price").alias("open"), "high", "low", F.col("l.price").alias("close"),
-            "volume", "trades",
-            F.col("f.ts").alias("first_ts"), F.col("f.tick_id").alias("first_id"),
-            F.col("l.ts").alias("last_ts"), F.col("l.tick_id").alias("last_id"),
-        )
-    )
+    return prints.where(valid_price() & ~late_print())
 
 
-def merge_bars(old: DataFrame, new: DataFrame) -> DataFrame:
-    """Combine stored bars with a batch's partial bars of the same days."""
-    o = old.select([F.col(c).alias(f"o_{c}") for c in old.columns])
-    n = new.select([F.col(c).alias(f"n_{c}") for c in new.columns])
-    j = o.join(
-        n,
-        (F.col("o_symbol") == F.col("n_symbol")) & (F.col("o_trade_date") == F.col("n_trade_date")),
-        "full_outer",
-    )
-    of, nf = F.struct("o_first_ts", "o_first_id"), F.struct("n_first_ts", "n_first_id")
-    ol, nl = F.struct("o_last_ts", "o_last_id"), F.struct("n_last_ts", "n_last_id")
-    take_new_first = F.col("o_symbol").isNull() | (F.col("n_symbol").isNotNull() & (nf < of))
-    take_new_last = F.col("o_symbol").isNull() | (F.col("n_symbol").isNotNull() & (nl > ol))
-
-    def pick(cond, c: str):
-        return F.when(cond, F.col(f"n_{c}")).otherwise(F.col(f"o_{c}"))
-
-    return j.select(
-        F.coalesce("o_symbol", "n_symbol").alias("symbol"),
-        pick(take_new_first, "open").alias("open"),
-        F.greatest("o_high", "n_high").alias("high"),
-        F.least("o_low", "n_low").alias("low"),
-        pick(take_new_last, "close").alias("close"),
-        (F.coalesce("o_volume", F.lit(0)) + F.coalesce("n_volume", F.lit(0))).cast("bigint").alias("volume"),
-        (F.coalesce("o_trades", F.lit(0)) + F.coalesce("n_trades", F.lit(0))).cast("bigint").alias("trades"),
-        pick(take_new_first, "first_ts").alias("first_ts"),
-        pick(take_new_first, "first_id").alias("first_id"),
-        pick(take_new_last, "last_ts").alias("last_ts"),
-        pick(take_new_last, "last_id").alias("last_id"),
-        F.coalesce("o_trade_date", "n_trade_date").alias("trade_date"),
-    )
+def _store_prints(batch: DataFrame, batch_id: int, table: str) -> list:
+    return store_new_rows(unique_prints(batch).withColumn("day", F.to_date("ts")), batch_id, table, TICKS, "tick_id")
 
 
-def run_daily_bar_stream(spark: SparkSession, source: str, table: str, checkpoint: str) -> DataFrame:
-    """Maintain daily bars from counted prints; each batch merges into its days.
+def run_dedupe_stream(
+    spark: SparkSession, source: str, output: str, checkpoint: str, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
+    """Store each new print once; returns the stored prints."""
+    stream = read_tick_stream(spark, source, files_per_batch)
+    run_to_end(stream, lambda batch, batch_id: _store_prints(batch, batch_id, output), checkpoint)
+    return read_days(spark, output, TICKS).select(*TICKS.names)
 
-    A batch only rewrites the day partitions it touches; the stored bars of
-    those days are read back with partition pruning and merged with the
-    batch's partial bars (first/last print keys decide open and close).
-    """
-    prints = unique_print_stream(counted_prints(read_tick_stream(spark, source)))
+
+def run_daily_bar_stream(
+    spark: SparkSession, source: str, table: str, checkpoint: str, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
+    """Maintain daily bars from counted prints; a batch rewrites the days it touches."""
+    prints = f"{table}_prints"
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        partial = _bar_partials(batch)
-        # Days touched by one micro-batch: a handful, listed for partition pruning.
-        days = [r[0] for r in partial.select("trade_date").distinct().collect()]
+        days = _store_prints(counted_prints(batch), batch_id, prints)
         if days:
+            overwrite_partitions(daily_bars(read_days(spark, prints, TICKS, days)), table, ["trade_date"])
 
-            def merged() -> DataFrame:
-                old = _read_table(spark, table, BAR_STATE).where(F.col("trade_date").isin(days))
-                return merge_bars(old, partial)
-
-            upsert_batch(spark, table, batch_id, merged, ["trade_date"])
-        batch.unpersist()
-
-    writer = prints.writeStream.foreachBatch(apply).outputMode("append")
-    _run(writer, checkpoint)
-    return _read_table(spark, table, BAR_STATE).select(*[f.name for f in DAILY_BARS.fields])
+    run_to_end(read_tick_stream(spark, source, files_per_batch), apply, checkpoint)
+    return spark.read.schema(DAILY_BARS).parquet(table).select(*DAILY_BARS.names)
 
 
 def run_latest_price_stream(spark: SparkSession, source: str, table: str, checkpoint: str) -> DataFrame:
@@ -171,11 +63,6 @@ def run_latest_price_stream(spark: SparkSession, source: str, table: str, checkp
         .agg(F.max(F.struct("ts", "tick_id", "price")).alias("m"))
         .select("symbol", F.col("m.ts").alias("ts"), F.col("m.price").alias("price"), F.col("m.tick_id").alias("tick_id"))
     )
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        # Complete mode: the batch is the whole current result (one row per symbol).
-        batch.write.mode("overwrite").parquet(table)
-
-    writer = latest.writeStream.foreachBatch(apply).outputMode("complete")
-    _run(writer, checkpoint)
+    # Complete mode: a batch is the whole current result (one row per symbol).
+    run_to_end(latest, lambda batch, _: batch.write.mode("overwrite").parquet(table), checkpoint, "complete")
     return spark.read.parquet(table).select("symbol", "ts", "price", "tick_id")

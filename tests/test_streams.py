@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from candlewick.plans import requests, streams, tick_jobs
 from candlewick.plans.panels import FEATURE_TABLE_SQL
-from candlewick.schema import RAW_BARS, TICKS
+from candlewick.plans.inputs import stored_feature_table
+from candlewick.schema import RAW_BARS, REQUESTS, TICKS
 from candlewick.streaming.bars import run_feature_stream
+from candlewick.streaming.requests import run_request_stream
 from candlewick.streaming.ticks import run_daily_bar_stream, run_dedupe_stream
 from conftest import assert_matches, run_sql
 
@@ -71,12 +73,12 @@ def test_tick_streams_over_many_batches_with_restart(spark, sf0001):
     os.makedirs(os.path.join(feed, "in"))
     for group in (files[:3], files[3:]):
         _publish(landing, group, os.path.join(feed, "in"))
-        dedup = run_dedupe_stream(spark, os.path.join(feed, "in"), f"{work}/dedup", f"{work}/dedup_ckpt")
-        bars = run_daily_bar_stream(spark, os.path.join(feed, "in"), f"{work}/bars", f"{work}/bars_ckpt")
+        dedup = run_dedupe_stream(spark, os.path.join(feed, "in"), f"{work}/dedup", f"{work}/dedup_ckpt", 1)
+        bars = run_daily_bar_stream(spark, os.path.join(feed, "in"), f"{work}/bars", f"{work}/bars_ckpt", 1)
     assert_matches(dedup.toPandas(), run_sql(sf0001, tick_jobs.UNIQUE_PRINTS_SQL), ["tick_id"])
     assert_matches(bars.toPandas(), run_sql(sf0001, streams.ON_TIME_DAILY_BARS_SQL), ["symbol", "trade_date"])
     # A further restart with no new files changes nothing.
-    again = run_dedupe_stream(spark, os.path.join(feed, "in"), f"{work}/dedup", f"{work}/dedup_ckpt")
+    again = run_dedupe_stream(spark, os.path.join(feed, "in"), f"{work}/dedup", f"{work}/dedup_ckpt", 1)
     assert again.count() == dedup.count()
 
 
@@ -86,5 +88,25 @@ def test_feature_stream_over_many_batches(spark, odd_dir):
     os.makedirs(os.path.join(feed, "in"))
     _publish(landing, sorted(os.listdir(landing)), os.path.join(feed, "in"))
     work = tempfile.mkdtemp(prefix="candlewick-stream-")
-    out = run_feature_stream(spark, os.path.join(feed, "in"), f"{work}/root", f"{work}/ckpt")
+    out = run_feature_stream(spark, os.path.join(feed, "in"), f"{work}/root", f"{work}/ckpt", 1)
     assert_matches(out.toPandas(), run_sql(odd_dir, FEATURE_TABLE_SQL), ["symbol", "trade_date"])
+
+
+def test_nothing_is_lost_when_files_arrive_out_of_order(spark, odd_dir):
+    # Stored out of time order, with copies far apart; half of the files come after a restart.
+    feed = tempfile.mkdtemp(prefix="candlewick-feed-")
+    work = tempfile.mkdtemp(prefix="candlewick-stream-")
+    landing = {}
+    for name, schema in (("ticks", TICKS), ("requests", REQUESTS)):
+        os.makedirs(os.path.join(feed, name))
+        landing[name] = _landing(spark, os.path.join(odd_dir, f"{name}.parquet"), schema, 4)
+    features = stored_feature_table(spark, odd_dir)
+    for part in (slice(2, 4), slice(0, 2)):
+        for name, folder in landing.items():
+            _publish(folder, sorted(os.listdir(folder))[part], os.path.join(feed, name))
+        prints = run_dedupe_stream(spark, f"{feed}/ticks", f"{work}/prints", f"{work}/prints_ckpt", 1)
+        bars = run_daily_bar_stream(spark, f"{feed}/ticks", f"{work}/bars", f"{work}/bars_ckpt", 1)
+        answers = run_request_stream(spark, f"{feed}/requests", features, f"{work}/answers", f"{work}/answers_ckpt", 1)
+    assert_matches(prints.toPandas(), run_sql(odd_dir, tick_jobs.UNIQUE_PRINTS_SQL), ["tick_id"])
+    assert_matches(bars.toPandas(), run_sql(odd_dir, streams.ON_TIME_DAILY_BARS_SQL), ["symbol", "trade_date"])
+    assert_matches(answers.toPandas(), run_sql(odd_dir, requests.RESOLVED_REQUESTS_SQL), ["request_id"])
