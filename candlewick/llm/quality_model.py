@@ -126,7 +126,7 @@ def fit_additive_model(x: np.ndarray, y: np.ndarray) -> AdditiveModel:
 
 
 def _edges(values: np.ndarray, bins: int) -> np.ndarray:
-    return np.unique(np.quantile(values, np.arange(1, bins) / bins))
+    return np.unique(np.quantile(values, np.arange(1, bins) / bins)) if len(values) else values
 
 
 def _gradients(total: np.ndarray, y: np.ndarray, cell: np.ndarray, cells: int) -> tuple[np.ndarray, np.ndarray]:
