@@ -34,9 +34,15 @@ def possible_rows(rows: DataFrame, key: str, parts: DataFrame) -> DataFrame:
     slot = _slot(rows[key])
     at = F.bitmap_bit_position(slot)
     found = rows.withColumn("_part", F.bitmap_bucket_number(slot)).withColumn("_at", at)
-    found = found.join(F.broadcast(parts), F.col("_part") == F.col("part"))
-    byte = F.conv(F.hex(F.substring("bits", (F.col("_at") / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
-    return found.where(F.getbit(byte, (F.col("_at") % 8).cast("int")) == 1).select(*rows.columns)
+    # As 32-bit numbers, so that a row's test is one array access.
+    words = F.transform(
+        F.sequence(F.lit(0), F.lit(_PART // 32 - 1)),
+        lambda i: F.conv(F.hex(F.substring(F.col("bits"), 4 * i + 1, F.lit(4))), 16, 10).cast("long"),
+    )
+    found = found.join(F.broadcast(parts.select("part", words.alias("_words"))), F.col("_part") == F.col("part"))
+    # Bytes stand in order, the bits of a byte from the lowest.
+    bit = "getbit(_words[cast(_at >> 5 as int)], cast(24 - (_at & 24) + (_at & 7) as int)) = 1"
+    return found.where(bit).select(*rows.columns)
 
 
 def collected(parts: DataFrame) -> np.ndarray:

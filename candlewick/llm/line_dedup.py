@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from candlewick.llm.bitmap import bitmap_parts, collected, contains
 from candlewick.llm.matching import similar_groups
-from candlewick.llm.shingles import lower_case, mix64, span_hashes, text_blocks
+from candlewick.llm.shingles import lower_case, span_hashes, text_blocks
 from candlewick.llm.staging import Staging
 from candlewick.llm.superminhash import band_hashes
 
@@ -37,11 +37,10 @@ def character_shingles(data: np.ndarray, begin: np.ndarray, stop: np.ndarray) ->
     """
     chars = np.flatnonzero((data & 0xC0) != 0x80)
     first, last = np.searchsorted(chars, begin), np.searchsorted(chars, stop)
-    span = np.searchsorted(begin, chars, "right") - 1
-    place = np.arange(len(chars))
     size = np.minimum(last - first, SHINGLE_CHARS)
-    whole = (span >= 0) & (place < last[span]) & (place + size[span] <= last[span]) if len(begin) else np.zeros(len(chars), bool)
-    place, span = place[whole], span[whole]
+    many = np.where(last > first, last - first - size + 1, 0)
+    span = np.repeat(np.arange(len(begin)), many)
+    place = np.arange(len(span)) + np.repeat(first - np.cumsum(many) + many, many)
     ends = np.append(chars, len(data))
     return span_hashes(data, chars[place], np.minimum(ends[place + size[span]], stop[span])), span
 
@@ -60,7 +59,7 @@ def _lines(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarra
 def line_bands(hashes: np.ndarray, line: np.ndarray, lines: int) -> np.ndarray:
     """Band keys of each line's MinHash signature."""
     ranks = np.full(lines * SLOTS, _OPEN, np.uint64)
-    np.minimum.at(ranks, line * SLOTS + (hashes >> np.uint64(59)).astype(np.int64), mix64(hashes) >> np.uint64(1))
+    np.minimum.at(ranks, line * SLOTS + (hashes >> np.uint64(59)).astype(np.int64), (hashes << np.uint64(5)) >> np.uint64(1))
     ranks = ranks.reshape(lines, SLOTS)
     # A slot that no shingle fell into takes the next one's value.
     while (empty := ranks == _OPEN).any() and not empty.all():
@@ -102,7 +101,7 @@ def dedup_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
     staging = Staging(docs.sparkSession, "line-dedup")
     text = F.col(text_column).cast("string")
     key = F.xxhash64(F.col(id_column), text)
-    keyed = docs.select(F.struct("*").alias("doc"), F.col(id_column).alias("id"), key.alias("key"), text.alias("text"))
+    keyed = docs.select(F.col(id_column).alias("id"), key.alias("key"), text.alias("text"))
     lines = staging.keep(keyed.select("key", "text").mapInArrow(_sign, _SIGNED), "lines")
 
     def texts_of(wanted: DataFrame) -> DataFrame:
@@ -135,9 +134,10 @@ def dedup_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
         "NOT (key = keeper.key AND place = keeper.place)"
     )
     dropped = dropped.groupBy("key").agg(F.collect_set("place").alias("dropped"))
-    joined = keyed.join(staging.keep(dropped, "dropped"), "key", "left")
-    rest = F.filter(F.split("text", "\n", -1), lambda line, place: ~F.array_contains("dropped", place))
-    text = F.when(F.col("dropped").isNull(), F.col("text")).otherwise(F.array_join(rest, "\n"))
+    joined = docs.select(F.struct("*").alias("doc"), key.alias("key")).join(staging.keep(dropped, "dropped"), "key", "left")
+    text = F.col("doc")[text_column].cast("string")
+    rest = F.filter(F.split(text, "\n", -1), lambda line, place: ~F.array_contains("dropped", place))
+    text = F.when(F.col("dropped").isNull(), text).otherwise(F.array_join(rest, "\n"))
     return joined.select(
         *((text if c == text_column else F.col("doc")[c]).alias(c) for c in docs.columns),
         F.coalesce(F.size("dropped"), F.lit(0)).alias("n_removed"),

@@ -31,8 +31,8 @@ OPEN_WINDOWS = 64
 END_ID = 2
 # Windows left over that one task packs again.
 MERGED_WINDOWS = 4096
-# Words whose ids a worker remembers (about 150 MB).
-REMEMBERED_WORDS = 1_000_000
+# Words whose ids a worker remembers (about 100 MB).
+REMEMBERED_WORDS = 600_000
 
 
 # ASCII letters and at most one mark, which is a token of its own.

@@ -15,11 +15,13 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType
 
-from candlewick.llm.text_statistics import document_statistics
+from candlewick.llm.shingles import text_blocks
+from candlewick.llm.staging import short_batches
+from candlewick.llm.text_statistics import measure_block
 
 # The model is fitted on about so many labelled texts at most, drawn by a hash of their ids.
 SAMPLE = 20_000
@@ -31,6 +33,8 @@ RATE = 0.1
 # A leaf needs this much weight (sum of p * (1 - p)), and leaf values are shrunk as by this much more.
 LEAST_WEIGHT = 1.0
 SHRINK = 1.0
+# Texts from this score on count as good.
+ACCEPTED_SCORE = 0.3
 
 FEATURES = (
     "word_length",
@@ -48,23 +52,25 @@ FEATURES = (
 )
 
 
-def _features() -> list[Column]:
-    words, chars = F.greatest("n_words", F.lit(1)), F.greatest("word_chars", F.lit(1))
-    lines = F.greatest("n_lines", F.lit(1))
-    return [
-        F.col("word_chars") / words,
-        F.log1p("n_words"),
-        F.col("n_upper") / chars,
-        F.col("n_digits") / chars,
-        F.col("n_symbols") / chars,
-        F.col("n_marks") / chars,
-        F.col("n_stops") / chars,
-        F.col("n_dup_lines") / lines,
-        F.col("n_repeat_words") / words,
-        F.col("n_same_words") / words,
-        F.col("n_distinct_words") / words,
-        F.log1p(F.col("n_words") / lines),
+def text_features(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """A row of ``FEATURES`` for each text of a block."""
+    n = measure_block(data, offsets)
+    words, chars, lines = (np.maximum(n[k], 1) for k in ("n_words", "word_chars", "n_lines"))
+    columns = [
+        n["word_chars"] / words,
+        np.log1p(n["n_words"]),
+        n["n_upper"] / chars,
+        n["n_digits"] / chars,
+        n["n_symbols"] / chars,
+        n["n_marks"] / chars,
+        n["n_stops"] / chars,
+        n["n_dup_lines"] / lines,
+        n["n_repeat_words"] / words,
+        n["n_same_words"] / words,
+        n["n_distinct_words"] / words,
+        np.log1p(n["n_words"] / lines),
     ]
+    return np.stack(columns, axis=1)
 
 
 @dataclass
@@ -177,11 +183,29 @@ def _tree_2d_rows(g: np.ndarray, h: np.ndarray, at: int) -> np.ndarray:
     return value
 
 
-def quality_features(docs: DataFrame, keep: list[str], text_column: str = "text") -> DataFrame:
-    """The columns ``keep`` and ``features``, the values of ``FEATURES``, for every row."""
-    counted = document_statistics(docs.select(F.struct(*keep).alias("kept"), F.col(text_column)), ["kept"], text_column)
-    values = counted.select("kept", F.array(*(x.cast("double") for x in _features())).alias("features"))
-    return values.select(*(F.col("kept")[c].alias(c) for c in keep), "features")
+def quality_features(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """The id and ``features``, the values of ``FEATURES``, of every row."""
+    short_batches(docs.sparkSession)
+
+    @F.arrow_udf("array<double>")
+    def features(texts: pa.Array) -> pa.Array:
+        rows = [text_features(data, offsets) for _, _, data, offsets in text_blocks(texts)]
+        flat = np.concatenate([np.zeros((0, len(FEATURES))), *rows]).ravel()
+        return pa.ListArray.from_arrays(pa.array(np.arange(len(texts) + 1, dtype=np.int32) * len(FEATURES)), pa.array(flat))
+
+    return docs.select(id_column, features(F.col(text_column).cast("string")).alias("features"))
+
+
+def quality_score(text: Column, model: AdditiveModel) -> Column:
+    """Score of a text column; null and empty texts have one too."""
+    shared = SparkSession.active().sparkContext.broadcast(model)
+
+    @F.arrow_udf("double")
+    def score(texts: pa.Array) -> pa.Array:
+        parts = [shared.value.score(text_features(data, offsets)) for _, _, data, offsets in text_blocks(texts)]
+        return pa.array(np.concatenate([np.zeros(0), *parts]))
+
+    return score(text.cast("string"))
 
 
 def train_quality_model(
@@ -198,7 +222,7 @@ def train_quality_model(
     return fit_additive_model(x, rows["label"].to_numpy(int))
 
 
-def score_quality(features: DataFrame, model: AdditiveModel, threshold: float = 0.3) -> DataFrame:
+def score_quality(features: DataFrame, model: AdditiveModel, threshold: float = ACCEPTED_SCORE) -> DataFrame:
     """``features`` replaced by ``score`` (0 to 1) and ``predicted`` (1 from ``threshold`` on)."""
     shared = features.sparkSession.sparkContext.broadcast(model)
     kept = features.drop("features").schema.fields

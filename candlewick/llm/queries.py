@@ -64,7 +64,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality score of all documents by a model that learned from the labels of four fifths of them."""
-    features = quality_features(_table(spark, data_dir, "documents"), ["doc_id"])
+    features = quality_features(_table(spark, data_dir, "documents"))
     features = Staging(spark, "quality-model").keep(features, "features")
     model = train_quality_model(features.where(~held_out()), _table(spark, data_dir, "labels"))
     return score_quality(features, model).select("doc_id", held_out().alias("held_out"), "score", "predicted")

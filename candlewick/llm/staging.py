@@ -12,11 +12,21 @@ from pyspark.sql import DataFrame, SparkSession
 
 from candlewick.session import work_path
 
+ROWS_PER_BATCH = 500
+
+
+def short_batches(spark: SparkSession) -> None:
+    """Send texts to Python some hundreds at a time: whole documents are far larger than usual rows."""
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(name)) <= ROWS_PER_BATCH:
+        spark.conf.set(name, ROWS_PER_BATCH)
+
 
 class Staging:
     """One run's own folder of intermediate tables; every name is new, none is overwritten."""
 
     def __init__(self, spark: SparkSession, job: str) -> None:
+        short_batches(spark)
         self.spark = spark
         self.root = work_path(spark, "staging", f"{job}-{uuid.uuid4().hex}")
         self.made: list[str] = []

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from candlewick.llm.shingles import mix64, span_hashes, text_blocks, word_spans
+from candlewick.llm.staging import short_batches
 
 REPEAT_WORDS = 8
 
@@ -53,6 +54,7 @@ def document_statistics(docs: DataFrame, keep: list[str], text_column: str = "te
     windows that occur twice or more in the text; ``n_same_words`` words equal
     to the one before.  Null and empty texts have 0 everywhere.
     """
+    short_batches(docs.sparkSession)
     texts = docs.select(*(F.col(c).alias(f"k{i}") for i, c in enumerate(keep)), F.col(text_column).cast("string").alias("text"))
     schema = StructType([*texts.schema.fields[:-1], *(StructField(s, LongType()) for s in STATISTICS)])
 

@@ -23,6 +23,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from candlewick.llm.staging import short_batches
+
 # Size of the table of frequent pre-tokens, and the longest one in it.
 FREQUENT = 100_000
 FREQUENT_CHARS = 48
@@ -82,6 +84,7 @@ def token_counts(
     """
     with open(tokenizer_file, encoding="utf-8") as f:
         definition = f.read()
+    short_batches(docs.sparkSession)
     context = docs.sparkSession.sparkContext
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text"))
     id_type = texts.schema["id"].dataType.simpleString()
