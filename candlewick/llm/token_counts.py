@@ -162,7 +162,7 @@ def token_counts(
     columns = f"id {id_type}, digest binary, n_bytes long, copies long"
     found = texts.mapInArrow(count_frequent, f"{columns}, pre_token string, n long")
     # A document's own row goes anywhere; equal pre-tokens meet, side by side.
-    owner = F.coalesce(F.xxhash64("pre_token"), F.xxhash64("digest"))
+    owner = F.when(F.col("pre_token").isNull(), F.xxhash64("id", "digest")).otherwise(F.xxhash64("pre_token"))
     found = found.repartition(owner).sortWithinPartitions("pre_token")
     counted = found.mapInArrow(count_rare, f"{columns}, n long")
     summed = counted.groupBy("id", "digest").agg(
