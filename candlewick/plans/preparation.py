@@ -156,7 +156,7 @@ def knn_minority(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_knn_minority(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Approximate five nearest neighbours (candidate bands only, no refinement)."""
+    """Approximate five nearest neighbours (the nearer cells only)."""
     return nearest_neighbours(_minority_rows(spark, data_dir), FEATURES, 5, exact=False)
 
 
