@@ -176,21 +176,25 @@ def token_counts(
     ).select(id_column, "n_bytes", "n_tokens", (F.col("n_tokens") > limit).alias("over_limit"))
 
 
-def _frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The most frequent short pre-tokens of a partition; the table they feed only steers work."""
-    seen: Counter[str] = Counter()
+def _commonest(seen: Counter[str]) -> Counter[str]:
+    """At most ``FREQUENT`` entries: those seen more often than the rest, and more than once."""
+    floor = sorted(seen.values(), reverse=True)[FREQUENT] if len(seen) > FREQUENT else 1
+    return Counter({word: n for word, n in seen.items() if n > floor})
 
-    def flush() -> pa.RecordBatch:
-        top = [(w, n) for w, n in seen.most_common(FREQUENT) if len(w) <= FREQUENT_CHARS and n > 1]
-        seen.clear()
-        return pa.RecordBatch.from_arrays(
-            [pa.array([w for w, _ in top], pa.string()), pa.array([n for _, n in top], pa.int64())], ["pre_token", "n"]
-        )
 
+def _frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The most frequent short pre-tokens of a partition; the table they feed only steers work.
+
+    Rare ones are forgotten on the way, which bounds a task's memory.
+    """
+    seen: Counter[str] = Counter()
     for batch in batches:
         for first in range(0, len(batch), 256):
             for text in batch.column("text").slice(first, 256).to_pylist():
                 seen.update(pre_tokens(text or ""))
-            if len(seen) > 10 * FREQUENT:
-                yield flush()
-    yield flush()
+                if len(seen) > 3 * FREQUENT:
+                    seen = _commonest(seen)
+    top = [(word, n) for word, n in _commonest(seen).items() if len(word) <= FREQUENT_CHARS]
+    yield pa.RecordBatch.from_arrays(
+        [pa.array([w for w, _ in top], pa.string()), pa.array([n for _, n in top], pa.int64())], ["pre_token", "n"]
+    )
