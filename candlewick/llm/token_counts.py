@@ -12,9 +12,11 @@ back to the documents as sums.  No token ids are kept anywhere.
 
 from __future__ import annotations
 
+import os
 import re
 from collections import Counter
 from collections.abc import Iterator
+from functools import lru_cache
 from hashlib import blake2b
 
 import pyarrow as pa
@@ -61,7 +63,9 @@ def piece_counts(tokenizer: Tokenizer, short: list[str]) -> list[int]:
     return [len(x.ids) for x in tokenizer.encode_batch([spelled(s) for s in short], add_special_tokens=False)]
 
 
+@lru_cache(maxsize=1)
 def load_tokenizer(definition: str) -> Tokenizer:
+    """The tokenizer of a definition, parsed once per process."""
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
@@ -142,6 +146,8 @@ def token_counts(
                 )
 
     def count_rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # A task has one core; threads beyond it would only hold memory.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         tokenizer = load_tokenizer(shared.value)
         last, last_count = None, 0
         for batch in batches:
