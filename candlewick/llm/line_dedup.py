@@ -1,6 +1,7 @@
-"""Fuzzy line deduplication: of similar lines anywhere in the corpus one stays.
+"""Line deduplication: of equal or similar lines anywhere in the corpus one stays.
 
-Lines are described by their sets of character shingles.  MinHash signatures
+Equal lines of any length meet by their hash.  Longer lines are also described
+by their sets of character shingles.  MinHash signatures
 (one hash per shingle, split over the slots) are banded for high recall,
 candidates are compared on their full sets, and union-find joins the links to
 components.  Each component keeps its first line, by document id and place.
@@ -14,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from candlewick.llm.bitmap import bitmap_parts, collected, contains
 from candlewick.llm.matching import similar_groups
@@ -22,12 +24,14 @@ from candlewick.llm.staging import Staging
 from candlewick.llm.superminhash import band_hashes
 
 SHINGLE_CHARS = 10
-# Shorter lines (headings, cells, single words) repeat without being copies and always stay.
+# Shorter lines have too few shingles to be called similar; only equal ones are repeats.
 LEAST_BYTES = 40
 SLOTS = 32
 BANDS = 8
 
 _OPEN = np.uint64((1 << 64) - 1)
+# Letters and digits; every byte of a character beyond ASCII counts as one.
+_IN_WORD = np.array([b >= 128 or chr(b).isalnum() for b in range(256)])
 
 
 def character_shingles(data: np.ndarray, begin: np.ndarray, stop: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -46,14 +50,15 @@ def character_shingles(data: np.ndarray, begin: np.ndarray, stop: np.ndarray) ->
 
 
 def _lines(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Begin, end, text and place in the text of every line that is long enough."""
+    """Begin, end, text and place in the text of every line that holds a word."""
     breaks = np.flatnonzero(data == 10)
     begin, stop = np.sort(np.concatenate([offsets[:-1], breaks + 1])), np.sort(np.concatenate([offsets[1:], breaks]))
     # Of equal positions the earlier text is the empty one.
     row = np.repeat(np.arange(len(offsets) - 1), 1 + np.diff(np.searchsorted(breaks, offsets)))
     place = np.arange(len(begin)) - np.searchsorted(row, row)
-    long = stop - begin >= LEAST_BYTES
-    return begin[long], stop[long], row[long], place[long]
+    seen = np.concatenate([[0], np.cumsum(_IN_WORD[data])])
+    worded = seen[stop] > seen[begin]
+    return begin[worded], stop[worded], row[worded], place[worded]
 
 
 def line_bands(hashes: np.ndarray, line: np.ndarray, lines: int) -> np.ndarray:
@@ -73,16 +78,20 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for first, end, data, offsets in text_blocks(batch.column("text")):
             data = lower_case(data)
             begin, stop, row, place = _lines(data, offsets)
-            hashes, line = character_shingles(data, begin, stop)
-            bands = line_bands(hashes, line, len(begin)) if len(begin) else np.zeros((0, BANDS), np.uint64)
+            long = stop - begin >= LEAST_BYTES
+            many = np.count_nonzero(long)
+            hashes, line = character_shingles(data, begin[long], stop[long])
+            bands = line_bands(hashes, line, many) if many else np.zeros((0, BANDS), np.uint64)
+            sizes = np.zeros(len(begin), np.int64)
+            sizes[long] = np.bincount(line, minlength=many)
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column("key").slice(first, end - first).take(pa.array(row)),
                     pa.array(place, pa.int32()),
                     pa.array(span_hashes(data, begin, stop).view(np.int64)),
-                    pa.array(np.bincount(line, minlength=len(begin)), pa.int64()),
+                    pa.array(sizes),
                     pa.ListArray.from_arrays(
-                        pa.array(np.arange(len(begin) + 1, dtype=np.int32) * BANDS), pa.array(bands.view(np.int64).ravel())
+                        pa.array(np.concatenate([[0], np.cumsum(long) * BANDS]), pa.int32()), pa.array(bands.view(np.int64).ravel())
                     ),
                 ],
                 ["key", "place", "rep", "n_shingles", "bands"],
@@ -92,8 +101,8 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def dedup_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", percent: int = 80) -> DataFrame:
     """All rows and columns of ``docs``, ``text_column`` without repeated lines, and ``n_removed`` lines.
 
-    Lines (between line breaks, A-Z in lower case) of ``LEAST_BYTES`` or more
-    are linked when ``100 * |A & B| >= percent * |A | B|`` for their sets of
+    Lines (between line breaks, A-Z in lower case) that hold a letter or digit
+    are repeats when they are equal; those of ``LEAST_BYTES`` or more also when ``100 * |A & B| >= percent * |A | B|`` for their sets of
     ``SHINGLE_CHARS``-character shingles.  Texts may become empty but stay.
     Null texts stay null.  Rows that are equal in id and text count as one
     document and keep the same lines.
@@ -121,10 +130,11 @@ def dedup_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
         picked = keyed.select("text").mapInArrow(pick, "rep long, text string")
         return picked.groupBy("rep").agg(F.min("text").alias("text"))
 
-    groups = similar_groups(lines.select("rep", "n_shingles", "bands"), texts_of, _line_shingles, percent, staging)
+    long = lines.where("n_shingles > 0").select("rep", "n_shingles", "bands")
+    groups = similar_groups(long, texts_of, _line_shingles, percent, staging)
     # Ids order the lines of a component; a document's key stands in for an equal id.
     ids = keyed.select("id", "key")
-    first = lines.groupBy("rep").agg(F.min(F.struct("key", "place")).alias("any"), F.count("*").alias("copies"))
+    first = lines.groupBy("rep").agg(F.count("*").alias("copies"))
     repeated = first.join(groups, first.rep == groups.node, "left").where("copies > 1 OR node IS NOT NULL")
     repeated = staging.keep(repeated.select("rep", F.coalesce("component", "rep").alias("component")), "repeated")
     places = lines.select("key", "place", "rep").join(repeated, "rep").join(ids.distinct(), "key")
@@ -136,14 +146,23 @@ def dedup_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
     dropped = dropped.groupBy("key").agg(F.collect_set("place").alias("dropped"))
     joined = docs.select(F.struct("*").alias("doc"), key.alias("key")).join(staging.keep(dropped, "dropped"), "key", "left")
     text = F.col("doc")[text_column].cast("string")
-    rest = F.filter(F.split(text, "\n", -1), lambda line, place: ~F.array_contains("dropped", place))
-    text = F.when(F.col("dropped").isNull(), text).otherwise(F.array_join(rest, "\n"))
+    text = F.coalesce(_shortened(F.when(F.col("dropped").isNotNull(), text), F.col("dropped")), text)
     return joined.select(
         *((text if c == text_column else F.col("doc")[c]).alias(c) for c in docs.columns),
         F.coalesce(F.size("dropped"), F.lit(0)).alias("n_removed"),
     )
 
 
+@F.arrow_udf(StringType())
+def _shortened(text: pa.Array, dropped: pa.Array) -> pa.Array:
+    """Texts without the lines at the ``dropped`` places; null where the text is."""
+    rest = []
+    for whole, places in zip(text.to_pylist(), dropped.to_pylist()):
+        gone = set(places or ())
+        rest.append(None if whole is None else "\n".join(line for i, line in enumerate(whole.split("\n")) if i not in gone))
+    return pa.array(rest, pa.string())
+
+
 _SIGNED = "key long, place int, rep long, n_shingles long, bands array<long>"
 
 
