@@ -2,7 +2,9 @@
 
 Words of benchmark items and documents are made canonical: numbers, names and
 units become typed placeholders.  Windows of canonical words are joined by
-hash, which also finds questions whose numbers or names were replaced.  An
+hash, which also finds questions whose numbers or names were replaced.  Only a
+capital gives a name away, so windows are also looked for with names as plain
+lower-case words.  An
 occurrence counts only if it is consistent: wherever the item repeats a value,
 the document has to repeat its own.
 """
@@ -16,7 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, LongType, StructField, StructType
+from pyspark.sql.types import ArrayType, BooleanType, IntegerType, LongType, StructField, StructType
 
 from candlewick.llm.bitmap import bitmap_parts, collected, contains
 from candlewick.llm.shingles import lower_case, mix64, span_hashes, text_blocks
@@ -51,12 +53,13 @@ _UNIT_HASHES = _of_words(UNITS)
 
 @dataclass
 class Words:
-    """Each word's text, canonical hash, own hash, and whether it is a placeholder."""
+    """Each word's text, canonical hash, own hash, and whether it is a placeholder, and one for a name."""
 
     row: np.ndarray
     canonical: np.ndarray
     value: np.ndarray
     slot: np.ndarray
+    name: np.ndarray
 
 
 def canonical_words(data: np.ndarray, offsets: np.ndarray) -> Words:
@@ -81,20 +84,42 @@ def canonical_words(data: np.ndarray, offsets: np.ndarray) -> Words:
     opens = (start == offsets[row]) | (data[start - 1] == 10) | np.isin(data[start - 2], np.frombuffer(b".!?:\n", np.uint8))
     name = capital & ~opens
     canonical = np.select([number, unit, name], [_NUMBER, _UNIT, _NAME], value)
-    return Words(row, canonical, value, number | unit | name)
+    return Words(row, canonical, value, number | unit | name, name)
 
 
-def windows(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Hash and first word of every window of ``size`` words, at least half of them plain."""
+@dataclass
+class Windows:
+    """Each window's hash, first word, whether it is at least half plain with all placeholders, and which words are slots."""
+
+    key: np.ndarray
+    begin: np.ndarray
+    general: np.ndarray
+    slot: np.ndarray
+
+
+def windows(words: Words, size: int) -> Iterator[Windows]:
+    """Every window of ``size`` words with all placeholders, then those with a name once more with names as words."""
     many = len(words.row) - size + 1
     if many < 1:
-        return np.zeros(0, np.uint64), np.zeros(0, np.int64)
-    plain = np.concatenate([[0], np.cumsum(~words.slot)])
-    begin = np.flatnonzero((words.row[:many] == words.row[size - 1 :]) & (2 * (plain[size:] - plain[:many]) >= size))
-    key = np.full(len(begin), size, np.uint64)
-    for k in range(size):
-        key = mix64(key * _HASH + words.canonical[begin + k])
-    return key, begin
+        return
+    begin = np.flatnonzero(words.row[:many] == words.row[size - 1 :])
+
+    def held(which: np.ndarray) -> np.ndarray:
+        before = np.concatenate([[0], np.cumsum(which)])
+        return before[begin + size] - before[begin]
+
+    slots, names = held(words.slot), held(words.name)
+    general = 2 * slots <= size
+    unnamed = np.where(words.name, words.value, words.canonical)
+    for canonical, slot, use in (
+        (words.canonical, words.slot, general),
+        (unnamed, words.slot & ~words.name, (names > 0) & (2 * (slots - names) <= size)),
+    ):
+        at = begin[use]
+        key = np.full(len(at), size, np.uint64)
+        for k in range(size):
+            key = mix64(key * _HASH + canonical[at + k])
+        yield Windows(key, at, general[use], slot)
 
 
 def benchmark_leaks(
@@ -107,6 +132,8 @@ def benchmark_leaks(
 ) -> DataFrame:
     """One row per document and benchmark item found in it: both ids, ``n_windows`` found and their ``share``.
 
+    The share is that of all windows or of those that are at least half plain
+    words, whichever is greater: only these can be found with other values.
     Case (A-Z), punctuation and white space don't matter.  Items of fewer than
     ``LEAST_WORDS`` words are not looked for; items shorter than a window are
     looked for as a whole.  Null and empty texts hold nothing and are in
@@ -122,23 +149,25 @@ def benchmark_leaks(
     bits = spark.sparkContext.broadcast(collected(bitmap_parts(asked, "window")))
     hits = staging.keep(_windows_of(texts, sizes, bits), "hits")
 
-    asked = asked.select(F.col("id").alias("item"), "window", F.col("place").alias("asked_at"), F.col("slots").alias("asked_slots"))
-    met = hits.join(asked, "window").withColumn("shift", F.col("place") - F.col("asked_at"))
-    met = staging.keep(met.select("id", "item", "shift", "asked_at", F.arrays_zip("asked_slots", "slots").alias("slots")), "met")
+    asked = asked.select(F.col("id").alias("item"), "window", F.col("place").alias("asked_at"), "general", F.col("slots").alias("asked_slots"))
+    met = hits.drop("general").join(asked, "window").withColumn("shift", F.col("place") - F.col("asked_at"))
+    met = staging.keep(met.select("id", "item", "shift", "asked_at", "general", F.arrays_zip("asked_slots", "slots").alias("slots")), "met")
     values = met.select("id", "item", "shift", F.explode("slots").alias("slot"))
     broken = values.groupBy("id", "item", "shift", "slot.asked_slots").agg(F.min("slot.slots").alias("a"), F.max("slot.slots").alias("b"))
     broken = broken.where("a < b").select("id", "item", "shift").distinct()
-    found = met.join(broken, ["id", "item", "shift"], "left_anti").select("id", "item", "asked_at").distinct()
-    found = found.groupBy("id", "item").agg(F.count("*").alias("n_windows"))
-    whole = asked.groupBy("item").agg(F.countDistinct("asked_at").alias("whole"))
-    share = F.col("n_windows") / F.col("whole")
+    found = met.join(broken, ["id", "item", "shift"], "left_anti")
+    found = found.groupBy("id", "item", "asked_at").agg(F.max("general").alias("general"))
+    found = found.groupBy("id", "item").agg(F.count("*").alias("n_windows"), F.count_if("general").alias("n_general"))
+    whole = asked.groupBy("item", "asked_at").agg(F.max("general").alias("general"))
+    whole = whole.groupBy("item").agg(F.count("*").alias("whole"), F.count_if("general").alias("whole_general"))
+    share = F.greatest(F.col("n_windows") / F.col("whole"), F.try_divide("n_general", "whole_general"))
     return found.join(whole, "item").where((share >= 0.5) | (F.col("n_windows") >= ENOUGH_WINDOWS)).select(
         F.col("id").alias(id_column), F.col("item").alias(item_column), "n_windows", share.alias("share")
     )
 
 
 def _windows_of(texts: DataFrame, sizes: list[int] | None, bits) -> DataFrame:
-    """``id``, ``size``, ``window``, ``place`` and slot values of each window.
+    """``id``, ``size``, ``window``, ``place``, ``general`` and slot values of each window.
 
     With ``sizes``, windows of these sizes that ``bits`` may hold; without,
     each text's windows of ``WINDOW`` words, or all of a shorter text.
@@ -149,6 +178,7 @@ def _windows_of(texts: DataFrame, sizes: list[int] | None, bits) -> DataFrame:
             StructField("size", IntegerType()),
             StructField("window", LongType()),
             StructField("place", LongType()),
+            StructField("general", BooleanType()),
             StructField("slots", ArrayType(LongType())),
         ]
     )
@@ -162,20 +192,21 @@ def _windows_of(texts: DataFrame, sizes: list[int] | None, bits) -> DataFrame:
                 length = np.bincount(words.row, minlength=end - first)
                 start = np.concatenate([[0], np.cumsum(length)])
                 for size in sizes if sizes is not None else range(LEAST_WORDS, WINDOW + 1):
-                    key, begin = windows(words, size)
-                    row = words.row[begin]
-                    use = contains(bits.value, key) if bits else (length[row] == size) | (size == WINDOW)
-                    key, begin, row = key[use], begin[use], row[use]
-                    slots = [words.value[b : b + size][words.slot[b : b + size]].view(np.int64) for b in begin]
-                    yield pa.RecordBatch.from_arrays(
-                        [
-                            batch.column("id").slice(first, end - first).take(pa.array(row)),
-                            pa.array(np.full(len(key), size, np.int32)),
-                            pa.array(key.view(np.int64)),
-                            pa.array(begin - start[row]),
-                            pa.array(slots, pa.list_(pa.int64())),
-                        ],
-                        ["id", "size", "window", "place", "slots"],
-                    )
+                    for found in windows(words, size):
+                        row = words.row[found.begin]
+                        use = contains(bits.value, found.key) if bits else (length[row] == size) | (size == WINDOW)
+                        key, begin, row = found.key[use], found.begin[use], row[use]
+                        slots = [words.value[b : b + size][found.slot[b : b + size]].view(np.int64) for b in begin]
+                        yield pa.RecordBatch.from_arrays(
+                            [
+                                batch.column("id").slice(first, end - first).take(pa.array(row)),
+                                pa.array(np.full(len(key), size, np.int32)),
+                                pa.array(key.view(np.int64)),
+                                pa.array(begin - start[row]),
+                                pa.array(found.general[use]),
+                                pa.array(slots, pa.list_(pa.int64())),
+                            ],
+                            ["id", "size", "window", "place", "general", "slots"],
+                        )
 
     return texts.mapInArrow(cut, schema)
