@@ -4,7 +4,8 @@ Words of benchmark items and documents are made canonical: numbers, names and
 units become typed placeholders.  Windows of canonical words are joined by
 hash, which also finds questions whose numbers or names were replaced.  Only a
 capital gives a name away, so windows are also looked for with names as plain
-lower-case words.  An
+lower-case words.  Windows of mostly placeholders would fit anywhere; they, and
+all others, are looked for word for word.  An
 occurrence counts only if it is consistent: wherever the item repeats a value,
 the document has to repeat its own.
 """
@@ -98,7 +99,10 @@ class Windows:
 
 
 def windows(words: Words, size: int) -> Iterator[Windows]:
-    """Every window of ``size`` words with all placeholders, then those with a name once more with names as words."""
+    """Every window of ``size`` words with all placeholders, with names as words, and with all as words, where these differ.
+
+    Windows with placeholders are left out when fewer than half of their words are plain.
+    """
     many = len(words.row) - size + 1
     if many < 1:
         return
@@ -114,6 +118,7 @@ def windows(words: Words, size: int) -> Iterator[Windows]:
     for canonical, slot, use in (
         (words.canonical, words.slot, general),
         (unnamed, words.slot & ~words.name, (names > 0) & (2 * (slots - names) <= size)),
+        (words.value, np.zeros_like(words.slot), slots > names),
     ):
         at = begin[use]
         key = np.full(len(at), size, np.uint64)
