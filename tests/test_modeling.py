@@ -8,6 +8,7 @@ import pandas as pd
 import pytest
 
 from candlewick.operators import model as mdl
+from candlewick.operators import tuning
 from candlewick.plans import modeling, preparation, requests
 from candlewick.schema import FEATURES
 
@@ -124,6 +125,19 @@ def test_boosted_trees_separate_a_separable_toy(spark):
     assert (pred["label"] == pred["prediction"]).mean() >= 0.95
 
 
+def test_tuning_scores_all_held_out_rows_when_it_fits_on_a_sample(spark, monkeypatch):
+    # Made-up points; a tenth has a label that no model can tell.
+    data = [(i, float(i * 37 % 101), float(i * 13 % 7), int((i * 37 % 101 > 50) != (i % 10 == 3)), i % 3) for i in range(3000)]
+    rows = spark.createDataFrame(data, "id long, a double, b double, target int, fold int")
+    monkeypatch.setattr(tuning, "TUNING_ROWS", 300)
+    tuned = tuning.tune_boosted_trees(rows, ["a", "b"], "id", (3, 6), (0.1,), (1,), 3)
+    # One cut on the first feature is right for all other rows, whatever the sample.
+    assert tuned.accuracy == pytest.approx(0.9, abs=0.02)
+    for *_, accuracy, _ in tuned.grid:
+        assert accuracy * 3000 == pytest.approx(round(accuracy * 3000), abs=1e-6)
+    assert len(tuned.f1) == 3
+
+
 def test_reference_parity_training_reports_every_printed_figure(spark, sf001):
     out = modeling.reference_parity_training(spark, sf001).toPandas()
     sections = set(out["section"])
