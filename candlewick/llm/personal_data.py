@@ -1,7 +1,7 @@
 """Personal data: fixed patterns, and identifiers that their context gives away.
 
-The fixed patterns' findings are seeds.  The two words before a finding form a
-lexical pattern; Spark scores patterns by the share of known identifiers among
+The fixed patterns' findings are seeds.  The word before a finding and the two
+words before it each form a lexical pattern; Spark scores patterns by the share of known identifiers among
 all that follow them, identifiers by their patterns, and so on for a few
 passes.  Patterns with a high score then mark the unknown identifiers that
 follow them.
@@ -75,13 +75,14 @@ def _luhn(digits: str) -> bool:
     return (sum(values[::2]) + sum(sum(divmod(2 * v, 10)) for v in values[1::2])) % 10 == 0
 
 
-def _context(text: str, start: int) -> str | None:
+def _contexts(text: str, start: int) -> list[str]:
+    """The word before ``start`` and the two words before it, as far as they exist and hold no digit."""
     words = text[max(0, start - CONTEXT_CHARS) : start].lower().split()[-2:]
-    return None if len(words) < 2 or _ANY_DIGIT.search("".join(words)) else " ".join(words)
+    return [" ".join(words[-n:]) for n in range(1, len(words) + 1) if not _ANY_DIGIT.search("".join(words[-n:]))]
 
 
 def candidates(text: str, known: list[tuple[int, int, int]]) -> list[dict]:
-    """Known findings and other words with a digit, each with the two words before it."""
+    """Known findings and other words with a digit, each with the patterns before it."""
     found = [(start, stop, True) for start, stop, _ in known]
     if _ANY_DIGIT.search(text):
         taken = iter(known)
@@ -94,9 +95,9 @@ def candidates(text: str, known: list[tuple[int, int, int]]) -> list[dict]:
             if stop - start >= LEAST_CHARS and not (last and last[0] < stop):
                 found.append((start, stop, False))
     return [
-        {"start": start, "stop": stop, "pattern": pattern, "instance": text[start:stop], "seed": seed}
+        {"start": start, "stop": stop, "patterns": patterns, "instance": text[start:stop], "seed": seed}
         for start, stop, seed in found
-        if (pattern := _context(text, start))
+        if (patterns := _contexts(text, start))
     ]
 
 
@@ -109,7 +110,7 @@ def personal_data(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     staging = Staging(docs.sparkSession, "personal-data")
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text"))
     id_type = texts.schema["id"].dataType.simpleString()
-    place = "struct<start:long,stop:long,pattern:string,instance:string,seed:boolean>"
+    place = "struct<start:long,stop:long,patterns:array<string>,instance:string,seed:boolean>"
     ddl = f"id {id_type}, fixed {FINDINGS}, near array<{place}>"
     schema = to_arrow_schema(StructType.fromDDL(ddl))
 
@@ -126,10 +127,11 @@ def personal_data(docs: DataFrame, id_column: str = "doc_id", text_column: str =
 
     scanned = staging.keep(texts.mapInArrow(scan, ddl).withColumn("row", F.monotonically_increasing_id()), "scanned")
     places = scanned.select("row", F.explode("near").alias("near")).select("row", "near.*")
+    places = places.withColumn("pattern", F.explode("patterns")).drop("patterns")
     trusted = trusted_patterns(places, staging)
     learned = places.where("NOT seed").join(trusted, "pattern")
     learned = learned.groupBy("row").agg(
-        F.collect_list(F.struct("start", "stop", F.lit(len(KINDS)).alias("rank"), F.lit(LEARNED).alias("kind"))).alias("learned")
+        F.collect_set(F.struct("start", "stop", F.lit(len(KINDS)).alias("rank"), F.lit(LEARNED).alias("kind"))).alias("learned")
     )
     return scanned.select("row", "id", "fixed").join(learned, "row", "left").select(
         F.col("id").alias(id_column),
