@@ -3,14 +3,16 @@
 Each text becomes a vector of transformed statistics.  For every language and
 source the minimum-covariance-determinant estimate (centre and spread of the
 most concentrated three quarters of its texts) is found by concentration
-steps, each an aggregation over all texts.  A text is rejected when its
+steps, each an aggregation over all texts.  The spread that groups have on
+average steadies the small ones, and no value is taken to vary less than counts
+in texts of that length do by chance.  A text is rejected when its
 Mahalanobis distance from its group's estimate is improbable for a text of
 the concentrated majority.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import reduce
 
 import numpy as np
@@ -26,13 +28,12 @@ CORE = 0.75
 STEPS = 3
 # The covariance of the central 75 % of a five-dimensional normal is smaller than the whole by about this factor.
 CORE_SHRINKS = 0.68
-# Spread of each value in ordinary text; a group counts as having this many texts with it besides its own.
-USUAL_SPREAD = (0.12, 0.08, 0.15, 0.12, 0.08)
-USUAL_TEXTS = 50
+# A group's own spread counts as having this many texts with the average spread of all groups besides its own.
+POOLED_TEXTS = 10
 # Squared distance that one in a million texts of the majority exceeds (chi-squared, five degrees of freedom).
 FARTHEST = 36.0
 
-_VALUES = [f"x{i}" for i in range(len(USUAL_SPREAD))]
+_VALUES = [f"x{i}" for i in range(5)]
 
 
 def quality_rules(
@@ -63,12 +64,12 @@ def quality_rules(
         counted.select(
             F.col(id_column).alias("id"),
             group.alias("group"),
-            *("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"),
+            *("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "base_failed"),
             *(x.alias(name) for x, name in zip(_transformed(), _VALUES)),
         ),
         "statistics",
     )
-    estimates = _core_estimates(stored.where("NOT base_failed").select("group", *_VALUES), staging)
+    estimates = _core_estimates(stored.where("NOT base_failed").select("group", "n_words", "n_lines", *_VALUES), staging)
     judged = stored.join(estimates, "group", "left").withColumn("distance", F.when(~F.col("base_failed"), _distance()))
     return judged.select(
         F.col("id").alias(id_column),
@@ -90,6 +91,12 @@ def _transformed() -> list[Column]:
     ]
 
 
+def _chance() -> list[Column]:
+    """Variance of each value by chance: a quarter of one over the words, lines or 8-word windows that it is made of."""
+    words = F.col("n_words")
+    return [0.25 / n for n in (words + 20, words + 20, F.col("n_lines") + 8, (words + 50) / 8, words + 20)]
+
+
 def _distance() -> Column:
     """Squared Mahalanobis distance of a row from its group's ``centre`` under ``precision``."""
     d = len(_VALUES)
@@ -100,38 +107,55 @@ def _distance() -> Column:
 
 def _core_estimates(vectors: DataFrame, staging: Staging) -> DataFrame:
     """``group``, ``centre``, ``precision`` by concentration steps from the coordinate-wise medians."""
-    spread = np.diag(1 / np.square(USUAL_SPREAD)).ravel().tolist()
-    medians = vectors.groupBy("group").agg(F.array(*(F.percentile_approx(x, 0.5, 1000) for x in _VALUES)).alias("centre"))
-    estimates = staging.keep(medians.withColumn("precision", F.array(*map(F.lit, spread))), "start")
+    d = len(_VALUES)
+    start = vectors.groupBy("group").agg(
+        F.array(*(F.percentile_approx(x, 0.5, 1000) for x in _VALUES)).alias("centre"),
+        F.array(*(F.avg(x) for x in _chance())).alias("chance"),
+    )
+    start = staging.keep(start, "start")
+    precision = F.array(*(1 / F.col("chance")[i] if i == j else F.lit(0.0) for i in range(d) for j in range(d)))
+    estimates = start.select("group", "centre", precision.alias("precision"))
+    upper = [(i, j) for i in range(d) for j in range(i, d)]
     for _ in range(STEPS):
         near = vectors.join(estimates, "group").withColumn("distance", _distance())
         cut = near.groupBy("group").agg(F.percentile_approx("distance", CORE, 1000).alias("cut"))
         core = near.join(staging.keep(cut, "cut"), "group").where("distance <= cut")
-        products = [(a, b) for i, a in enumerate(_VALUES) for b in _VALUES[i:]]
         sums = core.groupBy("group").agg(
             F.count("*").alias("n"),
             F.array(*(F.avg(x) for x in _VALUES)).alias("mean"),
-            F.array(*(F.avg(F.col(a) * F.col(b)) for a, b in products)).alias("product"),
+            F.array(*(F.avg(F.col(_VALUES[i]) * F.col(_VALUES[j])) for i, j in upper)).alias("product"),
         )
-        estimates = staging.keep(sums.mapInPandas(_inverted, "group long, centre array<double>, precision array<double>"), "step")
+        sums = staging.keep(sums, "sums")
+        within = (F.col("product")[k] - F.col("mean")[i] * F.col("mean")[j] for k, (i, j) in enumerate(upper))
+        free, *pooled = sums.agg(F.sum(F.col("n") - 1), *(F.sum(F.col("n") * x) for x in within)).first()
+        usual = np.array(pooled, float) / free if free else np.zeros(len(upper))
+        inverted = sums.join(start.select("group", "chance"), "group").mapInPandas(
+            _inverter(usual), "group long, centre array<double>, precision array<double>"
+        )
+        estimates = staging.keep(inverted, "step")
     return estimates
 
 
-def _inverted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Means and inverse covariances from each group's moments."""
+def _inverter(usual: np.ndarray) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    """Makes means and inverse covariances of each group's moments; ``usual`` is the covariance within all groups."""
     d = len(_VALUES)
     upper = np.triu_indices(d)
-    for batch in batches:
-        if batch.empty:
-            continue
-        mean, n = np.stack(batch["mean"]), batch["n"].to_numpy()[:, None, None]
-        moment = np.zeros((len(batch), d, d))
-        moment[:, upper[0], upper[1]] = np.stack(batch["product"])
-        moment[:, upper[1], upper[0]] = moment[:, upper[0], upper[1]]
-        own = (moment - mean[:, :, None] * mean[:, None, :]) / CORE_SHRINKS
-        spread = (n * own + USUAL_TEXTS * np.diag(np.square(USUAL_SPREAD))) / (n + USUAL_TEXTS)
-        # No value is ever taken to vary less than half as much as in ordinary text.
-        spread = spread + np.diag(np.square(USUAL_SPREAD)) / 4
-        yield pd.DataFrame(
-            {"group": batch["group"], "centre": list(mean), "precision": list(np.linalg.inv(spread).reshape(-1, d * d))}
-        )
+
+    def square(parts: np.ndarray) -> np.ndarray:
+        full = np.zeros((len(parts), d, d))
+        full[:, upper[0], upper[1]] = full[:, upper[1], upper[0]] = parts
+        return full
+
+    def invert(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            if batch.empty:
+                continue
+            mean, n = np.stack(batch["mean"]), batch["n"].to_numpy()[:, None, None]
+            own = square(np.stack(batch["product"])) - mean[:, :, None] * mean[:, None, :]
+            spread = (n * own + POOLED_TEXTS * square(usual[None])) / (n - 1 + POOLED_TEXTS) / CORE_SHRINKS
+            spread = spread + np.stack(batch["chance"])[:, :, None] * np.eye(d)
+            yield pd.DataFrame(
+                {"group": batch["group"], "centre": list(mean), "precision": list(np.linalg.inv(spread).reshape(-1, d * d))}
+            )
+
+    return invert
