@@ -26,8 +26,10 @@ from candlewick.llm.superminhash import band_hashes
 SHINGLE_CHARS = 10
 # Shorter lines have too few shingles to be called similar; only equal ones are repeats.
 LEAST_BYTES = 40
-SLOTS = 32
-BANDS = 8
+# Of lines with a similarity of just 0.8 about 2 pairs in 10,000 share no band, of more similar ones fewer.
+SLOT_BITS = 6
+SLOTS = 1 << SLOT_BITS
+BANDS = 16
 
 _OPEN = np.uint64((1 << 64) - 1)
 # Letters and digits; every byte of a character beyond ASCII counts as one.
@@ -64,7 +66,8 @@ def _lines(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarra
 def line_bands(hashes: np.ndarray, line: np.ndarray, lines: int) -> np.ndarray:
     """Band keys of each line's MinHash signature."""
     ranks = np.full(lines * SLOTS, _OPEN, np.uint64)
-    np.minimum.at(ranks, line * SLOTS + (hashes >> np.uint64(59)).astype(np.int64), (hashes << np.uint64(5)) >> np.uint64(1))
+    slot = (hashes >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
+    np.minimum.at(ranks, line * SLOTS + slot, (hashes << np.uint64(SLOT_BITS)) >> np.uint64(1))
     ranks = ranks.reshape(lines, SLOTS)
     # A slot that no shingle fell into takes the next one's value.
     while (empty := ranks == _OPEN).any() and not empty.all():
@@ -103,7 +106,8 @@ def dedup_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
 
     Lines (between line breaks, A-Z in lower case) that hold a letter or digit
     are repeats when they are equal; those of ``LEAST_BYTES`` or more also when ``100 * |A & B| >= percent * |A | B|`` for their sets of
-    ``SHINGLE_CHARS``-character shingles.  Texts may become empty but stay.
+    ``SHINGLE_CHARS``-character shingles (but for about 2 in 10,000 pairs right
+    at 80 %).  Texts may become empty but stay.
     Null texts stay null.  Rows that are equal in id and text count as one
     document and keep the same lines.
     """
