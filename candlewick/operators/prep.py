@@ -9,14 +9,14 @@ from __future__ import annotations
 
 import datetime as dt
 from fractions import Fraction
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlewick.functions.hashing import uniform
-from candlewick.operators.positions import dense_positions
+from candlewick.operators.positions import dense_positions, ordered_positions
 from candlewick.schema import FEATURES
 
 SEED = 42
@@ -115,6 +115,32 @@ def stratified_folds(
     )
 
 
+def contiguous_folds(
+    df: DataFrame,
+    order_cols: Sequence[str],
+    store: Callable[[DataFrame], DataFrame],
+    label: str = "target",
+    folds: int = FOLDS,
+) -> DataFrame:
+    """Add ``fold`` in 0..folds-1: per label value, ``folds`` unbroken stretches in the order of ``order_cols``.
+
+    The same folds as ``ntile(folds)`` over each label value gives, earlier
+    ones one row longer when sizes differ, without a label value in one task.
+    ``store`` as in :func:`candlewick.operators.positions.ordered_positions`.
+    """
+    placed = ordered_positions(df, order_cols, store, [label], out="_fold_pos")
+    sizes = df.groupBy(F.col(label).alias("_fold_label")).agg(F.count(F.lit(1)).alias("_fold_rows"))
+    pos, rows = F.col("_fold_pos"), F.col("_fold_rows")
+    short, longer = F.floor(rows / folds), rows % folds
+    in_longer = longer * (short + 1)
+    fold = F.when(pos < in_longer, F.floor(pos / (short + 1))).otherwise(
+        longer + F.floor(F.try_divide(pos - in_longer, short))
+    )
+    return placed.join(F.broadcast(sizes), F.col(label).eqNullSafe(F.col("_fold_label"))).select(
+        *df.columns, fold.cast("int").alias("fold")
+    )
+
+
 def exact_date_cutoff(df: DataFrame, share: float = 1 - TEST_SHARE) -> dt.date | None:
     """Smallest date d with at least ``share`` of rows on or before d.
 

@@ -6,7 +6,10 @@ import math
 
 import numpy as np
 import pandas as pd
+from pyspark.sql import Window
+from pyspark.sql import functions as F
 
+from candlewick.operators import prep
 from candlewick.plans import preparation, tick_jobs
 from candlewick.schema import FEATURES
 from conftest import run_sql
@@ -105,3 +108,19 @@ def test_smote_balances_and_interpolates(spark, sf001):
     a = out[out["is_synthetic"]][FEATURES].round(9).sort_values(FEATURES).reset_index(drop=True)
     b = again[again["is_synthetic"]][FEATURES].round(9).sort_values(FEATURES).reset_index(drop=True)
     pd.testing.assert_frame_equal(a, b)
+
+
+def test_contiguous_folds_equal_ntile_per_class(spark, tmp_path):
+    rows = [(i % 97, f"k{i * 37 % 1013:04d}", None if i % 50 == 0 else int(i % 3 == 0)) for i in range(1013)]
+    rows += [(5, "last", 7), (5, "last2", 7)]
+    df = spark.createDataFrame(rows, "day int, key string, target int").repartition(5)
+
+    def store(frame):
+        path = str(tmp_path / "ranges")
+        frame.write.parquet(path)
+        return spark.read.parquet(path)
+
+    found = prep.contiguous_folds(df, [F.desc("day"), "key"], store)
+    whole = Window.partitionBy("target").orderBy(F.desc("day"), "key")
+    expected = df.withColumn("fold", F.ntile(5).over(whole) - 1)
+    assert sorted(map(str, found.collect())) == sorted(map(str, expected.collect()))
