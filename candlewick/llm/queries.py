@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from candlewick.llm import spans
 from candlewick.llm.decontamination import benchmark_leaks
+from candlewick.llm.fingerprints import compare_with_edits
 from candlewick.llm.language_id import predict_languages, train_language_model
 from candlewick.llm.line_dedup import dedup_lines
 from candlewick.llm.near_duplicates import near_duplicates
@@ -16,7 +17,9 @@ from candlewick.llm.packing import pack_documents
 from candlewick.llm.personal_data import KINDS, personal_data
 from candlewick.llm.quality_model import quality_features, score_quality, train_quality_model
 from candlewick.llm.quality_rules import quality_rules
+from candlewick.llm.resampling import resample
 from candlewick.llm.secret_scan import secret_findings
+from candlewick.llm.source_audit import source_divergence
 from candlewick.llm.staging import Staging
 from candlewick.llm.token_counts import token_counts
 from candlewick.session import dataset_key, work_path
@@ -103,3 +106,18 @@ def leaked_benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:
 def rule_checked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which documents pass the quality rules."""
     return quality_rules(_table(spark, data_dir, "documents"))
+
+
+def benchmark_like_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A tenth of all documents, drawn for words that the benchmark texts use more than others."""
+    return resample(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"), longest=1)
+
+
+def diverging_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the vocabularies of a language's sources differ from each other and from the whole language."""
+    return source_divergence(_table(spark, data_dir, "documents"))
+
+
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprints of all documents, and how near they are to an edited and to another text."""
+    return compare_with_edits(_table(spark, data_dir, "documents"))
