@@ -108,47 +108,41 @@ def compare_with_edits(docs: DataFrame, id_column: str = "doc_id", text_column:
     """
     staging = Staging(docs.sparkSession, "fingerprints")
     text = F.coalesce(F.col(text_column).cast("string"), F.lit(""))
-    texts = docs.select(F.col(id_column).alias("id"), F.xxhash64(text).alias("hash"), text.alias("text"))
-    keys = texts.select("id", "hash", F.length("text").cast("long").alias("n_chars"))
-    placed = ordered_positions(keys.distinct(), [F.desc("id"), "hash"], lambda df: staging.keep(df, "ranges"))
+    # As one value the key is never null, and tables dealt by it meet without another shuffle.
+    key = F.struct(F.col(id_column).alias("id"), F.xxhash64(text).alias("hash")).alias("key")
+    texts = docs.select(key, text.alias("text"))
+    keys = staging.keep(texts.select("key", F.length("text").cast("long").alias("n_chars")).distinct(), "keys")
+    placed = ordered_positions(keys, [F.desc("key.id"), F.asc("key.hash")], lambda df: staging.keep(df, "ranges"))
     placed = staging.keep(placed, "placed")
-    after = (F.col("pos") + 1) % F.lit(max(1, placed.count()))
     before = placed.select(
-        after.alias("pos"), *(F.col(c).alias(f"before_{c}") for c in ("id", "hash", "n_chars"))
+        ((F.col("pos") + 1) % F.greatest(F.lit(1), F.lit(placed.count()))).alias("pos"),
+        F.col("key").alias("before"),
+        F.expr("cast(n_chars div 2 as int)").alias("wanted"),
     )
-    order = staging.keep(placed.join(before, "pos").drop("pos", "n_chars"), "order")
+    order = staging.keep(placed.join(before, "pos").select("key", "before", "wanted"), "order")
 
-    own = texts.groupBy("id", "hash").agg(F.first("text").alias("text"))
+    own = texts.groupBy("key").agg(F.first("text").alias("text"))
     # Each text sends as much of its beginning as the document before it needs.
-    heads = own.join(order, own.id.eqNullSafe(order.id) & (own.hash == order.hash)).select(
-        F.col("before_id").alias("of_id"),
-        F.col("before_hash").alias("of_hash"),
-        own["id"].alias("next_id"),
-        own["hash"].alias("next_hash"),
-        F.expr("substring(text, 1, cast(before_n_chars div 2 as int))").alias("head"),
+    heads = own.join(order, "key").select(
+        F.col("before").alias("key"), F.col("key").alias("next"), F.expr("substring(text, 1, wanted)").alias("head")
     )
     kept = F.expr("substring(text, 1, length(text) - length(text) div 2)")
-    both = own.join(heads, F.col("id").eqNullSafe(F.col("of_id")) & (F.col("hash") == F.col("of_hash")))
-    versions = both.withColumn("edited", F.concat(kept, "head")).select(
-        "id", "hash", "next_id", "next_hash",
+    versions = own.join(heads, "key").withColumn("edited", F.concat(kept, "head")).select(
+        "key", "next",
         F.length("text").cast("long").alias("n_chars"),
         F.sha2("edited", 256).alias("edited_sha256"),
         F.posexplode(F.array("text", "edited")).alias("version", "text"),
     )
-    about = ["id", "hash", "next_id", "next_hash", "n_chars", "edited_sha256"]
+    about = ["key", "next", "n_chars", "edited_sha256"]
     prints = fingerprints(versions, [*about, "version"]).groupBy(*about).agg(
         F.array_sort(F.collect_list(F.struct("version", "fingerprint")))["fingerprint"].alias("prints")
     )
     prints = staging.keep(prints, "fingerprints")
-    following = prints.select(
-        F.col("id").alias("_id"), F.col("hash").alias("_hash"), F.col("prints")[0].alias("next_print")
-    )
-    compared = prints.join(following, F.col("next_id").eqNullSafe(F.col("_id")) & (F.col("next_hash") == F.col("_hash")))
-    rows = texts.select(F.col("id").alias("row_id"), F.col("hash").alias("row_hash"))
-    compared = compared.join(rows, F.col("id").eqNullSafe(F.col("row_id")) & (F.col("hash") == F.col("row_hash")))
+    following = prints.select(F.col("key").alias("next"), F.col("prints")[0].alias("next_print"))
+    compared = prints.join(following, "next").join(texts.select("key"), "key")
     own_print, edited_print = F.col("prints")[0], F.col("prints")[1]
     return compared.select(
-        F.col("id").alias(id_column),
+        F.col("key.id").alias(id_column),
         "n_chars",
         "edited_sha256",
         written(own_print).alias("fingerprint"),

@@ -138,11 +138,11 @@ def resample(
     weighed = texts.mapInArrow(weigh, f"id {id_type}, n_features long, weight long, eligible boolean")
     draw = F.conv(F.substring(F.sha2(F.concat_ws(":", F.lit(seed), F.col("id").cast("string")), 256), 1, 8), 16, 10)
     noise = F.floor(-1000 * F.log(-F.log((draw.cast("long") + 0.5) / 4294967296)))
-    scored = weighed.withColumn("score", F.col("weight") + noise)
+    scored = staging.keep(weighed.withColumn("score", F.col("weight") + noise), "scored")
     placed = ordered_positions(
-        scored, [F.desc("eligible"), F.desc("score"), F.asc("id")], lambda df: staging.keep(df, "scored")
+        scored, [F.desc("eligible"), F.desc("score"), F.asc("id")], lambda df: staging.keep(df, "ranges")
     )
-    eligible = staging.spark.read.parquet(staging.made[-1]).where("eligible").count()
+    eligible = scored.where("eligible").count()
     drawn = F.col("eligible") & (F.col("pos") < eligible * percent // 100)
     return placed.select(
         F.col("id").alias(id_column), "n_features", "weight", "score", F.when(drawn, F.col("pos") + 1).alias("rank")

@@ -2,7 +2,7 @@
 
 White-space separated chunks are counted per document; every distinct chunk of
 all documents is split into terms once, and its terms go back to the documents
-that hold it.
+that hold it.  A chunk of letters alone is a term already and stays where it is.
 
 A *block* is some megabytes of texts with a list of their distinct chunks;
 documents refer to chunks by their number in that list.  Only the lists are
@@ -23,82 +23,123 @@ from pyspark.sql import functions as F
 from candlewick.llm.shingles import lower_case, span_hashes, text_blocks, word_spans
 from candlewick.llm.staging import Staging
 
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 16 << 20
 # Shares are whole billionths.
 WHOLE = 1_000_000_000
 # Numbers in one matrix of shares.
 MATRIX_CELLS = 4_000_000
 # A-Z are in lower case by then.
 _TERM = r"[^\x00-\x60\x7B-\x7F]+"
+_IN_TERM = np.array([b >= 128 or 97 <= b <= 122 for b in range(256)])
 
 _BLOCK = (
-    "block string, chunks array<string>, langs array<string>, sources array<string>, "
-    "sizes array<int>, codes array<int>, counts array<int>"
+    "block string, mixed array<string>, plain array<string>, langs array<string>, sources array<string>, "
+    "sizes array<int>, steps array<int>, counts array<int>"
 )
 
 
+class _Block:
+    """Chunk counts of the documents of a block; chunks are known by their hashes until it is full."""
+
+    def __init__(self) -> None:
+        self.bytes = 0
+        self.hashes, self.chunks, self.mixed = [], [], []
+        self.langs, self.sources = [], []
+        self.sizes, self.codes, self.counts = [], [], []
+
+    def add(self, data: np.ndarray, offsets: np.ndarray, langs: list[str], sources: list[str]) -> None:
+        data = lower_case(data)
+        begin, stop, row = word_spans(data, offsets)
+        hashes, at, code = np.unique(span_hashes(data, begin, stop), return_index=True, return_inverse=True)
+        begin, stop = begin[at], stop[at]
+        others = np.concatenate([[0], np.cumsum(~_IN_TERM[data])])
+        pair, counts = np.unique(row * max(1, len(at)) + code, return_counts=True)
+        row, code = np.divmod(pair, max(1, len(at)))
+        self.codes.append(code + sum(map(len, self.hashes)))
+        self.hashes.append(hashes)
+        self.mixed.append(others[stop] > others[begin])
+        self.chunks += [data[a:b].tobytes().decode("utf-8", "replace") for a, b in zip(begin, stop)]
+        self.sizes.append(np.bincount(row, minlength=len(langs)))
+        self.counts.append(counts)
+        self.langs += langs
+        self.sources += sources
+        self.bytes += len(data)
+
+    def batch(self) -> pa.RecordBatch:
+        """One row: mixed chunks, then plain ones, and the numbers and frequencies of each document's chunks."""
+        _, at, number = np.unique(np.concatenate(self.hashes), return_index=True, return_inverse=True)
+        mixed = np.concatenate(self.mixed)[at]
+        order = np.argsort(~mixed, kind="stable")
+        place = np.empty(len(order), np.int64)
+        place[order] = np.arange(len(order))
+        code = place[number[np.concatenate(self.codes)]]
+        sizes = np.concatenate(self.sizes)
+        doc = np.repeat(np.arange(len(sizes)), sizes)
+        order = np.lexsort((code, doc))
+        names = [self.chunks[i] for i in at[np.argsort(place)]]
+        first_plain = int(mixed.sum())
+        # Steps between a document's ascending numbers are small, and so pack well.
+        numbers = [sizes, np.diff(code[order], prepend=0), np.concatenate(self.counts)[order]]
+        return pa.RecordBatch.from_arrays(
+            [
+                pa.array([uuid.uuid4().hex]),
+                *(pa.array([x], pa.list_(pa.string())) for x in (names[:first_plain], names[first_plain:], self.langs, self.sources)),
+                *(pa.ListArray.from_arrays(pa.array([0, len(x)], pa.int32()), pa.array(x, pa.int32())) for x in numbers),
+            ],
+            ["block", "mixed", "plain", "langs", "sources", "sizes", "steps", "counts"],
+        )
+
+
 def _counted_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row per block: its distinct chunks, and the chunks of each document with their frequencies."""
+    block = _Block()
     for batch in batches:
-        for first, end, data, offsets in text_blocks(batch.column("text"), BLOCK_BYTES):
-            data = lower_case(data)
-            begin, stop, row = word_spans(data, offsets)
-            _, at, code = np.unique(span_hashes(data, begin, stop), return_index=True, return_inverse=True)
-            chunks = [data[a:b].tobytes().decode("utf-8", "replace") for a, b in zip(begin[at], stop[at])]
-            pair, counts = np.unique(row * max(1, len(at)) + code, return_counts=True)
-            row, code = np.divmod(pair, max(1, len(at)))
-            sizes = np.bincount(row, minlength=end - first)
-            lists = [
-                chunks,
-                batch.column("lang").slice(first, end - first).to_pylist(),
-                batch.column("source").slice(first, end - first).to_pylist(),
-            ]
-            yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array([uuid.uuid4().hex]),
-                    *(pa.array([x], pa.list_(pa.string())) for x in lists),
-                    *(pa.ListArray.from_arrays(pa.array([0, len(x)], pa.int32()), pa.array(x, pa.int32())) for x in (sizes, code, counts)),
-                ],
-                ["block", "chunks", "langs", "sources", "sizes", "codes", "counts"],
-            )
+        for first, end, data, offsets in text_blocks(batch.column("text")):
+            names = (batch.column(c).slice(first, end - first).to_pylist() for c in ("lang", "source"))
+            block.add(data, offsets, *names)
+            if block.bytes >= BLOCK_BYTES:
+                yield block.batch()
+                block = _Block()
+    if block.langs:
+        yield block.batch()
 
 
 def _counted_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Documents and occurrences of each term in each group of a block."""
     for batch in batches:
         for i in range(len(batch)):
-            known, langs, sources, sizes, codes, counts = (
-                batch.column(c)[i].values for c in ("known", "langs", "sources", "sizes", "codes", "counts")
+            known, mixed, plain, langs, sources = (
+                batch.column(c)[i].values for c in ("known", "mixed", "plain", "langs", "sources")
             )
-            if not len(known):
-                continue
-            # Terms of every chunk, by the chunk's number.
-            numbers = known.field("code").to_numpy()
-            lists = known.field("terms")
-            found = lists.flatten().dictionary_encode()
-            names, term = found.dictionary, found.indices.to_numpy().astype(np.int64)
-            width = np.zeros(int(max(numbers.max(), codes.to_numpy().max())) + 1, np.int64)
+            sizes, steps, counts = (batch.column(c)[i].values.to_numpy() for c in ("sizes", "steps", "counts"))
+            code = np.cumsum(steps)
+            # Where the terms of each chunk stand in one list of them all.
+            width = np.ones(len(mixed) + len(plain), np.int64)
+            width[: len(mixed)] = 0
             start = np.zeros(len(width), np.int64)
-            lengths = lists.value_lengths().to_numpy()
-            width[numbers] = lengths
-            start[numbers] = np.cumsum(lengths) - lengths
+            found = plain
+            if known is not None:
+                numbers, lists = known.field("code").to_numpy(), known.field("terms")
+                width[numbers] = lists.value_lengths().to_numpy()
+                start[numbers] = np.cumsum(width[numbers]) - width[numbers]
+                found = pa.concat_arrays([lists.flatten(), plain])
+            start[len(mixed) :] = np.arange(len(plain)) + len(found) - len(plain)
+            found = found.dictionary_encode()
+            names, term = found.dictionary, found.indices.to_numpy().astype(np.int64)
+            if not len(names):
+                continue
             # One entry for each term of each chunk of each document.
-            codes = codes.to_numpy()
-            doc = np.repeat(np.repeat(np.arange(len(sizes)), sizes.to_numpy()), width[codes])
-            n = np.repeat(counts.to_numpy(), width[codes])
-            place = np.arange(len(doc)) - np.repeat(np.cumsum(width[codes]) - width[codes], width[codes])
-            term = term[np.repeat(start[codes], width[codes]) + place]
-            # Sum up over documents, then over groups.
+            many = width[code]
+            doc = np.repeat(np.repeat(np.arange(len(sizes)), sizes), many)
+            place = np.arange(len(doc)) - np.repeat(np.cumsum(many) - many, many)
+            term = term[np.repeat(start[code], many) + place]
+            # Sum up over documents, then over groups; equal terms stay side by side.
             in_doc, at = np.unique(doc * len(names) + term, return_inverse=True)
-            n = np.bincount(at, n, len(in_doc))
+            n = np.bincount(at, np.repeat(counts, many), len(in_doc))
             doc, term = np.divmod(in_doc, len(names))
-            groups, of_doc = np.unique(
-                np.array([f"{len(a)}:{a}{b}" for a, b in zip(langs.to_pylist(), sources.to_pylist())]), return_inverse=True
-            )
-            example = np.zeros(len(groups), np.int64)
-            example[of_doc] = np.arange(len(of_doc))
-            in_group, at = np.unique(of_doc[doc] * len(names) + term, return_inverse=True)
-            group, term = np.divmod(in_group, len(names))
+            pairs = [f"{len(a)}:{a}{b}" for a, b in zip(langs.to_pylist(), sources.to_pylist())]
+            groups, example, of_doc = np.unique(np.array(pairs, object), return_index=True, return_inverse=True)
+            in_group, at = np.unique(term * len(groups) + of_doc[doc], return_inverse=True)
+            term, group = np.divmod(in_group, len(groups))
             one = pa.array(example[group])
             yield pa.RecordBatch.from_arrays(
                 [
@@ -112,18 +153,27 @@ def _counted_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             )
 
 
-def term_counts(docs: DataFrame, staging: Staging) -> DataFrame:
-    """Occurrences ``n`` and documents ``docs`` of each term in each (lang, source); ``docs`` has no nulls."""
+def frequent_terms(docs: DataFrame, least_docs: int, staging: Staging) -> DataFrame:
+    """Columns ``lang``, ``source``, ``term``, ``n`` and ``in_lang``, the occurrences in the source and the language.
+
+    Only terms that ``least_docs`` documents of the language hold.  ``docs`` has
+    the columns ``lang``, ``source`` and ``text`` without nulls.
+    """
     blocks = staging.keep(docs.mapInArrow(_counted_chunks, _BLOCK), "blocks")
-    uses = blocks.select("block", F.posexplode("chunks").alias("code", "chunk"))
+    uses = blocks.select("block", F.posexplode("mixed").alias("code", "chunk"))
     terms = uses.select("chunk").distinct().withColumn("terms", F.regexp_extract_all("chunk", F.lit(_TERM), F.lit(0)))
     known = uses.join(terms.where(F.size("terms") > 0), "chunk")
     known = known.groupBy("block").agg(F.collect_list(F.struct("code", "terms")).alias("known"))
-    counted = blocks.drop("chunks").join(known, "block").mapInArrow(
+    counted = blocks.join(known, "block", "left").mapInArrow(
         _counted_terms, "lang string, source string, term string, n long, docs long"
     )
-    summed = counted.groupBy("lang", "source", "term").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs"))
-    return staging.keep(summed, "terms")
+    # A block's counts are sums already; dealt by term, they need no second shuffle for the whole language.
+    summed = counted.repartition("lang", "term").groupBy("lang", "term", "source").agg(
+        F.sum("n").alias("n"), F.sum("docs").alias("docs")
+    )
+    whole = Window.partitionBy("lang", "term")
+    summed = summed.withColumns({"in_lang": F.sum("n").over(whole), "in_docs": F.sum("docs").over(whole)})
+    return staging.keep(summed.where(F.col("in_docs") >= least_docs).drop("docs", "in_docs"), "terms")
 
 
 def _share(count: Column, total: Column, terms: Column, smoothing: int) -> Column:
@@ -161,12 +211,9 @@ def source_divergence(
     staging = Staging(docs.sparkSession, "source-audit")
     named = {"lang": lang_column, "source": source_column, "text": text_column}
     texts = docs.select(*(F.coalesce(F.col(c).cast("string"), F.lit("")).alias(name) for name, c in named.items()))
-    counts = term_counts(texts, staging)
+    used = frequent_terms(texts, least_docs, staging)
 
-    kept = counts.groupBy("lang", "term").agg(F.sum("docs").alias("docs"), F.sum("n").alias("in_lang"))
-    kept = staging.keep(kept.where(F.col("docs") >= least_docs).drop("docs"), "kept")
-    used = staging.keep(counts.drop("docs").join(kept, ["lang", "term"]), "used")
-    langs = kept.groupBy("lang").agg(F.count("*").alias("terms"), F.sum("in_lang").alias("lang_total"))
+    langs = used.groupBy("lang").agg(F.count_distinct("term").alias("terms"), F.sum("n").alias("lang_total"))
     totals = used.groupBy("lang", "source").agg(F.sum("n").alias("total"))
     groups = texts.select("lang", "source").distinct().join(langs, "lang", "left").join(totals, ["lang", "source"], "left")
     groups = staging.keep(groups.fillna(0), "groups")
