@@ -108,11 +108,11 @@ def compare_with_edits(docs: DataFrame, id_column: str = "doc_id", text_column:
     """
     staging = Staging(docs.sparkSession, "fingerprints")
     text = F.coalesce(F.col(text_column).cast("string"), F.lit(""))
-    # As one value the key is never null, and tables dealt by it meet without another shuffle.
-    key = F.struct(F.col(id_column).alias("id"), F.xxhash64(text).alias("hash")).alias("key")
-    texts = docs.select(key, text.alias("text"))
-    keys = staging.keep(texts.select("key", F.length("text").cast("long").alias("n_chars")).distinct(), "keys")
-    placed = ordered_positions(keys, [F.desc("key.id"), F.asc("key.hash")], lambda df: staging.keep(df, "ranges"))
+    # One text column, null ids included, by which tables are dealt once and then meet without another shuffle.
+    key = F.concat_ws(":", F.xxhash64(text), F.col(id_column).cast("string")).alias("key")
+    texts = docs.select(F.col(id_column).alias("id"), key, text.alias("text"))
+    keys = staging.keep(texts.select("id", "key", F.length("text").alias("n_chars")).distinct(), "keys")
+    placed = ordered_positions(keys, [F.desc("id"), F.asc("key")], lambda df: staging.keep(df, "ranges"))
     placed = staging.keep(placed, "placed")
     before = placed.select(
         ((F.col("pos") + 1) % F.greatest(F.lit(1), F.lit(placed.count()))).alias("pos"),
@@ -139,10 +139,10 @@ def compare_with_edits(docs: DataFrame, id_column: str = "doc_id", text_column:
     )
     prints = staging.keep(prints, "fingerprints")
     following = prints.select(F.col("key").alias("next"), F.col("prints")[0].alias("next_print"))
-    compared = prints.join(following, "next").join(texts.select("key"), "key")
+    compared = prints.join(following, "next").join(texts.select("id", "key"), "key")
     own_print, edited_print = F.col("prints")[0], F.col("prints")[1]
     return compared.select(
-        F.col("key.id").alias(id_column),
+        F.col("id").alias(id_column),
         "n_chars",
         "edited_sha256",
         written(own_print).alias("fingerprint"),

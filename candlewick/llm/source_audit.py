@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from candlewick.llm.shingles import lower_case, span_hashes, text_blocks, word_spans
 from candlewick.llm.staging import Staging
 
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 24 << 20
 # Shares are whole billionths.
 WHOLE = 1_000_000_000
 # Numbers in one matrix of shares.
@@ -34,7 +34,7 @@ _IN_TERM = np.array([b >= 128 or 97 <= b <= 122 for b in range(256)])
 
 _BLOCK = (
     "block string, mixed array<string>, plain array<string>, langs array<string>, sources array<string>, "
-    "sizes array<int>, steps array<int>, counts array<int>"
+    "sizes array<int>, counts array<int>, low binary, high binary"
 )
 
 
@@ -78,15 +78,18 @@ class _Block:
         order = np.lexsort((code, doc))
         names = [self.chunks[i] for i in at[np.argsort(place)]]
         first_plain = int(mixed.sum())
-        # Steps between a document's ascending numbers are small, and so pack well.
-        numbers = [sizes, np.diff(code[order], prepend=0), np.concatenate(self.counts)[order]]
+        code = code[order]
+        numbers = [sizes, np.concatenate(self.counts)[order]]
+        # A document's numbers ascend, so that their upper halves hardly change and pack well.
+        halves = [code & 0xFFFF, code >> 16]
         return pa.RecordBatch.from_arrays(
             [
                 pa.array([uuid.uuid4().hex]),
                 *(pa.array([x], pa.list_(pa.string())) for x in (names[:first_plain], names[first_plain:], self.langs, self.sources)),
                 *(pa.ListArray.from_arrays(pa.array([0, len(x)], pa.int32()), pa.array(x, pa.int32())) for x in numbers),
+                *(pa.array([x.astype(np.uint16).tobytes()]) for x in halves),
             ],
-            ["block", "mixed", "plain", "langs", "sources", "sizes", "steps", "counts"],
+            ["block", "mixed", "plain", "langs", "sources", "sizes", "counts", "low", "high"],
         )
 
 
@@ -110,8 +113,9 @@ def _counted_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             known, mixed, plain, langs, sources = (
                 batch.column(c)[i].values for c in ("known", "mixed", "plain", "langs", "sources")
             )
-            sizes, steps, counts = (batch.column(c)[i].values.to_numpy() for c in ("sizes", "steps", "counts"))
-            code = np.cumsum(steps)
+            sizes, counts = (batch.column(c)[i].values.to_numpy() for c in ("sizes", "counts"))
+            low, high = (np.frombuffer(batch.column(c)[i].as_py(), np.uint16).astype(np.int64) for c in ("low", "high"))
+            code = (high << 16) + low
             # Where the terms of each chunk stand in one list of them all.
             width = np.ones(len(mixed) + len(plain), np.int64)
             width[: len(mixed)] = 0
