@@ -21,9 +21,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlewick.llm.shingles import lower_case, span_hashes, text_blocks, word_spans
-from candlewick.llm.staging import Staging
+from candlewick.llm.staging import Staging, rows_per_batch
 
-BLOCK_BYTES = 24 << 20
+BLOCK_BYTES = 16 << 20
 # Shares are whole billionths.
 WHOLE = 1_000_000_000
 # Numbers in one matrix of shares.
@@ -69,14 +69,17 @@ class _Block:
         """One row: mixed chunks, then plain ones, and the numbers and frequencies of each document's chunks."""
         _, at, number = np.unique(np.concatenate(self.hashes), return_index=True, return_inverse=True)
         mixed = np.concatenate(self.mixed)[at]
-        order = np.argsort(~mixed, kind="stable")
+        # Neighbours in the alphabet share their beginnings, which packs well.
+        chunks = [self.chunks[i] for i in at]
+        order = np.array(sorted(range(len(at)), key=chunks.__getitem__), np.int64)
+        order = order[np.argsort(~mixed[order], kind="stable")]
         place = np.empty(len(order), np.int64)
         place[order] = np.arange(len(order))
         code = place[number[np.concatenate(self.codes)]]
         sizes = np.concatenate(self.sizes)
         doc = np.repeat(np.arange(len(sizes)), sizes)
+        names = [chunks[i] for i in order]
         order = np.lexsort((code, doc))
-        names = [self.chunks[i] for i in at[np.argsort(place)]]
         first_plain = int(mixed.sum())
         code = code[order]
         numbers = [sizes, np.concatenate(self.counts)[order]]
@@ -110,15 +113,14 @@ def _counted_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     """Documents and occurrences of each term in each group of a block."""
     for batch in batches:
         for i in range(len(batch)):
-            known, mixed, plain, langs, sources = (
-                batch.column(c)[i].values for c in ("known", "mixed", "plain", "langs", "sources")
-            )
+            known, plain, langs, sources = (batch.column(c)[i].values for c in ("known", "plain", "langs", "sources"))
+            mixed = batch.column("n_mixed")[i].as_py()
             sizes, counts = (batch.column(c)[i].values.to_numpy() for c in ("sizes", "counts"))
             low, high = (np.frombuffer(batch.column(c)[i].as_py(), np.uint16).astype(np.int64) for c in ("low", "high"))
             code = (high << 16) + low
             # Where the terms of each chunk stand in one list of them all.
-            width = np.ones(len(mixed) + len(plain), np.int64)
-            width[: len(mixed)] = 0
+            width = np.ones(mixed + len(plain), np.int64)
+            width[:mixed] = 0
             start = np.zeros(len(width), np.int64)
             found = plain
             if known is not None:
@@ -126,7 +128,7 @@ def _counted_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
                 width[numbers] = lists.value_lengths().to_numpy()
                 start[numbers] = np.cumsum(width[numbers]) - width[numbers]
                 found = pa.concat_arrays([lists.flatten(), plain])
-            start[len(mixed) :] = np.arange(len(plain)) + len(found) - len(plain)
+            start[mixed:] = np.arange(len(plain)) + len(found) - len(plain)
             found = found.dictionary_encode()
             names, term = found.dictionary, found.indices.to_numpy().astype(np.int64)
             if not len(names):
@@ -168,7 +170,8 @@ def frequent_terms(docs: DataFrame, least_docs: int, staging: Staging) -> DataFr
     terms = uses.select("chunk").distinct().withColumn("terms", F.regexp_extract_all("chunk", F.lit(_TERM), F.lit(0)))
     known = uses.join(terms.where(F.size("terms") > 0), "chunk")
     known = known.groupBy("block").agg(F.collect_list(F.struct("code", "terms")).alias("known"))
-    counted = blocks.join(known, "block", "left").mapInArrow(
+    sized = blocks.withColumn("n_mixed", F.size("mixed")).drop("mixed")
+    counted = sized.join(known, "block", "left").mapInArrow(
         _counted_terms, "lang string, source string, term string, n long, docs long"
     )
     # A block's counts are sums already; dealt by term, they need no second shuffle for the whole language.
@@ -177,7 +180,8 @@ def frequent_terms(docs: DataFrame, least_docs: int, staging: Staging) -> DataFr
     )
     whole = Window.partitionBy("lang", "term")
     summed = summed.withColumns({"in_lang": F.sum("n").over(whole), "in_docs": F.sum("docs").over(whole)})
-    return staging.keep(summed.where(F.col("in_docs") >= least_docs).drop("docs", "in_docs"), "terms")
+    with rows_per_batch(staging.spark, 1):
+        return staging.keep(summed.where(F.col("in_docs") >= least_docs).drop("docs", "in_docs"), "terms")
 
 
 def _share(count: Column, total: Column, terms: Column, smoothing: int) -> Column:

@@ -7,6 +7,8 @@ executor, because the files lie in ``spark.checkpoint.dir``.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,6 +24,18 @@ def short_batches(spark: SparkSession) -> None:
         spark.conf.set(name, ROWS_PER_BATCH)
 
 
+@contextmanager
+def rows_per_batch(spark: SparkSession, rows: int) -> Iterator[None]:
+    """Send ``rows`` rows at a time to Python in the jobs that run inside."""
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(name)
+    spark.conf.set(name, rows)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 class Staging:
     """One run's own folder of intermediate tables; every name is new, none is overwritten."""
 
