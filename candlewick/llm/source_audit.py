@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from candlewick.llm.shingles import lower_case, span_hashes, text_blocks, word_spans
 from candlewick.llm.staging import Staging, rows_per_batch
 
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 8 << 20
 # Shares are whole billionths.
 WHOLE = 1_000_000_000
 # Numbers in one matrix of shares.
@@ -167,9 +167,12 @@ def frequent_terms(docs: DataFrame, least_docs: int, staging: Staging) -> DataFr
     """
     blocks = staging.keep(docs.mapInArrow(_counted_chunks, _BLOCK), "blocks")
     uses = blocks.select("block", F.posexplode("mixed").alias("code", "chunk"))
-    terms = uses.select("chunk").distinct().withColumn("terms", F.regexp_extract_all("chunk", F.lit(_TERM), F.lit(0)))
-    known = uses.join(terms.where(F.size("terms") > 0), "chunk")
-    known = known.groupBy("block").agg(F.collect_list(F.struct("code", "terms")).alias("known"))
+    # The first block that holds a chunk splits it; the others take over its terms.
+    same = Window.partitionBy("chunk").orderBy("block")
+    split = F.when(F.col("use") == 1, F.regexp_extract_all("chunk", F.lit(_TERM), F.lit(0)))
+    known = uses.withColumn("use", F.row_number().over(same)).withColumn("split", split)
+    known = known.select("block", "code", F.first("split", True).over(same).alias("terms"))
+    known = known.where(F.size("terms") > 0).groupBy("block").agg(F.collect_list(F.struct("code", "terms")).alias("known"))
     sized = blocks.withColumn("n_mixed", F.size("mixed")).drop("mixed")
     counted = sized.join(known, "block", "left").mapInArrow(
         _counted_terms, "lang string, source string, term string, n long, docs long"
