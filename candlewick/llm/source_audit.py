@@ -146,22 +146,16 @@ def _counted_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             groups, example, of_doc = np.unique(np.array(pairs, object), return_index=True, return_inverse=True)
             in_group, at = np.unique(term * len(groups) + of_doc[doc], return_inverse=True)
             term, group = np.divmod(in_group, len(groups))
-            n = np.bincount(at, n, len(in_group)).astype(np.int32)
-            # One row for each term of a language, with all sources that use it.
-            lang_names = np.array(langs.to_pylist(), object)[example[group]]
-            new = np.ones(len(term), bool)
-            new[1:] = (term[1:] != term[:-1]) | (lang_names[1:] != lang_names[:-1])
-            begin = np.flatnonzero(new)
-            ends = pa.array(np.append(begin, len(term)), pa.int32())
+            one = pa.array(example[group])
             yield pa.RecordBatch.from_arrays(
                 [
-                    pa.array(lang_names[begin], pa.string()),
-                    names.take(pa.array(term[begin])),
-                    pa.array(np.add.reduceat(np.bincount(at, minlength=len(in_group)), begin)),
-                    pa.ListArray.from_arrays(ends, sources.take(pa.array(example[group]))),
-                    pa.ListArray.from_arrays(ends, pa.array(n)),
+                    langs.take(one),
+                    sources.take(one),
+                    names.take(pa.array(term)),
+                    pa.array(np.bincount(at, n, len(in_group)).astype(np.int64)),
+                    pa.array(np.bincount(at, minlength=len(in_group))),
                 ],
-                ["lang", "term", "docs", "sources", "counts"],
+                ["lang", "source", "term", "n", "docs"],
             )
 
 
@@ -181,14 +175,11 @@ def frequent_terms(docs: DataFrame, least_docs: int, staging: Staging) -> DataFr
     known = known.where(F.size("terms") > 0).groupBy("block").agg(F.collect_list(F.struct("code", "terms")).alias("known"))
     sized = blocks.withColumn("n_mixed", F.size("mixed")).drop("mixed")
     counted = sized.join(known, "block", "left").mapInArrow(
-        _counted_terms, "lang string, term string, docs long, sources array<string>, counts array<int>"
+        _counted_terms, "lang string, source string, term string, n long, docs long"
     )
     # A block's counts are sums already; dealt by term, they need no second shuffle for the whole language.
-    each = counted.repartition("lang", "term").select(
-        "lang", "term", "docs", F.posexplode(F.arrays_zip("sources", "counts")).alias("at", "use")
-    )
-    summed = each.groupBy("lang", "term", F.col("use.sources").alias("source")).agg(
-        F.sum("use.counts").alias("n"), F.sum(F.when(F.col("at") == 0, F.col("docs"))).alias("docs")
+    summed = counted.repartition("lang", "term").groupBy("lang", "term", "source").agg(
+        F.sum("n").alias("n"), F.sum("docs").alias("docs")
     )
     whole = Window.partitionBy("lang", "term")
     summed = summed.withColumns({"in_lang": F.sum("n").over(whole), "in_docs": F.sum("docs").over(whole)})
