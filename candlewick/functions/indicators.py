@@ -133,3 +133,17 @@ def direction_text(pred: Column | str) -> Column:
     """1 -> 'Up', 0 -> 'Down', anything else NULL."""
     p = _col(pred)
     return F.when(p == 1, F.lit("Up")).when(p == 0, F.lit("Down"))
+
+
+def window_indicators(source: Column | str, w: WindowSpec) -> dict[str, Column]:
+    """All trailing-window indicators of the feature set and the label, by column name."""
+    upper, lower = bollinger(source, w)
+    return {
+        "sma_10": sma(source, w, SMA_SHORT),
+        "sma_50": sma(source, w, SMA_LONG),
+        "rsi": rsi(source, w),
+        "price_change": pct_change(source, w),
+        "bb_upper": upper,
+        "bb_lower": lower,
+        "target": up_label(source, w),
+    }

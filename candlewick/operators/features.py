@@ -41,19 +41,7 @@ def with_macd(
 
 def with_window_features(df: DataFrame, source: str = "close") -> DataFrame:
     """All trailing-window indicators and the label, in one Window operator."""
-    w = ind.series_window(list(KEY), list(ORDER))
-    upper, lower = ind.bollinger(source, w)
-    return df.withColumns(
-        {
-            "sma_10": ind.sma(source, w, ind.SMA_SHORT),
-            "sma_50": ind.sma(source, w, ind.SMA_LONG),
-            "rsi": ind.rsi(source, w),
-            "price_change": ind.pct_change(source, w),
-            "bb_upper": upper,
-            "bb_lower": lower,
-            "target": ind.up_label(source, w),
-        }
-    )
+    return df.withColumns(ind.window_indicators(source, ind.series_window(list(KEY), list(ORDER))))
 
 
 def feature_frame(bars: DataFrame) -> DataFrame:
