@@ -120,13 +120,17 @@ def next_value(c: Column | str, w: WindowSpec) -> Column:
     return F.lead(_col(c), 1).over(w)
 
 
-def up_label(c: Column | str, w: WindowSpec, threshold: float = TARGET_THRESHOLD) -> Column:
+def up_label(
+    c: Column | str, w: WindowSpec, threshold: float = TARGET_THRESHOLD, unknown: int | None = 0
+) -> Column:
     """1 when the next value exceeds this one by more than ``threshold``, else 0.
 
-    The last row of a series has no next value and gets 0.
+    The last row of a series has no next value yet and gets ``unknown``; with
+    None it can be told apart and left out of training.
     """
     x = _col(c)
-    return F.when(next_value(x, w) - x > F.lit(threshold), F.lit(1)).otherwise(F.lit(0))
+    after = next_value(x, w)
+    return F.when(after.isNull(), F.lit(unknown).cast("int")).when(after - x > F.lit(threshold), F.lit(1)).otherwise(F.lit(0))
 
 
 def direction_text(pred: Column | str) -> Column:

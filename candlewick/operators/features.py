@@ -56,6 +56,13 @@ def feature_frame(bars: DataFrame) -> DataFrame:
     return df.select(*FEATURE_COLUMNS)
 
 
+def known_outcomes(features: DataFrame, bars: DataFrame) -> DataFrame:
+    """The feature rows whose symbol has a later bar, so that their label is more than a placeholder."""
+    newest = bars.groupBy(F.col("symbol").alias("_bar_symbol")).agg(F.max("trade_date").alias("_newest"))
+    later = (F.col("symbol") == F.col("_bar_symbol")) & (F.col("trade_date") < F.col("_newest"))
+    return features.join(newest, later, "left_semi")
+
+
 def drop_warmup(frame: DataFrame) -> DataFrame:
     """Keep rows whose every feature is present (the model's training rows)."""
     return frame.dropna(how="any", subset=FEATURES + ["close", "target"])

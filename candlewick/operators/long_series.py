@@ -159,15 +159,35 @@ def _carry(alpha: float, gap: Column) -> Column:
     return kept / (kept + alpha)
 
 
+def with_long_macd(rows: DataFrame, by: Sequence[str] = ("symbol",)) -> DataFrame:
+    """Add ``macd`` and ``signal_line`` of ``close`` to numbered rows."""
+    averages = [EmaSpec("close", "_short", ind.MACD_SHORT), EmaSpec("close", "_long", ind.MACD_LONG)]
+    rows = with_long_ema(rows, averages, by).withColumn("macd", F.col("_short") - F.col("_long")).drop("_short", "_long")
+    return with_long_ema(rows, [EmaSpec("macd", "signal_line", ind.MACD_SIGNAL)], by)
+
+
 def long_feature_frame(bars: DataFrame, time: str, store: Store, by: Sequence[str] = ("symbol",)) -> DataFrame:
     """The indicators of :func:`candlewick.operators.features.feature_frame` for bars of any frequency.
 
     ``bars`` has one row per series and ``time`` with a ``close`` that is not
     null.  Adds the eight indicators and the label, warm-up rows included.
     """
-    rows = numbered_rows(bars.select(*by, time, "close"), [time], store, by)
-    rows = with_long_ema(
-        rows, [EmaSpec("close", "_short", ind.MACD_SHORT), EmaSpec("close", "_long", ind.MACD_LONG)], by
-    ).withColumn("macd", F.col("_short") - F.col("_long"))
-    rows = with_long_ema(rows, [EmaSpec("macd", "signal_line", ind.MACD_SIGNAL)], by).drop("_short", "_long")
+    rows = with_long_macd(numbered_rows(bars.select(*by, time, "close"), [time], store, by), by)
     return with_trailing(rows, lambda w: ind.window_indicators("close", w), behind=ind.SMA_LONG, ahead=1, by=by)
+
+
+def long_crossovers(bars: DataFrame, time: str, store: Store, tolerance: float = 1e-6) -> DataFrame:
+    """Rows at which MACD crosses its signal line ('up' or 'down'), for bars of any frequency.
+
+    A distance of at most ``tolerance`` counts as none; a series' first row is no cross.
+    """
+    rows = store(with_long_macd(numbered_rows(bars.select("symbol", time, "close"), [time], store)))
+    gap = F.col("macd") - F.col("signal_line")
+    rows = rows.withColumn("gap", F.when(F.abs(gap) <= tolerance, 0.0).otherwise(gap))
+    crossed = with_trailing(rows, lambda w: {"gap_before": F.lag("gap").over(w)}, behind=1)
+    up = (F.col("gap") > 0) & (F.col("gap_before") <= 0)
+    down = (F.col("gap") < 0) & (F.col("gap_before") >= 0)
+    cross = F.when(up, "up").when(down, "down")
+    return crossed.withColumn("cross", cross).where("cross IS NOT NULL").select(
+        "symbol", time, "close", "macd", "signal_line", "cross"
+    )

@@ -22,7 +22,7 @@ from candlewick.sources.bars import (
 )
 from candlewick.sources.revisions import apply_revisions
 from candlewick.sources.state import read_state, write_state
-from candlewick.sources.tables import overwrite_partitions, read_parquet, read_raw, write_parquet
+from candlewick.sources.tables import input_version, overwrite_partitions, read_parquet, read_raw, write_parquet
 
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB, raw tables registered as views under their names).
@@ -150,14 +150,17 @@ def ingest_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     rejected lines to their own table.  Both
     writes overwrite, so a rerun after a stop replaces the output.
     """
-    clean_path = clean_bar_table_path(spark, data_dir)
+    clean_path, state_path = clean_bar_table_path(spark, data_dir), _merge_state_path(spark, data_dir)
+    version = input_version(spark, data_dir, "bars")
+    # A merge that finds this record ingests anew.
+    write_state(spark, state_path, {"phase": "ingesting"})
     # One task per symbol partition: each symbol's files are written once.
     write_parquet(clean_bars_of(spark, data_dir).repartition("symbol"), clean_path, partition_by=["symbol"])
     write_parquet(
         quarantined_lines(read_raw(spark, data_dir, "bars")),
         quarantine_table_path(spark, data_dir),
     )
-    write_state(spark, _merge_state_path(spark, data_dir), {"applied_revision_id": None})
+    write_state(spark, state_path, {"applied_revision_id": None, "bars": version})
     return read_parquet(spark, clean_path, CLEAN_BARS)
 
 
@@ -183,12 +186,14 @@ def merge_bar_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     bar of some symbol the whole table is staged instead and written back
     with a static overwrite (rare: a delisting purge).  A restart re-runs the
     idempotent merge (or re-applies the staged copy), so every revision takes
-    effect exactly once.
+    effect exactly once.  When bar lines have arrived or changed since the table
+    was made, it is ingested anew and all revisions are applied to it.
     """
     clean_path = clean_bar_table_path(spark, data_dir)
     state_path = _merge_state_path(spark, data_dir)
     state = read_state(spark, state_path)
-    if state is None:
+    version = input_version(spark, data_dir, "bars")
+    if state is None or state.get("bars") != version:
         ingest_bars(spark, data_dir)
         state = {"applied_revision_id": None}
     staged_path = work_path(spark, dataset_key(data_dir), "clean_bars_staged")
@@ -217,6 +222,7 @@ def merge_bar_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
             "applied_revision_id": done,
             "staged_revision_id": newest,
             "whole": emptied,
+            "bars": version,
         }
         write_state(spark, state_path, state)
     if state.get("whole"):
@@ -225,7 +231,7 @@ def merge_bar_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
         overwrite_partitions(read_parquet(spark, staged_path, CLEAN_BARS), clean_path, ["symbol"])
     write_state(
         spark, state_path,
-        {"phase": "applied", "applied_revision_id": state["staged_revision_id"]},
+        {"phase": "applied", "applied_revision_id": state["staged_revision_id"], "bars": version},
     )
     return read_parquet(spark, clean_path, CLEAN_BARS)
 

@@ -3,15 +3,14 @@
 Training (``train_direction_model``) stores its artefacts under the shared
 work folder:
 
-* the feature table (partitioned by symbol),
 * the fitted pipeline (scaler literals, feature list, boosted trees),
 * mean fold accuracy per grid combination, five fold F1 scores of label 1,
   feature importances and the test classification report.
 
-The other jobs read those artefacts and train only when they are missing or
-older than the input.
-A completion marker is written last, so a run stopped half-way is simply
-redone on the next call.
+Every training has a folder of its own, and one record, written last, tells which
+is in service.  A training that stops midway leaves the old model in place.
+The other jobs read the artefacts in service and train only when there are none
+or the input has changed.
 
 Steps: hold out the latest 20 % of real rows by date (never synthetic rows);
 balance the training part with SMOTE; fit the scaler on the balanced rows;
@@ -23,6 +22,7 @@ rows by Spark ML.
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -42,8 +42,8 @@ from candlewick.plans.inputs import raw_table, stored_feature_table
 from candlewick.plans.panels import latest_rows
 from candlewick.schema import FEATURES
 from candlewick.session import dataset_key, work_path
-from candlewick.sources.state import read_state, write_state
 from candlewick.sources.tables import input_version, write_parquet
+from candlewick.sources.versions import new_version, publish, published, stored
 
 # Hyper-parameter grid of the direction model.
 TREES = (100, 200)
@@ -57,7 +57,10 @@ ROWS_PER_PARTITION = 50_000
 
 @dataclass(frozen=True)
 class ModelStore:
+    """Where one training keeps its artefacts; ``cutoff`` is the last date it was fitted on."""
+
     root: str
+    cutoff: dt.date | None
 
     @property
     def pipeline(self) -> str:
@@ -83,13 +86,9 @@ class ModelStore:
     def balanced(self) -> str:
         return f"{self.root}/balanced_training_rows"
 
-    @property
-    def marker(self) -> str:
-        return f"{self.root}/_trained"
-
 
-def model_store(spark: SparkSession, data_dir: str) -> ModelStore:
-    return ModelStore(work_path(spark, dataset_key(data_dir), "direction_model"))
+def _model_root(spark: SparkSession, data_dir: str) -> str:
+    return work_path(spark, dataset_key(data_dir), "direction_model")
 
 
 def _tuned(folded: DataFrame) -> Tuned:
@@ -101,20 +100,23 @@ def _training_matrix(df: DataFrame, rows: int) -> DataFrame:
     return df.repartition(parts).persist(StorageLevel.MEMORY_AND_DISK)
 
 
-def temporal_parts(features: DataFrame) -> tuple[DataFrame, DataFrame]:
-    cutoff = prep.exact_date_cutoff(features)
-    split = prep.with_cutoff(features, cutoff)
+def temporal_parts(features: DataFrame, cutoff: dt.date | None = None) -> tuple[DataFrame, DataFrame]:
+    split = prep.with_cutoff(features, cutoff or prep.exact_date_cutoff(features))
     return split.where(~F.col("is_test")).drop("cutoff", "is_test"), split.where(F.col("is_test")).drop(
         "cutoff", "is_test"
     )
 
 
-def train(spark: SparkSession, data_dir: str) -> ModelStore:
-    """Run the full training and store every artefact; returns their locations."""
-    store = model_store(spark, data_dir)
-    version = input_version(spark, data_dir, "bars")
-    features = stored_feature_table(spark, data_dir)
-    train_rows, test_rows = temporal_parts(features)
+def train(spark: SparkSession, data_dir: str, features: DataFrame | None = None) -> ModelStore:
+    """Run the full training, store every artefact and put the model into service.
+
+    ``features`` defaults to the stored feature table of ``data_dir``.
+    """
+    version = input_version(spark, data_dir, "bars") if features is None else "other features"
+    features = stored_feature_table(spark, data_dir) if features is None else features
+    root = _model_root(spark, data_dir)
+    store = ModelStore(new_version(root), prep.exact_date_cutoff(features))
+    train_rows, test_rows = temporal_parts(features, store.cutoff)
 
     balanced = smote(train_rows, FEATURES, with_key=True)
     write_parquet(balanced, store.balanced)
@@ -151,15 +153,25 @@ def train(spark: SparkSession, data_dir: str) -> ModelStore:
     report = ev.report(scored.select("target", F.col("prediction").alias("pred")))
     write_parquet(report.coalesce(1), store.report)
     data.unpersist()
-    write_state(spark, store.marker, {"trained": True, "rows": n, "input": version})
+    publish(spark, root, store.root, input=version, cutoff=store.cutoff)
     return store
 
 
+def model_in_service(spark: SparkSession, data_dir: str) -> tuple[ModelStore, str] | None:
+    """The saved model and the version of the input that it was trained on, or None."""
+    record = published(spark, _model_root(spark, data_dir))
+    if record is None:
+        return None
+    cutoff = record["cutoff"]
+    # A record keeps dates as text.
+    return ModelStore(record["path"], None if cutoff in (None, "None") else dt.date.fromisoformat(cutoff)), record["input"]
+
+
 def ensure_trained(spark: SparkSession, data_dir: str) -> ModelStore:
-    store = model_store(spark, data_dir)
-    state = read_state(spark, store.marker)
-    if state and state.get("input") == input_version(spark, data_dir, "bars"):
-        return store
+    """The model in service; trained first when there is none or the bar lines have changed."""
+    found = model_in_service(spark, data_dir)
+    if found and found[1] == input_version(spark, data_dir, "bars"):
+        return found[0]
     return train(spark, data_dir)
 
 
@@ -298,10 +310,6 @@ def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _parity_store(spark: SparkSession, data_dir: str) -> str:
-    return work_path(spark, dataset_key(data_dir), "parity_training")
-
-
 def reference_parity_training(spark: SparkSession, data_dir: str) -> DataFrame:
     """The notebook's order of steps and its printed results, on the whole panel.
 
@@ -318,12 +326,9 @@ def reference_parity_training(spark: SparkSession, data_dir: str) -> DataFrame:
     Output: section, item, value (numbers) and text (labels), one row per
     printed figure.  Stored until the input changes.
     """
-    path = _parity_store(spark, data_dir)
-    state = read_state(spark, f"{path}_ready")
+    root = work_path(spark, dataset_key(data_dir), "parity_training")
     version = input_version(spark, data_dir, "bars")
-    if not state or state.get("input") != version:
-        _run_parity(spark, data_dir, path)
-        write_state(spark, f"{path}_ready", {"input": version})
+    path = stored(spark, root, version, lambda path: _run_parity(spark, data_dir, path))
     return spark.read.parquet(path).select("section", "item", "value", "text")
 
 

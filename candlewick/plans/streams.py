@@ -14,7 +14,9 @@ from candlewick.plans.tick_jobs import UNIQUE_PRINTS_CTE
 from candlewick.session import dataset_key, work_path
 from candlewick.streaming.bars import run_feature_stream
 from candlewick.streaming.requests import run_request_stream
-from candlewick.streaming.ticks import run_daily_bar_stream, run_dedupe_stream, run_latest_price_stream
+from candlewick.streaming.ticks import (
+    run_crossover_stream, run_daily_bar_stream, run_dedupe_stream, run_latest_price_stream,
+)
 
 
 # ---------------------------------------------------------------------------
@@ -85,3 +87,9 @@ def stream_feature_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feature table kept current from the bar-line stream (restatements included)."""
     out, ckpt = _paths(spark, data_dir, "feature_updates")
     return run_feature_stream(spark, stream_source(data_dir, "bars"), out, ckpt)
+
+
+def stream_intraday_crossovers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Minutes in which a symbol's MACD line crosses its signal line, from the print stream."""
+    out, ckpt = _paths(spark, data_dir, "intraday_crossovers")
+    return run_crossover_stream(spark, stream_source(data_dir, "ticks"), out, ckpt)

@@ -3,14 +3,18 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from candlewick.operators.features import feature_table
-from candlewick.plans.inputs import raw_table
+from candlewick.operators.long_series import long_feature_frame
+from candlewick.plans.ingest import CLEAN_BARS_CTE
+from candlewick.plans.inputs import clean_bars_of, raw_table
 from candlewick.plans.panels import FEATURE_WINDOWS_CTE
-from candlewick.schema import DAILY_BARS, FEATURE_TABLE, TICKS
+from candlewick.schema import DAILY_BARS, FEATURE_TABLE, FEATURES, TICKS
 from candlewick.session import dataset_key, work_path
 from candlewick.sources.tables import read_parquet, write_parquet
-from candlewick.sources.ticks import daily_bars, prints_per_day, quality_counts, unique_prints
+from candlewick.sources.ticks import daily_bars, minute_bars, prints_per_day, quality_counts, unique_prints, valid_price
+from candlewick.sources.versions import new_version
 
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB).
@@ -64,6 +68,16 @@ TICK_FEATURE_TABLE_SQL = (
     f"{FEATURE_WINDOWS_CTE}\nSELECT * FROM feature_table"
 )
 
+RECONCILED_BARS_SQL = f"""WITH {CLEAN_BARS_CTE}, {TICK_DAILY_BARS_CTE}
+SELECT coalesce(b.symbol, t.symbol) AS symbol, coalesce(b.trade_date, t.trade_date) AS trade_date,
+       CASE WHEN t.symbol IS NULL THEN 'bar_only' WHEN b.symbol IS NULL THEN 'tick_only' ELSE 'both' END AS status,
+       b.close AS bar_close, t.close AS tick_close,
+       CASE WHEN b.close <> 0 THEN t.close / b.close - 1 END AS close_diff,
+       b.volume AS bar_volume, t.volume AS tick_volume, t.volume - b.volume AS volume_diff
+FROM (SELECT * FROM clean_bars WHERE trade_date >= (SELECT min(trade_date) FROM tick_bars)
+                                 AND trade_date <= (SELECT max(trade_date) FROM tick_bars)) b
+FULL JOIN tick_bars t ON b.symbol = t.symbol AND b.trade_date = t.trade_date"""
+
 # ---------------------------------------------------------------------------
 # Jobs.
 
@@ -103,3 +117,40 @@ def tick_to_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     path = work_path(spark, dataset_key(data_dir), "tick_feature_table")
     write_parquet(feature_table(bars), path, partition_by=["symbol"])
     return read_parquet(spark, path, FEATURE_TABLE)
+
+
+def reconcile_bars_with_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vendor bars beside bars built from prints, for all days that the prints span.
+
+    Days missing on either side are listed too (``status``).
+    """
+    ticks = daily_bars_from_ticks(spark, data_dir)
+    first, last = ticks.agg(F.min("trade_date"), F.max("trade_date")).first()
+    # Lines of other days have no counterpart and leave before they are cleaned.
+    bars = clean_bars_of(spark, data_dir).where(F.col("trade_date").between(F.lit(first), F.lit(last)))
+    bars = bars.select("symbol", "trade_date", F.col("close").alias("bar_close"), F.col("volume").alias("bar_volume"))
+    ticks = ticks.select("symbol", "trade_date", F.col("close").alias("tick_close"), F.col("volume").alias("tick_volume"))
+    joined = bars.withColumn("in_bars", F.lit(True)).join(ticks.withColumn("in_ticks", F.lit(True)), ["symbol", "trade_date"], "full")
+    status = F.when(F.col("in_ticks").isNull(), "bar_only").when(F.col("in_bars").isNull(), "tick_only").otherwise("both")
+    return joined.select(
+        "symbol", "trade_date", status.alias("status"), "bar_close", "tick_close",
+        (F.try_divide("tick_close", "bar_close") - 1).alias("close_diff"),
+        "bar_volume", "tick_volume", (F.col("tick_volume") - F.col("bar_volume")).alias("volume_diff"),
+    )
+
+
+def minute_feature_frame(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All indicators and the next-minute label on minute bars built from unique, valid prints.
+
+    A symbol's minute bars run across nights and have no bound, so its series is
+    spread over tasks.
+    """
+    steps = work_path(spark, dataset_key(data_dir), "minute_features")
+
+    def store(df: DataFrame) -> DataFrame:
+        path = new_version(steps)
+        write_parquet(df, path)
+        return spark.read.schema(df.schema).parquet(path)
+
+    bars = minute_bars(unique_prints(raw_table(spark, data_dir, "ticks")).where(valid_price()))
+    return long_feature_frame(bars, "minute", store).select("symbol", "minute", "close", *FEATURES, "target")

@@ -69,6 +69,7 @@ DAILY_BARS = _struct(
     ("symbol", S), ("trade_date", DT), ("open", D), ("high", D), ("low", D),
     ("close", D), ("volume", L), ("trades", L),
 )
+MINUTE_BARS = _struct(("symbol", S), ("minute", TS), ("close", D))
 
 # The eight model inputs, in the order the model sees them.
 FEATURES = [

@@ -8,6 +8,7 @@ runs and column pruning / filter pushdown reach the Parquet scan.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from candlewick.schema import RAW_TABLES
@@ -23,11 +24,15 @@ def read_raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def input_version(spark: SparkSession, data_dir: str, name: str) -> str:
-    """Changes whenever files of raw table ``name`` are added, removed or replaced."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(table_path(data_dir, name))
-    fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
-    whole = fs.getContentSummary(path)
-    return f"{whole.getLength()}-{whole.getFileCount()}-{fs.getFileStatus(path).getModificationTime()}"
+    """Changes whenever files of raw table ``name`` are added, removed or replaced.
+
+    Made of the files' own names, sizes and times; their contents are not read.
+    """
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(table_path(data_dir, name))
+    row = files.agg(
+        F.count("*").alias("files"), F.sum("length").alias("bytes"), F.bit_xor(F.xxhash64("path", "length", "modificationTime")).alias("mark")
+    ).first()
+    return f"{row.files}-{row.bytes}-{row.mark}"
 
 
 def write_parquet(

@@ -73,6 +73,12 @@ def daily_bars(prints: DataFrame) -> DataFrame:
     )
 
 
+def minute_bars(prints: DataFrame) -> DataFrame:
+    """Close of every (symbol, minute) that holds a print: its last one by (ts, tick_id)."""
+    last = F.max_by("price", F.struct("ts", "tick_id"))
+    return prints.groupBy("symbol", F.date_trunc("minute", "ts").cast("timestamp_ntz").alias("minute")).agg(last.alias("close"))
+
+
 def quality_counts(ticks: DataFrame) -> DataFrame:
     """Per-symbol repeats, bad prices, missing sizes and late prints."""
     prints = unique_prints(ticks, with_copies=True)
@@ -91,17 +97,15 @@ def quality_counts(ticks: DataFrame) -> DataFrame:
     )
 
 
-def prints_per_day(ticks: DataFrame, rsd: float = 0.005) -> DataFrame:
-    """Approximate distinct symbols and prints per calendar day (HyperLogLog++).
+def prints_per_day(ticks: DataFrame, bits: int = 14) -> DataFrame:
+    """Approximate distinct symbols and prints per calendar day.
 
-    Sketches merge map-side, so the per-day state stays a few kilobytes no
-    matter how many prints a day holds.
+    A sketch is one value of at most ``2 ** bits`` bytes, whatever the number
+    of prints; sketches of the same day merge map-side.  With 14 bits the
+    standard error is below 1 %.
     """
     return (
         ticks.where(valid_price())
         .groupBy(F.to_date("ts").alias("trade_date"))
-        .agg(
-            F.approx_count_distinct("symbol", rsd).alias("symbols"),
-            F.approx_count_distinct("tick_id", rsd).alias("prints"),
-        )
+        .agg(*(F.hll_sketch_estimate(F.hll_sketch_agg(c, bits)).alias(name) for c, name in (("symbol", "symbols"), ("tick_id", "prints"))))
     )

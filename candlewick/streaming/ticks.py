@@ -11,11 +11,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlewick.schema import DAILY_BARS, TICKS
+from candlewick.operators.long_series import long_crossovers
+from candlewick.schema import DAILY_BARS, MINUTE_BARS, TICKS
 from candlewick.sources.tables import overwrite_partitions
-from candlewick.sources.ticks import daily_bars, late_print, unique_prints, valid_price
+from candlewick.sources.ticks import arrival_delay_micros, daily_bars, late_print, minute_bars, unique_prints, valid_price
+from candlewick.sources.versions import new_version, publish
 from candlewick.streaming.once import FILES_PER_BATCH, read_days, run_to_end, store_new_rows
 
+# Prints later than this don't count for minute bars.
+PROMPT_SECONDS = 5 * 60
+
 
 def read_tick_stream(spark: SparkSession, source: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Prints as a stream from a file or folder of Parquet files."""
@@ -66,3 +71,36 @@ def run_latest_price_stream(spark: SparkSession, source: str, table: str, checkp
     # Complete mode: a batch is the whole current result (one row per symbol).
     run_to_end(latest, lambda batch, _: batch.write.mode("overwrite").parquet(table), checkpoint, "complete")
     return spark.read.parquet(table).select("symbol", "ts", "price", "tick_id")
+
+
+def run_crossover_stream(
+    spark: SparkSession, source: str, folder: str, checkpoint: str, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
+    """Keep minute bars while prints stream in, then report where MACD crosses its signal line.
+
+    Prints that arrive more than five minutes after trading are left out.  Each
+    other print is stored once and a batch rewrites the minute bars of the days
+    that it touches, so a restart neither loses nor repeats any.  Crossovers
+    are worked out from the whole bars after the last batch, as a late print
+    can move all that follow it, and replace the earlier ones in one step.
+    """
+    prints, bars = f"{folder}/prints", f"{folder}/minute_bars"
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        prompt = batch.where(valid_price() & (arrival_delay_micros() <= PROMPT_SECONDS * 1_000_000))
+        days = _store_prints(prompt, batch_id, prints)
+        if days:
+            rebuilt = minute_bars(read_days(spark, prints, TICKS, days)).withColumn("day", F.to_date("minute"))
+            overwrite_partitions(rebuilt, bars, ["day"])
+
+    run_to_end(read_tick_stream(spark, source, files_per_batch), apply, checkpoint)
+    version = new_version(f"{folder}/crossovers")
+
+    def store(df: DataFrame) -> DataFrame:
+        path = new_version(f"{folder}/steps")
+        df.write.parquet(path)
+        return spark.read.schema(df.schema).parquet(path)
+
+    long_crossovers(read_days(spark, bars, MINUTE_BARS), "minute", store).write.parquet(version)
+    publish(spark, f"{folder}/crossovers", version)
+    return spark.read.parquet(version)

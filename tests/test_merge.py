@@ -110,3 +110,25 @@ def test_refresh_equals_a_full_rebuild_when_a_symbol_is_purged(spark, sf001, tmp
 
     assert refreshed.where(F.col("symbol") == purged).isEmpty()
     assert _rows(refreshed) == _rows(rebuilt)
+
+
+def test_merge_follows_new_bar_lines_and_later_revisions(spark, tmp_path):
+    data = str(tmp_path / "input")
+    _bars(spark, data)
+    r = dt.datetime(2024, 1, 11, 9, 0)
+    first = (1, "CCC", dt.date(2024, 1, 2), "upsert", None, None, None, 21.0, None, r)
+    _revisions(spark, data, [first])
+    assert _closes(merge_bar_revisions(spark, data))["CCC", "2024-01-02"] == 21.0
+    # New lines without a new revision: another symbol, and a restated day that was revised before.
+    t = dt.datetime(2024, 1, 12, 18, 0)
+    rows = [
+        ("DDD", "2024-01-04", 1.0, 1.0, 1.0, 1.5, 1.5, 5, t),
+        ("CCC", "2024-01-02", 20.0, 21.0, 19.0, 20.7, 20.7, 10, t),
+    ]
+    spark.createDataFrame(rows, RAW_BARS).write.mode("append").parquet(f"{data}/bars.parquet")
+    merged = _closes(merge_bar_revisions(spark, data))
+    assert len(merged) == 6 and merged["DDD", "2024-01-04"] == 1.5 and merged["CCC", "2024-01-02"] == 21.0
+    # A second delivery of revisions, without new lines.
+    _revisions(spark, data, [first, (2, "AAA", dt.date(2024, 1, 2), "delete", None, None, None, None, None, r)])
+    merged = _closes(merge_bar_revisions(spark, data))
+    assert len(merged) == 5 and ("AAA", "2024-01-02") not in merged and merged["CCC", "2024-01-02"] == 21.0

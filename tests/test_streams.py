@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pandas as pd
 from pyspark.sql import functions as F
 
 from candlewick.plans import requests, streams, tick_jobs
@@ -13,7 +14,7 @@ from candlewick.plans.inputs import stored_feature_table
 from candlewick.schema import RAW_BARS, REQUESTS, TICKS
 from candlewick.streaming.bars import run_feature_stream
 from candlewick.streaming.requests import run_request_stream
-from candlewick.streaming.ticks import run_daily_bar_stream, run_dedupe_stream
+from candlewick.streaming.ticks import run_crossover_stream, run_daily_bar_stream, run_dedupe_stream
 from conftest import assert_matches, run_sql
 
 
@@ -110,3 +111,33 @@ def test_nothing_is_lost_when_files_arrive_out_of_order(spark, odd_dir):
     assert_matches(prints.toPandas(), run_sql(odd_dir, tick_jobs.UNIQUE_PRINTS_SQL), ["tick_id"])
     assert_matches(bars.toPandas(), run_sql(odd_dir, streams.ON_TIME_DAILY_BARS_SQL), ["symbol", "trade_date"])
     assert_matches(answers.toPandas(), run_sql(odd_dir, requests.RESOLVED_REQUESTS_SQL), ["request_id"])
+
+
+PROMPT_MINUTE_BARS_SQL = """
+SELECT symbol, date_trunc('minute', ts) AS minute, arg_max(price, (ts, tick_id)) AS close
+FROM (SELECT DISTINCT * FROM ticks)
+WHERE price > 0 AND NOT isnan(price) AND received_at - ts <= INTERVAL 5 MINUTES
+GROUP BY ALL ORDER BY symbol, minute"""
+
+
+def test_intraday_crossovers_after_many_files_and_restarts(spark, sf001, tmp_path):
+    landing = _landing(spark, f"{sf001}/ticks.parquet", TICKS, 4)
+    paths = (str(tmp_path / "out"), str(tmp_path / "checkpoint"))
+    feed = tmp_path / "feed"
+    feed.mkdir()
+    assert run_crossover_stream(spark, str(feed), *paths).count() == 0
+    files = sorted(os.listdir(landing))
+    for arrived in (files[:3], files[3:]):
+        _publish(landing, arrived, str(feed))
+        found = run_crossover_stream(spark, str(feed), *paths, files_per_batch=2).toPandas()
+    bars = run_sql(sf001, PROMPT_MINUTE_BARS_SQL)
+    expected = []
+    for _, part in bars.groupby("symbol"):
+        macd = part["close"].ewm(span=12, adjust=False).mean() - part["close"].ewm(span=26, adjust=False).mean()
+        gap = macd - macd.ewm(span=9, adjust=False).mean()
+        gap = gap.where(gap.abs() > 1e-6, 0.0)
+        for name, crossed in (("up", (gap > 0) & (gap.shift() <= 0)), ("down", (gap < 0) & (gap.shift() >= 0))):
+            expected.append(part[crossed].assign(cross=name))
+    columns = ["symbol", "minute", "close", "cross"]
+    assert len(found) > 1000
+    assert_matches(found[columns], pd.concat(expected)[columns], ["symbol", "minute"])
