@@ -166,9 +166,12 @@ def benchmark_leaks(
     whole = asked.groupBy("item", "asked_at").agg(F.max("general").alias("general"))
     whole = whole.groupBy("item").agg(F.count("*").alias("whole"), F.count_if("general").alias("whole_general"))
     share = F.greatest(F.col("n_windows") / F.col("whole"), F.try_divide("n_general", "whole_general"))
-    return found.join(whole, "item").where((share >= 0.5) | (F.col("n_windows") >= ENOUGH_WINDOWS)).select(
+    found = found.join(whole, "item").where((share >= 0.5) | (F.col("n_windows") >= ENOUGH_WINDOWS)).select(
         F.col("id").alias(id_column), F.col("item").alias(item_column), "n_windows", share.alias("share")
     )
+    found = staging.keep(found, "found")
+    staging.drop_before(1)
+    return found
 
 
 def _windows_of(texts: DataFrame, sizes: list[int] | None, bits) -> DataFrame:

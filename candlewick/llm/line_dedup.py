@@ -30,6 +30,8 @@ LEAST_BYTES = 40
 SLOT_BITS = 6
 SLOTS = 1 << SLOT_BITS
 BANDS = 16
+# Lines that a task keeps in mind as signed, at most about.
+REMEMBERED = 500_000
 
 _OPEN = np.uint64((1 << 64) - 1)
 # Letters and digits; every byte of a character beyond ASCII counts as one.
@@ -77,12 +79,22 @@ def line_bands(hashes: np.ndarray, line: np.ndarray, lines: int) -> np.ndarray:
 
 
 def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Every line with its hash; the shingles of equal lines are counted and banded once, as far as a task remembers."""
+    signed: set[int] = set()
     for batch in batches:
         for first, end, data, offsets in text_blocks(batch.column("text")):
             data = lower_case(data)
             begin, stop, row, place = _lines(data, offsets)
-            long = stop - begin >= LEAST_BYTES
+            reps = span_hashes(data, begin, stop)
+            distinct, at = np.unique(reps, return_index=True)
+            new = [rep not in signed for rep in distinct.tolist()]
+            long = np.zeros(len(begin), bool)
+            long[at[new]] = True
+            long &= stop - begin >= LEAST_BYTES
             many = np.count_nonzero(long)
+            if len(signed) > REMEMBERED:
+                signed.clear()
+            signed.update(reps[long].tolist())
             hashes, line = character_shingles(data, begin[long], stop[long])
             bands = line_bands(hashes, line, many) if many else np.zeros((0, BANDS), np.uint64)
             sizes = np.zeros(len(begin), np.int64)
@@ -91,7 +103,7 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 [
                     batch.column("key").slice(first, end - first).take(pa.array(row)),
                     pa.array(place, pa.int32()),
-                    pa.array(span_hashes(data, begin, stop).view(np.int64)),
+                    pa.array(reps.view(np.int64)),
                     pa.array(sizes),
                     pa.ListArray.from_arrays(
                         pa.array(np.concatenate([[0], np.cumsum(long) * BANDS]), pa.int32()), pa.array(bands.view(np.int64).ravel())
@@ -101,8 +113,16 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
-def dedup_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", percent: int = 80) -> DataFrame:
-    """All rows and columns of ``docs``, ``text_column`` without repeated lines, and ``n_removed`` lines.
+def dedup_lines(
+    docs: DataFrame,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+    percent: int = 80,
+    count_column: str = "n_removed",
+) -> DataFrame:
+    """All rows and columns of ``docs``, ``text_column`` without repeated lines, and how many were removed.
+
+    ``count_column`` names the number of removed lines and replaces a column of that name.
 
     Lines (between line breaks, A-Z in lower case) that hold a letter or digit
     are repeats when they are equal; those of ``LEAST_BYTES`` or more also when ``100 * |A & B| >= percent * |A | B|`` for their sets of
@@ -148,12 +168,14 @@ def dedup_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
         "NOT (key = keeper.key AND place = keeper.place)"
     )
     dropped = dropped.groupBy("key").agg(F.collect_set("place").alias("dropped"))
-    joined = docs.select(F.struct("*").alias("doc"), key.alias("key")).join(staging.keep(dropped, "dropped"), "key", "left")
+    dropped = staging.keep(dropped, "dropped")
+    staging.drop_before(1)
+    joined = docs.select(F.struct("*").alias("doc"), key.alias("key")).join(dropped, "key", "left")
     text = F.col("doc")[text_column].cast("string")
     text = F.coalesce(_shortened(F.when(F.col("dropped").isNotNull(), text), F.col("dropped")), text)
     return joined.select(
-        *((text if c == text_column else F.col("doc")[c]).alias(c) for c in docs.columns),
-        F.coalesce(F.size("dropped"), F.lit(0)).alias("n_removed"),
+        *((text if c == text_column else F.col("doc")[c]).alias(c) for c in docs.columns if c != count_column),
+        F.coalesce(F.size("dropped"), F.lit(0)).alias(count_column),
     )
 
 

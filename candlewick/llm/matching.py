@@ -3,9 +3,9 @@
 Works on *classes*, one for each distinct shingle set, so that copies are
 never compared with each other.  Classes that share a band, directly or
 through others, form a family; inside a family every pair is compared on its
-full sets with a matrix product.  Large families are dealt into blocks, one
-task for a pair of blocks, and each task returns a spanning forest of the
-links that it confirms, never all pairs.
+full sets.  Many small families share a task.  Large ones are dealt into
+blocks, one task for a pair of blocks, and compared with a matrix product.  Each
+task returns a spanning forest of the links that it confirms, never all pairs.
 """
 
 from __future__ import annotations
@@ -19,12 +19,16 @@ from pyspark.sql import functions as F
 
 from candlewick.llm.bitmap import bitmap_parts, possible_rows
 from candlewick.llm.components import connected_components
-from candlewick.llm.shingles import distinct_per_row, text_blocks
+from candlewick.llm.shingles import distinct_per_row, mix64, text_blocks
 from candlewick.llm.staging import Staging
 
 # A task compares two blocks of about so many classes and shingles each.
 BLOCK_CLASSES = 512
 BLOCK_SHINGLES = 400_000
+# Families of up to so many classes are compared pair by pair.
+FEW_CLASSES = 24
+# Shingles that are looked up at once.
+LOOKUPS = 1 << 20
 # Columns of the incidence matrix that are multiplied at once.
 MATRIX_COLUMNS = 4096
 
@@ -68,31 +72,88 @@ def _families(classes: DataFrame, staging: Staging) -> DataFrame:
         F.greatest(F.ceil(F.count("*") / BLOCK_CLASSES), F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES)).alias("blocks")
     )
     dealt = found.join(sizes, "family").select(
-        "rep", "family", "blocks", F.pmod(F.xxhash64("rep"), F.col("blocks")).alias("block")
+        "rep", "family", "n_shingles", "blocks", F.pmod(F.xxhash64("rep"), F.col("blocks")).alias("block")
     )
     return staging.keep(dealt, "dealt")
 
 
 def _confirmed_links(texts: DataFrame, families: DataFrame, shingler: Shingler, percent: int) -> DataFrame:
-    sets = texts.join(families, "rep").select("rep", "family", "blocks", "block", "text")
+    whole = families.where("blocks = 1").agg(F.count("*").alias("classes"), F.coalesce(F.sum("n_shingles"), F.lit(0)).alias("shingles"))
+    whole = whole.first()
+    # Families of one block are handed out in batches as large as a block.
+    batches = 1 + max(whole.classes // BLOCK_CLASSES, whole.shingles // BLOCK_SHINGLES)
+    batch = F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("family"), F.lit(batches)))
+    sets = texts.join(families, "rep").withColumn("batch", batch)
     other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
     pairs = sets.withColumn("other", other).select(
-        "rep", "family", "block", "text", F.least("block", "other").alias("left"), F.greatest("block", "other").alias("right")
+        "rep", "batch", "family", F.when(F.col("batch").isNull(), F.col("family")).alias("alone"), "block", "text",
+        F.least("block", "other").alias("left"), F.greatest("block", "other").alias("right"),
     )
 
     def compare(table: pa.Table) -> pa.Table:
         reps = table.column("rep").to_numpy()
-        blocks = table.column("block").to_numpy()
         hashes, rows = [], []
         for first, _, data, offsets in text_blocks(pa.concat_arrays(table.column("text").chunks)):
             h, r = distinct_per_row(*shingler(data, offsets))
             hashes.append(h)
             rows.append(r + first)
-        left, right = table.column("left")[0].as_py(), table.column("right")[0].as_py()
-        a, b = _links(np.concatenate(hashes), np.concatenate(rows), blocks == left, blocks == right, percent)
+        hashes, rows = np.concatenate(hashes), np.concatenate(rows)
+        if table.column("batch")[0].is_valid:
+            a, b = _links_in_families(hashes, rows, table.column("family").to_numpy(), percent)
+        else:
+            blocks = table.column("block").to_numpy()
+            left, right = table.column("left")[0].as_py(), table.column("right")[0].as_py()
+            a, b = _links(hashes, rows, blocks == left, blocks == right, percent)
         return pa.table({"a": reps[a], "b": reps[b]}, schema=pa.schema([("a", pa.int64()), ("b", pa.int64())]))
 
-    return pairs.groupBy("family", "left", "right").applyInArrow(compare, "a long, b long")
+    return pairs.groupBy("batch", "alone", "left", "right").applyInArrow(compare, "a long, b long")
+
+
+def _links_in_families(hashes: np.ndarray, rows: np.ndarray, family: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Spanning forest of the links inside each of many families; ``hashes`` are sorted by row."""
+    n = len(family)
+    size = np.bincount(rows, minlength=n)
+    order = np.argsort(family, kind="stable")
+    family = family[order]
+    start = np.flatnonzero(np.append(True, family[1:] != family[:-1]))
+    members = np.diff(np.append(start, n))
+    found = []
+    for first, many in zip(start[members > FEW_CLASSES].tolist(), members[members > FEW_CLASSES].tolist()):
+        own = np.zeros(n, bool)
+        own[order[first : first + many]] = True
+        here = own[rows]
+        found.append(_links(hashes[here], rows[here], own, own, percent))
+    few = np.repeat(members <= FEW_CLASSES, members)
+    pairs = [
+        np.stack([order[:-d], order[d:]])[:, (family[d:] == family[:-d]) & few[d:]]
+        for d in range(1, min(n, int(members[members <= FEW_CLASSES].max(initial=1))))
+    ]
+    left, right = np.concatenate([np.zeros((2, 0), np.int64), *pairs], axis=1)
+    # Sets of very different size can't be similar; the smaller one is looked up in the larger.
+    swap = size[left] > size[right]
+    left, right = np.where(swap, right, left), np.where(swap, left, right)
+    near = (size[left] > 0) & (100 * size[left] >= percent * size[right])
+    left, right = left[near], right[near]
+    common = np.zeros(len(left), np.int64)
+    begin = np.cumsum(size) - size
+    known = np.sort(_in_row(hashes, rows))
+    cuts = np.searchsorted(np.cumsum(size[left]), np.arange(LOOKUPS, size[left].sum() + LOOKUPS, LOOKUPS))
+    bounds = np.append(0, cuts + 1)
+    for a, b in zip(bounds[:-1], bounds[1:]):
+        many = size[left[a:b]]
+        pair = np.repeat(np.arange(len(many)), many)
+        at = np.arange(len(pair)) - np.repeat(np.cumsum(many) - many, many) + begin[left[a:b]][pair]
+        asked = _in_row(hashes[at], right[a:b][pair])
+        place = np.minimum(np.searchsorted(known, asked), len(known) - 1)
+        common[a:b] = np.bincount(pair, known[place] == asked, len(many))
+    similar = 100 * common >= percent * (size[left] + size[right] - common)
+    found.append((left[similar], right[similar]))
+    return _forest(np.concatenate([a for a, _ in found]), np.concatenate([b for _, b in found]), n)
+
+
+def _in_row(hashes: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """A hash of each shingle together with its row."""
+    return mix64(hashes ^ mix64(rows.astype(np.uint64) + np.uint64(1)))
 
 
 def _links(

@@ -46,6 +46,7 @@ def near_duplicates(
     ``kept`` marks the document that has it.  Null, empty and blank texts have
     no shingles and are linked with nothing.  Rows without an id take part but
     never name a component that has an id.  Repeated rows get equal answers.
+    Ids are whole numbers.
     """
     staging = Staging(docs.sparkSession, "near-duplicates")
     texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).cast("string").alias("text"))
@@ -66,12 +67,15 @@ def near_duplicates(
     named = classes.join(merged, classes.rep == merged.node, "left").select(
         "digest", F.coalesce("component", "rep").alias("component_id")
     )
-    return signed.join(named, "digest", "left").select(
+    found = signed.join(named, "digest", "left").select(
         F.col("id").alias(id_column),
         "n_shingles",
         F.coalesce("component_id", "id").alias("component_id"),
         F.coalesce("component_id", "id").eqNullSafe(F.col("id")).alias("kept"),
     )
+    found = staging.keep(found, "found")
+    staging.drop_before(1)
+    return found
 
 
 _SIGNED = "id long, n_shingles long, digest binary, bands array<long>"

@@ -17,18 +17,18 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
-from hashlib import blake2b
+from zlib import crc32
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from candlewick.llm.staging import short_batches
+from candlewick.llm.staging import Staging
 
 # Size of the table of frequent pre-tokens, and the longest one in it.
-FREQUENT = 100_000
+FREQUENT = 300_000
 FREQUENT_CHARS = 48
 _SPACE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
 # Runs of white space, white space at either end, or the mark used below.
@@ -60,7 +60,11 @@ def spelled(short: str) -> str:
 
 def piece_counts(tokenizer: Tokenizer, short: list[str]) -> list[int]:
     """Number of pieces of each pre-token, as the tokenizer splits it by default."""
-    return [len(x.ids) for x in tokenizer.encode_batch([spelled(s) for s in short], add_special_tokens=False)]
+    counts = []
+    for first in range(0, len(short), 10_000):
+        some = [spelled(s) for s in short[first : first + 10_000]]
+        counts += [len(x.ids) for x in tokenizer.encode_batch(some, add_special_tokens=False)]
+    return counts
 
 
 @lru_cache(maxsize=1)
@@ -88,20 +92,16 @@ def token_counts(
     """
     with open(tokenizer_file, encoding="utf-8") as f:
         definition = f.read()
-    short_batches(docs.sparkSession)
+    staging = Staging(docs.sparkSession, "token-counts")
     context = docs.sparkSession.sparkContext
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text"))
     id_type = texts.schema["id"].dataType.simpleString()
 
-    often = (
-        texts.select("text")
-        .mapInArrow(_frequencies, "pre_token string, n long")
-        .groupBy("pre_token")
-        .agg(F.sum("n").alias("n"))
-        .orderBy(F.desc("n"), "pre_token")
-        .limit(FREQUENT)
+    often = staging.keep(
+        texts.select("text").mapInArrow(_frequencies, "pre_token string, n long").groupBy("pre_token").agg(F.sum("n").alias("n")),
+        "frequencies",
     )
-    short = [row.pre_token for row in often.collect()]
+    short = [row.pre_token for row in often.where(F.col("n") > _floor(often)).select("pre_token").toLocalIterator()]
     frequent = context.broadcast(dict(zip(short, piece_counts(load_tokenizer(definition), short))))
     shared = context.broadcast(definition)
 
@@ -114,7 +114,7 @@ def token_counts(
                 texts_, bytes_, copies, rare, pieces = [], [], [], [], []
                 for i, text in enumerate(batch.column("text").slice(first, 256).to_pylist(), first):
                     raw = (text or "").encode()
-                    digest = blake2b(raw, digest_size=8).digest()
+                    digest = crc32(raw)
                     total = 0
                     for word, n in pre_tokens(text or "").items():
                         count = known.get(word)
@@ -136,7 +136,7 @@ def token_counts(
                 yield pa.RecordBatch.from_arrays(
                     [
                         ids.take(pa.array(rows, pa.int64())),
-                        pa.array(texts_, pa.binary()),
+                        pa.array(texts_, pa.int64()),
                         pa.array(bytes_, pa.int64()),
                         pa.array(copies, pa.int64()),
                         pa.array(rare, pa.string()),
@@ -165,7 +165,7 @@ def token_counts(
                 ["id", "digest", "n_bytes", "copies", "n"],
             )
 
-    columns = f"id {id_type}, digest binary, n_bytes long, copies long"
+    columns = f"id {id_type}, digest long, n_bytes long, copies long"
     found = texts.mapInArrow(count_frequent, f"{columns}, pre_token string, n long")
     # A document's own row goes anywhere; equal pre-tokens meet, side by side.
     owner = F.when(F.col("pre_token").isNull(), F.xxhash64("id", "digest")).otherwise(F.xxhash64("pre_token"))
@@ -182,6 +182,15 @@ def token_counts(
     ).select(id_column, "n_bytes", "n_tokens", (F.col("n_tokens") > limit).alias("over_limit"))
 
 
+def _floor(frequencies: DataFrame) -> int:
+    """The smallest frequency that at most ``FREQUENT`` pre-tokens exceed, from a table of one row per frequency."""
+    above = Window.orderBy(F.desc("n")).rowsBetween(Window.unboundedPreceding, -1)
+    steps = frequencies.groupBy("n").agg(F.count("*").alias("words"))
+    steps = steps.withColumn("more", F.coalesce(F.sum("words").over(above), F.lit(0))).where(F.col("more") <= FREQUENT)
+    # If all fit, so does the rarest.
+    return steps.agg(F.min(F.when(F.col("more") + F.col("words") > FREQUENT, F.col("n")))).first()[0] or 0
+
+
 def _commonest(seen: Counter[str]) -> Counter[str]:
     """At most ``FREQUENT`` entries: those seen more often than the rest, and more than once."""
     floor = sorted(seen.values(), reverse=True)[FREQUENT] if len(seen) > FREQUENT else 1
