@@ -9,7 +9,6 @@ temperature on texts that the training left out.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -33,7 +32,6 @@ SCALE = 100.0
 UNKNOWN = "und"
 BLOCK_CHARS = 1 << 19
 
-_LETTER = re.compile(r"[^\W\d_]")
 _FACTORS = [np.uint32(x) for x in (0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D)]
 
 
@@ -219,7 +217,7 @@ def predict_languages(docs: DataFrame, model: LanguageModel, keep: list[str], te
                 names += [known.languages[b] for b in best]
                 scores += score.tolist()
             for i, text in enumerate(texts_):
-                if not columns or not text or not _LETTER.search(text):
+                if not columns or not text or not any(map(str.isalpha, text)):
                     names[i:i + 1], scores[i:i + 1] = [UNKNOWN], [0.0]
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns[:-1], pa.array(names, pa.string()), pa.array(scores, pa.float64())],

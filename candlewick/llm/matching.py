@@ -94,7 +94,7 @@ def _confirmed_links(texts: DataFrame, families: DataFrame, shingler: Shingler,
         reps = table.column("rep").to_numpy()
         hashes, rows = [], []
         for first, _, data, offsets in text_blocks(pa.concat_arrays(table.column("text").chunks)):
-            h, r = distinct_per_row(*shingler(data, offsets))
+            h, r = _distinct(*shingler(data, offsets))
             hashes.append(h)
             rows.append(r + first)
         hashes, rows = np.concatenate(hashes), np.concatenate(rows)
@@ -151,6 +151,15 @@ def _links_in_families(hashes: np.ndarray, rows: np.ndarray, family: np.ndarray,
     return _forest(np.concatenate([a for a, _ in found]), np.concatenate([b for _, b in found]), n)
 
 
+def _distinct(hashes: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct hashes of each row, cut to 44 bits so that row and hash sort as one number."""
+    if len(rows) and rows[-1] >= 1 << 20:
+        return distinct_per_row(hashes, rows)
+    both = np.sort((rows.astype(np.uint64) << np.uint64(44)) | (hashes >> np.uint64(20)))
+    both = both[np.append(True, both[1:] != both[:-1])] if len(both) else both
+    return both & np.uint64((1 << 44) - 1), (both >> np.uint64(44)).astype(np.int64)
+
+
 def _in_row(hashes: np.ndarray, rows: np.ndarray) -> np.ndarray:
     """A hash of each shingle together with its row."""
     return mix64(hashes ^ mix64(rows.astype(np.uint64) + np.uint64(1)))

@@ -31,8 +31,9 @@ OPEN_WINDOWS = 64
 END_ID = 2
 # Windows left over that one task packs again.
 MERGED_WINDOWS = 4096
-# Words whose ids a worker remembers (about 100 MB).
+# Words whose ids a worker remembers (about 100 MB), and the longest of them.
 REMEMBERED_WORDS = 600_000
+REMEMBERED_CHARS = 50
 
 
 # ASCII letters and at most one mark, which is a token of its own.
@@ -57,7 +58,8 @@ class WordIds(dict):
             found = self._model_ids(plain[1].lower()) + (self[plain[2]] if plain[2] else b"")
         else:
             found = self._ids(word)
-        self[word] = found
+        if len(word) <= REMEMBERED_CHARS:
+            self[word] = found
         return found
 
     def _ids(self, text: str) -> bytes:

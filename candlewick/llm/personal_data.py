@@ -10,6 +10,7 @@ follow them.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -75,6 +76,12 @@ def _luhn(digits: str) -> bool:
     return (sum(values[::2]) + sum(sum(divmod(2 * v, 10)) for v in values[1::2])) % 10 == 0
 
 
+def _frequencies(text: str) -> Counter[str]:
+    """How often each word and each two words in a row stand in a text."""
+    words = text.lower().split()
+    return Counter(words) + Counter(map(" ".join, zip(words, words[1:])))
+
+
 def _contexts(text: str, start: int) -> list[str]:
     """The word before ``start`` and the two words before it, as far as they exist and hold no digit."""
     words = text[max(0, start - CONTEXT_CHARS) : start].lower().split()[-2:]
@@ -94,10 +101,18 @@ def candidates(text: str, known: list[tuple[int, int, int]]) -> list[dict]:
                 last = next(taken, None)
             if stop - start >= LEAST_CHARS and not (last and last[0] < stop):
                 found.append((start, stop, False))
+    near = [(start, stop, seed, patterns) for start, stop, seed in found if (patterns := _contexts(text, start))]
+    often = _frequencies(text) if near else {}
     return [
-        {"start": start, "stop": stop, "patterns": patterns, "instance": text[start:stop], "seed": seed}
-        for start, stop, seed in found
-        if (patterns := _contexts(text, start))
+        {
+            "start": start,
+            "stop": stop,
+            # A label may be glued to its identifier and is no word by itself then.
+            "patterns": [{"pattern": p, "uses": max(1, often.get(p, 1))} for p in patterns],
+            "instance": text[start:stop],
+            "seed": seed,
+        }
+        for start, stop, seed, patterns in near
     ]
 
 
@@ -110,7 +125,7 @@ def personal_data(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     staging = Staging(docs.sparkSession, "personal-data")
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text"))
     id_type = texts.schema["id"].dataType.simpleString()
-    place = "struct<start:long,stop:long,patterns:array<string>,instance:string,seed:boolean>"
+    place = "struct<start:long,stop:long,patterns:array<struct<pattern:string,uses:long>>,instance:string,seed:boolean>"
     ddl = f"id {id_type}, fixed {FINDINGS}, near array<{place}>"
     schema = to_arrow_schema(StructType.fromDDL(ddl))
 
@@ -127,7 +142,7 @@ def personal_data(docs: DataFrame, id_column: str = "doc_id", text_column: str =
 
     scanned = staging.keep(texts.mapInArrow(scan, ddl).withColumn("row", F.monotonically_increasing_id()), "scanned")
     places = scanned.select("row", F.explode("near").alias("near")).select("row", "near.*")
-    places = places.withColumn("pattern", F.explode("patterns")).drop("patterns")
+    places = places.select("*", F.inline("patterns")).drop("patterns")
     trusted = trusted_patterns(places, staging)
     learned = places.where("NOT seed").join(trusted, "pattern")
     learned = learned.groupBy("row").agg(
@@ -140,7 +155,10 @@ def personal_data(docs: DataFrame, id_column: str = "doc_id", text_column: str =
 
 
 def trusted_patterns(places: DataFrame, staging: Staging) -> DataFrame:
-    """The ``pattern``s whose instances are known or follow other such patterns."""
+    """The ``pattern``s whose instances are known or follow other such patterns, and that little else follows."""
+    in_text = places.groupBy("row", "pattern").agg(F.count("*").alias("identifiers"), F.max("uses").alias("uses"))
+    share = F.sum("identifiers") / F.sum(F.greatest("identifiers", "uses"))
+    followed = staging.keep(in_text.groupBy("pattern").agg(share.alias("share")), "followed")
     edges = places.groupBy("pattern", "instance").agg(F.max("seed").alias("seed"))
     edges = staging.keep(edges.select("pattern", F.xxhash64("instance").alias("instance"), "seed"), "edges")
     # Patterns with few instances can't be trusted and only cost joins.
@@ -154,4 +172,4 @@ def trusted_patterns(places: DataFrame, staging: Staging) -> DataFrame:
         belief = edges.join(scores, "pattern").groupBy("instance").agg(
             F.max(F.when(F.col("seed"), 1.0).otherwise(F.col("score"))).alias("belief")
         )
-    return scores.where(F.col("score") >= LEAST_SCORE).select("pattern")
+    return scores.join(followed, "pattern").where(F.col("score") * F.col("share") >= LEAST_SCORE).select("pattern")

@@ -3,7 +3,8 @@
 Each text becomes a vector of transformed statistics.  For every language and
 source the minimum-covariance-determinant estimate (centre and spread of the
 most concentrated three quarters of its texts) is found by concentration
-steps, each an aggregation over all texts.  The spread that groups have on
+steps from several starts, each step an aggregation over all texts; the result
+with the smallest determinant counts.  The spread that groups have on
 average steadies the small ones, and no value is taken to vary less than counts
 in texts of that length do by chance.  A text is rejected when its
 Mahalanobis distance from its group's estimate is improbable for a text of
@@ -26,6 +27,8 @@ from candlewick.llm.text_statistics import document_statistics
 # Share of each group that the estimate concentrates on, and the number of steps.
 CORE = 0.75
 STEPS = 3
+# Starts besides the medians: single texts of the group.
+MORE_STARTS = 3
 # The covariance of the central 75 % of a five-dimensional normal is smaller than the whole by about this factor.
 CORE_SHRINKS = 0.68
 # A group's own spread counts as having this many texts with the average spread of all groups besides its own.
@@ -106,21 +109,25 @@ def _distance() -> Column:
 
 
 def _core_estimates(vectors: DataFrame, staging: Staging) -> DataFrame:
-    """``group``, ``centre``, ``precision`` by concentration steps from the coordinate-wise medians."""
+    """``group``, ``centre``, ``precision`` of the most concentrated core that concentration steps lead to."""
     d = len(_VALUES)
+    row = F.array(*_VALUES)
     start = vectors.groupBy("group").agg(
-        F.array(*(F.percentile_approx(x, 0.5, 1000) for x in _VALUES)).alias("centre"),
+        F.array(
+            F.array(*(F.percentile_approx(x, 0.5, 1000) for x in _VALUES)),
+            *(F.min_by(row, F.xxhash64(F.lit(i), *_VALUES)) for i in range(MORE_STARTS)),
+        ).alias("centres"),
         F.array(*(F.avg(x) for x in _chance())).alias("chance"),
     )
     start = staging.keep(start, "start")
     precision = F.array(*(1 / F.col("chance")[i] if i == j else F.lit(0.0) for i in range(d) for j in range(d)))
-    estimates = start.select("group", "centre", precision.alias("precision"))
+    estimates = start.select("group", F.posexplode("centres").alias("start", "centre"), precision.alias("precision"))
     upper = [(i, j) for i in range(d) for j in range(i, d)]
     for _ in range(STEPS):
         near = vectors.join(estimates, "group").withColumn("distance", _distance())
-        cut = near.groupBy("group").agg(F.percentile_approx("distance", CORE, 1000).alias("cut"))
-        core = near.join(staging.keep(cut, "cut"), "group").where("distance <= cut")
-        sums = core.groupBy("group").agg(
+        cut = near.groupBy("group", "start").agg(F.percentile_approx("distance", CORE, 1000).alias("cut"))
+        core = near.join(staging.keep(cut, "cut"), ["group", "start"]).where("distance <= cut")
+        sums = core.groupBy("group", "start").agg(
             F.count("*").alias("n"),
             F.array(*(F.avg(x) for x in _VALUES)).alias("mean"),
             F.array(*(F.avg(F.col(_VALUES[i]) * F.col(_VALUES[j])) for i, j in upper)).alias("product"),
@@ -130,10 +137,11 @@ def _core_estimates(vectors: DataFrame, staging: Staging) -> DataFrame:
         free, *pooled = sums.agg(F.sum(F.col("n") - 1), *(F.sum(F.col("n") * x) for x in within)).first()
         usual = np.array(pooled, float) / free if free else np.zeros(len(upper))
         inverted = sums.join(start.select("group", "chance"), "group").mapInPandas(
-            _inverter(usual), "group long, centre array<double>, precision array<double>"
+            _inverter(usual), "group long, start int, centre array<double>, precision array<double>, log_determinant double"
         )
         estimates = staging.keep(inverted, "step")
-    return estimates
+    best = estimates.groupBy("group").agg(F.min_by(F.struct("centre", "precision"), F.struct("log_determinant", "start")).alias("best"))
+    return staging.keep(best.select("group", "best.*"), "best")
 
 
 def _inverter(usual: np.ndarray) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
@@ -155,7 +163,13 @@ def _inverter(usual: np.ndarray) -> Callable[[Iterator[pd.DataFrame]], Iterator[
             spread = (n * own + POOLED_TEXTS * square(usual[None])) / (n - 1 + POOLED_TEXTS) / CORE_SHRINKS
             spread = spread + np.stack(batch["chance"])[:, :, None] * np.eye(d)
             yield pd.DataFrame(
-                {"group": batch["group"], "centre": list(mean), "precision": list(np.linalg.inv(spread).reshape(-1, d * d))}
+                {
+                    "group": batch["group"],
+                    "start": batch["start"],
+                    "centre": list(mean),
+                    "precision": list(np.linalg.inv(spread).reshape(-1, d * d)),
+                    "log_determinant": np.linalg.slogdet(spread)[1],
+                }
             )
 
     return invert

@@ -113,3 +113,16 @@ def check_packing(docs: list[tuple[int, str | None]], pieces: list, tokenizer, w
             at += p.length
         assert at <= window
     return 1 - sum(map(len, ids.values())) / (window * len(by_sequence))
+
+
+def smallest_reachable(links, n: int) -> list[int]:
+    """Smallest reachable number for each of ``n`` nodes."""
+    smallest = list(range(n))
+    links, changed = list(links), True
+    while changed:
+        changed = False
+        for a, b in links:
+            least = min(smallest[a], smallest[b])
+            changed |= smallest[a] != smallest[b]
+            smallest[a] = smallest[b] = least
+    return smallest
