@@ -31,7 +31,7 @@ SLOT_BITS = 6
 SLOTS = 1 << SLOT_BITS
 BANDS = 16
 # Lines that a task keeps in mind as signed, at most about.
-REMEMBERED = 500_000
+REMEMBERED = 100_000
 
 _OPEN = np.uint64((1 << 64) - 1)
 # Letters and digits; every byte of a character beyond ASCII counts as one.
