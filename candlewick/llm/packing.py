@@ -31,8 +31,8 @@ OPEN_WINDOWS = 64
 END_ID = 2
 # Windows left over that one task packs again.
 MERGED_WINDOWS = 4096
-# Words whose ids a worker remembers (about 100 MB), and the longest of them.
-REMEMBERED_WORDS = 600_000
+# Words whose ids a worker remembers (about 50 MB), and the longest of them.
+REMEMBERED_WORDS = 300_000
 REMEMBERED_CHARS = 50
 
 

@@ -73,6 +73,8 @@ def text_blocks(column: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[tu
         end = min(max(end, first + 1), len(column))
         yield first, end, bytes_[ends[first] : ends[end]], ends[first : end + 1] - ends[first]
         first = end
+    # Workers live on after a task; what it no longer needs goes back to the system.
+    pa.default_memory_pool().release_unused()
 
 
 def span_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
