@@ -23,11 +23,11 @@ rows by Spark ML.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
-from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -38,7 +38,7 @@ from candlewick.operators import prep
 from candlewick.operators.serving import resolve_requests
 from candlewick.operators.smote import smote
 from candlewick.operators.tuning import Tuned, tune_boosted_trees
-from candlewick.plans.inputs import raw_table, stored_feature_table
+from candlewick.plans.inputs import feature_table_as_of, raw_table, stored_feature_table
 from candlewick.plans.panels import latest_rows
 from candlewick.schema import FEATURES
 from candlewick.session import dataset_key, work_path
@@ -51,6 +51,8 @@ LEARNING_RATES = (0.05, 0.1)
 MAX_DEPTHS = (3, 5)
 FOLDS = 5
 SEED = 42
+# When the end-of-day run before the present one took place.
+PREVIOUS_RUN = dt.datetime(2024, 12, 25)
 # Rows per partition of the cached training matrix.
 ROWS_PER_PARTITION = 50_000
 
@@ -107,6 +109,23 @@ def temporal_parts(features: DataFrame, cutoff: dt.date | None = None) -> tuple[
     )
 
 
+def fit_trees(
+    known: DataFrame, features: Sequence[str], rows: int, trees: int = 100, rate: float = 0.1, depth: int = 3
+) -> PipelineModel:
+    """Boosted trees on unscaled ``features`` of the ``rows`` rows of ``known``.
+
+    The rows are dealt and sorted by key, so the model depends on nothing but
+    their keys, labels and ``features``.
+    """
+    assembler = mdl.assembler(features, scaled=False)
+    dealt = known.repartition(1 + rows // ROWS_PER_PARTITION, "symbol", "trade_date")
+    dealt = dealt.sortWithinPartitions("symbol", "trade_date")
+    data = assembler.transform(mdl.with_label(dealt)).select(mdl.VECTOR_COLUMN, mdl.LABEL_COLUMN).persist()
+    model = mdl.gbt(trees, rate, depth).fit(data)
+    data.unpersist()
+    return PipelineModel(stages=[assembler, model])
+
+
 def train(spark: SparkSession, data_dir: str, features: DataFrame | None = None) -> ModelStore:
     """Run the full training, store every artefact and put the model into service.
 
@@ -219,15 +238,8 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gbt_fit_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Boosted trees (100 trees, rate 0.1, depth 3) fit on the date-split training rows."""
-    features = stored_feature_table(spark, data_dir)
-    train_rows, test_rows = temporal_parts(features)
-    assembler = VectorAssembler(inputCols=FEATURES, outputCol=mdl.VECTOR_COLUMN)
-    train_vec = assembler.transform(mdl.with_label(train_rows)).select(mdl.VECTOR_COLUMN, mdl.LABEL_COLUMN)
-    n = train_rows.count()
-    data = _training_matrix(train_vec, n)
-    model = mdl.gbt(100, 0.1, 3).fit(data)
-    data.unpersist()
-    pipeline = PipelineModel(stages=[assembler, model])
+    train_rows, test_rows = temporal_parts(stored_feature_table(spark, data_dir))
+    pipeline = fit_trees(train_rows, FEATURES, train_rows.count())
     p1 = vector_to_array(F.col("probability"))[1]
     return pipeline.transform(test_rows).select(
         "symbol", "trade_date", "target",
@@ -256,6 +268,32 @@ def predict_latest_direction(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def end_of_day_run(spark: SparkSession, data_dir: str, as_of: dt.datetime = PREVIOUS_RUN) -> DataFrame:
+    """Every symbol's next-day direction from all lines loaded by now, beside the one known at ``as_of``.
+
+    Both come from the model in service, which the run leaves as it is.  A
+    symbol without an earlier answer counts as changed.  The answers are stored
+    under one name, so a rerun replaces them.
+    """
+    found = model_in_service(spark, data_dir)
+    pipeline = load_pipeline((found[0] if found else train(spark, data_dir)).pipeline, FEATURES)
+
+    def answers(features: DataFrame) -> DataFrame:
+        return mdl.score(pipeline, latest_rows(features), ["symbol", "trade_date", "close"])
+
+    before = answers(feature_table_as_of(spark, data_dir, as_of)).select(
+        "symbol", F.col("trade_date").alias("previous_trade_date"), F.col("direction").alias("previous_direction")
+    )
+    now = answers(stored_feature_table(spark, data_dir)).select("symbol", "trade_date", "close", "direction")
+    run = now.join(before, "symbol", "left")
+    run = run.withColumn("changed", ~F.col("direction").eqNullSafe(F.col("previous_direction")))
+    root = work_path(spark, dataset_key(data_dir), "end_of_day")
+    path = new_version(root)
+    write_parquet(run, path)
+    publish(spark, root, path, previous=as_of)
+    return spark.read.schema(run.schema).parquet(path)
+
+
 def serve_direction_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Resolve requests (ok / clamped / missing / rejected) and predict ok and clamped ones.
 

@@ -48,6 +48,12 @@ REQUESTS = _struct(
     ("requested_at", TS), ("channel", S),
 )
 
+CORPORATE_ACTIONS = _struct(
+    ("action_id", L), ("symbol", S), ("ex_date", DT), ("action", S),
+    ("amount", D), ("ratio", D), ("announced_at", TS),
+)
+
+# The tables whose missing values are audited, and all that can be read.
 RAW_TABLES: dict[str, T.StructType] = {
     "bars": RAW_BARS,
     "bar_revisions": BAR_REVISIONS,
@@ -55,6 +61,7 @@ RAW_TABLES: dict[str, T.StructType] = {
     "listings": LISTINGS,
     "requests": REQUESTS,
 }
+INPUT_TABLES = {**RAW_TABLES, "corporate_actions": CORPORATE_ACTIONS}
 
 # Derived tables.
 CLEAN_BARS = _struct(

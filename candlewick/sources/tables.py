@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from candlewick.schema import RAW_TABLES
+from candlewick.schema import INPUT_TABLES
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -20,7 +20,7 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read raw table ``name`` from ``data_dir`` with its explicit schema."""
-    return spark.read.schema(RAW_TABLES[name]).parquet(table_path(data_dir, name))
+    return spark.read.schema(INPUT_TABLES[name]).parquet(table_path(data_dir, name))
 
 
 def input_version(spark: SparkSession, data_dir: str, name: str) -> str:

@@ -14,7 +14,7 @@ import duckdb
 import pandas as pd
 import pytest
 
-from candlewick.schema import RAW_TABLES
+from candlewick.schema import INPUT_TABLES
 from candlewick.session import build_session, ensure_checkpoint_dir
 
 
@@ -55,7 +55,7 @@ def odd_dir() -> str:
 
 def duck_connection(data_dir: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
-    for name in RAW_TABLES:
+    for name in INPUT_TABLES:
         path = os.path.join(data_dir, f"{name}.parquet")
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
     return con
