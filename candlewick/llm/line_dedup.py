@@ -1,6 +1,6 @@
 """Line deduplication: of equal or similar lines anywhere in the corpus one stays.
 
-Equal lines of any length meet by their hash.  Longer lines are also described
+Equal lines meet by their hash.  Lines of at least a shingle are also described
 by their sets of character shingles.  MinHash signatures
 (one hash per shingle, split over the slots) are banded for high recall,
 candidates are compared on their full sets, and union-find joins the links to
@@ -19,13 +19,11 @@ from pyspark.sql.types import StringType
 
 from candlewick.llm.bitmap import bitmap_parts, collected, contains
 from candlewick.llm.matching import similar_groups
-from candlewick.llm.shingles import lower_case, span_hashes, text_blocks
+from candlewick.llm.shingles import lower_case, prefix_hashes, span_hashes, text_blocks
 from candlewick.llm.staging import Staging
 from candlewick.llm.superminhash import band_hashes
 
 SHINGLE_CHARS = 10
-# Shorter lines have too few shingles to be called similar; only equal ones are repeats.
-LEAST_BYTES = 40
 # Of lines with a similarity of just 0.8 about 2 pairs in 10,000 share no band, of more similar ones fewer.
 SLOT_BITS = 6
 SLOTS = 1 << SLOT_BITS
@@ -38,10 +36,13 @@ _OPEN = np.uint64((1 << 64) - 1)
 _IN_WORD = np.array([b >= 128 or chr(b).isalnum() for b in range(256)])
 
 
-def character_shingles(data: np.ndarray, begin: np.ndarray, stop: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def character_shingles(
+    data: np.ndarray, begin: np.ndarray, stop: np.ndarray, total: np.ndarray | None = None
+) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of the shingles of each span with the spans' numbers; a shorter span is one shingle.
 
-    Spans must be in order and must not overlap.  Repeats are kept.
+    Spans must be in order and must not overlap.  Repeats are kept.  ``total``
+    are the ``prefix_hashes`` of ``data`` if they are known.
     """
     chars = np.flatnonzero((data & 0xC0) != 0x80)
     first, last = np.searchsorted(chars, begin), np.searchsorted(chars, stop)
@@ -50,7 +51,7 @@ def character_shingles(data: np.ndarray, begin: np.ndarray, stop: np.ndarray) ->
     span = np.repeat(np.arange(len(begin)), many)
     place = np.arange(len(span)) + np.repeat(first - np.cumsum(many) + many, many)
     ends = np.append(chars, len(data))
-    return span_hashes(data, chars[place], np.minimum(ends[place + size[span]], stop[span])), span
+    return span_hashes(data, chars[place], np.minimum(ends[place + size[span]], stop[span]), total), span
 
 
 def _lines(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -71,10 +72,13 @@ def line_bands(hashes: np.ndarray, line: np.ndarray, lines: int) -> np.ndarray:
     slot = (hashes >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
     np.minimum.at(ranks, line * SLOTS + slot, (hashes << np.uint64(SLOT_BITS)) >> np.uint64(1))
     ranks = ranks.reshape(lines, SLOTS)
-    # A slot that no shingle fell into takes the next one's value.
-    while (empty := ranks == _OPEN).any() and not empty.all():
-        after = np.roll(ranks, -1, axis=1)
-        ranks = np.where(empty & (after != _OPEN), after ^ np.uint64(1 << 63), ranks)
+    # A slot that no shingle fell into takes the next one's value, marked by an odd distance.
+    open_ = np.flatnonzero((ranks == _OPEN).any(axis=1))
+    slots = np.arange(SLOTS)
+    at = np.where(ranks[open_] == _OPEN, 2 * SLOTS, slots)
+    at = np.minimum.accumulate(np.hstack([at, at + SLOTS])[:, ::-1], axis=1)[:, : SLOTS - 1 : -1]
+    odd = ((at - slots) & 1).astype(np.uint64) << np.uint64(63)
+    ranks[open_] = np.take_along_axis(ranks[open_], at % SLOTS, axis=1) ^ odd
     return band_hashes(ranks, BANDS)
 
 
@@ -85,17 +89,19 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for first, end, data, offsets in text_blocks(batch.column("text")):
             data = lower_case(data)
             begin, stop, row, place = _lines(data, offsets)
-            reps = span_hashes(data, begin, stop)
+            total = prefix_hashes(data)
+            reps = span_hashes(data, begin, stop, total)
             distinct, at = np.unique(reps, return_index=True)
             new = [rep not in signed for rep in distinct.tolist()]
             long = np.zeros(len(begin), bool)
             long[at[new]] = True
-            long &= stop - begin >= LEAST_BYTES
+            # A line shorter than a shingle is one itself, so that only an equal one is similar.
+            long &= stop - begin >= SHINGLE_CHARS
             many = np.count_nonzero(long)
             if len(signed) > REMEMBERED:
                 signed.clear()
             signed.update(reps[long].tolist())
-            hashes, line = character_shingles(data, begin[long], stop[long])
+            hashes, line = character_shingles(data, begin[long], stop[long], total)
             bands = line_bands(hashes, line, many) if many else np.zeros((0, BANDS), np.uint64)
             sizes = np.zeros(len(begin), np.int64)
             sizes[long] = np.bincount(line, minlength=many)
@@ -125,9 +131,9 @@ def dedup_lines(
     ``count_column`` names the number of removed lines and replaces a column of that name.
 
     Lines (between line breaks, A-Z in lower case) that hold a letter or digit
-    are repeats when they are equal; those of ``LEAST_BYTES`` or more also when ``100 * |A & B| >= percent * |A | B|`` for their sets of
-    ``SHINGLE_CHARS``-character shingles (but for about 2 in 10,000 pairs right
-    at 80 %).  Texts may become empty but stay.
+    are repeats when they are equal or ``100 * |A & B| >= percent * |A | B|`` for
+    their sets of ``SHINGLE_CHARS``-character shingles (but for about 2 in 10,000
+    pairs right at 80 %).  Texts may become empty but stay.
     Null texts stay null.  Rows that are equal in id and text count as one
     document and keep the same lines.
     """

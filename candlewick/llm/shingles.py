@@ -77,11 +77,18 @@ def text_blocks(column: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[tu
     pa.default_memory_pool().release_unused()
 
 
-def span_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each byte span, equal for equal bytes wherever they lie."""
-    up, down = _POWERS.to(len(data) + 1)
+def prefix_hashes(data: np.ndarray) -> np.ndarray:
+    """Running sums over the bytes, from which ``span_hashes`` takes every span's hash."""
+    up, _ = _POWERS.to(len(data) + 1)
     total = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(_BYTE_VALUE[data] * up[: len(data)], out=total[1:])
+    return total
+
+
+def span_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray, total: np.ndarray | None = None) -> np.ndarray:
+    """A 64-bit hash of each byte span, equal for equal bytes wherever they lie."""
+    total = prefix_hashes(data) if total is None else total
+    _, down = _POWERS.to(len(data) + 1)
     return mix64((total[end] - total[start]) * down[start])
 
 
