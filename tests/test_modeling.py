@@ -151,3 +151,8 @@ def test_reference_parity_training_reports_every_printed_figure(spark, sf001):
     assert len(f1) == 6 and f1["value"].between(0, 1).all()
     calls = out[out["section"] == "prediction"]
     assert calls["item"].is_unique and set(calls["text"]) <= {"Up", "Down"}
+
+
+def test_training_partitions_grow_in_size_before_they_grow_in_number():
+    few, usual, many = (modeling._full_partitions(rows) for rows in (120_000, 20_000_000, 300_000_000))
+    assert (few, usual, many) == (2, 24, 300)
