@@ -27,11 +27,14 @@ from pyspark.sql import functions as F
 
 from candlewick.functions import indicators as ind
 from candlewick.functions.ewm import EmaSpec, block_rows, min_block_rows
+from candlewick.operators.features import with_macd
 from candlewick.operators.positions import ordered_positions
 
 ROW = "series_row"
 # Rows of a stretch for trailing windows; averages choose their own by how fast they forget.
 STRETCH_ROWS = 20_000
+# Rows after which a double no longer tells what MACD and its signal line started from.
+MACD_MEMORY = min_block_rows([ind.MACD_SHORT, ind.MACD_LONG], False) + min_block_rows([ind.MACD_SIGNAL], False)
 _STRETCH = "_stretch"
 
 Store = Callable[[DataFrame], DataFrame]
@@ -45,25 +48,41 @@ def numbered_rows(df: DataFrame, order: Sequence[str], store: Store, by: Sequenc
     return ordered_positions(df, order, store, by, out=ROW)
 
 
-def with_trailing(
+def in_stretches(
     df: DataFrame,
-    columns: Callable[[WindowSpec], dict[str, Column]],
+    add: Callable[[DataFrame, list[str]], DataFrame],
     behind: int,
     ahead: int = 0,
     by: Sequence[str] = ("symbol",),
     rows: int = STRETCH_ROWS,
 ) -> DataFrame:
-    """Add ``columns(w)``, where ``w`` orders the rows of one stretch.
+    """``add(df, keys)``, where ``keys`` tell the stretches apart and ``series_row`` orders their rows.
 
-    ``df`` has ``series_row``.  The windows may look at most ``behind`` rows
-    back and ``ahead`` rows forward; ``rows`` may be shorter than that.
+    ``df`` has ``series_row``.  What ``add`` works out for a row may depend on
+    at most ``behind`` rows back and ``ahead`` rows forward; ``rows`` may be
+    shorter than that.
     """
     row = F.col(ROW)
     first = F.floor(F.greatest(row - ahead, F.lit(0)) / rows)
     seen_by = F.explode(F.sequence(first, F.floor((row + behind) / rows)))
-    w = Window.partitionBy(*by, _STRETCH).orderBy(ROW)
-    added = columns(w)
-    return df.withColumn(_STRETCH, seen_by).withColumns(added).where(F.floor(row / rows) == F.col(_STRETCH)).drop(_STRETCH)
+    added = add(df.withColumn(_STRETCH, seen_by), [*by, _STRETCH])
+    return added.where(F.floor(row / rows) == F.col(_STRETCH)).drop(_STRETCH)
+
+
+def with_trailing(
+    df: DataFrame,
+    columns: Callable[[WindowSpec], dict[str, Column]],
+    behind: int,
+    ahead: int = 0,
+    by: Sequence[str] = ("symbol",),
+    rows: int = STRETCH_ROWS,
+) -> DataFrame:
+    """Add ``columns(w)``, where ``w`` orders the rows of one stretch; see :func:`in_stretches`."""
+
+    def add(part: DataFrame, keys: list[str]) -> DataFrame:
+        return part.withColumns(columns(Window.partitionBy(*keys).orderBy(ROW)))
+
+    return in_stretches(df, add, behind, ahead, by, rows)
 
 
 def with_long_ema(
@@ -159,32 +178,39 @@ def _carry(alpha: float, gap: Column) -> Column:
     return kept / (kept + alpha)
 
 
-def with_long_macd(rows: DataFrame, by: Sequence[str] = ("symbol",)) -> DataFrame:
-    """Add ``macd`` and ``signal_line`` of ``close`` to numbered rows."""
-    averages = [EmaSpec("close", "_short", ind.MACD_SHORT), EmaSpec("close", "_long", ind.MACD_LONG)]
-    rows = with_long_ema(rows, averages, by).withColumn("macd", F.col("_short") - F.col("_long")).drop("_short", "_long")
-    return with_long_ema(rows, [EmaSpec("macd", "signal_line", ind.MACD_SIGNAL)], by)
-
-
-def long_feature_frame(bars: DataFrame, time: str, store: Store, by: Sequence[str] = ("symbol",)) -> DataFrame:
+def long_feature_frame(
+    bars: DataFrame, time: str, store: Store, by: Sequence[str] = ("symbol",), rows: int = STRETCH_ROWS
+) -> DataFrame:
     """The indicators of :func:`candlewick.operators.features.feature_frame` for bars of any frequency.
 
     ``bars`` has one row per series and ``time`` with a ``close`` that is not
     null.  Adds the eight indicators and the label, warm-up rows included.
     """
-    rows = with_long_macd(numbered_rows(bars.select(*by, time, "close"), [time], store, by), by)
-    return with_trailing(rows, lambda w: ind.window_indicators("close", w), behind=ind.SMA_LONG, ahead=1, by=by)
 
+    def add(part: DataFrame, keys: list[str]) -> DataFrame:
+        part = part.withColumns(ind.window_indicators("close", Window.partitionBy(*keys).orderBy(ROW)))
+        return with_macd(part, by=keys, order=[ROW])
 
-def long_crossovers(bars: DataFrame, time: str, store: Store, tolerance: float = 1e-6) -> DataFrame:
+    numbered = numbered_rows(bars.select(*by, time, "close"), [time], store, by)
+    return in_stretches(numbered, add, max(ind.SMA_LONG, MACD_MEMORY), 1, by, rows)
+
+
+def long_crossovers(
+    bars: DataFrame, time: str, store: Store, tolerance: float = 1e-6, rows: int = STRETCH_ROWS
+) -> DataFrame:
     """Rows at which MACD crosses its signal line ('up' or 'down'), for bars of any frequency.
 
-    A distance of at most ``tolerance`` counts as none; a series' first row is no cross.
+    ``bars`` as in :func:`long_feature_frame`.  A distance of at most
+    ``tolerance`` counts as none; a series' first row is no cross.
     """
-    rows = store(with_long_macd(numbered_rows(bars.select("symbol", time, "close"), [time], store)))
-    gap = F.col("macd") - F.col("signal_line")
-    rows = rows.withColumn("gap", F.when(F.abs(gap) <= tolerance, 0.0).otherwise(gap))
-    crossed = with_trailing(rows, lambda w: {"gap_before": F.lag("gap").over(w)}, behind=1)
+
+    def add(part: DataFrame, keys: list[str]) -> DataFrame:
+        gap = F.col("macd") - F.col("signal_line")
+        part = with_macd(part, by=keys, order=[ROW]).withColumn("gap", F.when(F.abs(gap) <= tolerance, 0.0).otherwise(gap))
+        return part.withColumn("gap_before", F.lag("gap").over(Window.partitionBy(*keys).orderBy(ROW)))
+
+    numbered = numbered_rows(bars.select("symbol", time, "close"), [time], store)
+    crossed = in_stretches(numbered, add, MACD_MEMORY + 1, rows=rows)
     up = (F.col("gap") > 0) & (F.col("gap_before") <= 0)
     down = (F.col("gap") < 0) & (F.col("gap_before") >= 0)
     cross = F.when(up, "up").when(down, "down")

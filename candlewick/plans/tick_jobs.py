@@ -13,7 +13,15 @@ from candlewick.plans.panels import FEATURE_WINDOWS_CTE
 from candlewick.schema import DAILY_BARS, FEATURE_TABLE, FEATURES, TICKS
 from candlewick.session import dataset_key, work_path
 from candlewick.sources.tables import read_parquet, write_parquet
-from candlewick.sources.ticks import daily_bars, minute_bars, prints_per_day, quality_counts, unique_prints, valid_price
+from candlewick.sources.ticks import (
+    PRICE_COLUMNS,
+    daily_bars,
+    minute_bars,
+    prints_per_day,
+    quality_counts,
+    unique_prints,
+    valid_price,
+)
 from candlewick.sources.versions import new_version
 
 # ---------------------------------------------------------------------------
@@ -152,5 +160,6 @@ def minute_feature_frame(spark: SparkSession, data_dir: str) -> DataFrame:
         write_parquet(df, path)
         return spark.read.schema(df.schema).parquet(path)
 
-    bars = minute_bars(unique_prints(raw_table(spark, data_dir, "ticks")).where(valid_price()))
+    prints = unique_prints(raw_table(spark, data_dir, "ticks"), columns=PRICE_COLUMNS)
+    bars = minute_bars(prints.where(valid_price()))
     return long_feature_frame(bars, "minute", store).select("symbol", "minute", "close", *FEATURES, "target")

@@ -8,10 +8,14 @@ map-side partial aggregation (daily bars by symbol and day).
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 TICK_COLUMNS = ["tick_id", "symbol", "ts", "price", "size", "venue", "received_at"]
+# What minute bars are made of.
+PRICE_COLUMNS = ["tick_id", "symbol", "ts", "price"]
 LATE_AFTER_SECONDS = 24 * 3600
 
 
@@ -31,13 +35,13 @@ def late_print() -> Column:
     return arrival_delay_micros() > F.lit(LATE_AFTER_SECONDS * 1_000_000)
 
 
-def unique_prints(ticks: DataFrame, with_copies: bool = False) -> DataFrame:
-    """One row per tick_id: the copy received first (then earliest ts).
+def unique_prints(ticks: DataFrame, with_copies: bool = False, columns: Sequence[str] = TICK_COLUMNS) -> DataFrame:
+    """One row per tick_id: the copy received first (then earliest ts), with ``columns``.
 
     Repeats are rare, so rows are dealt out by ``tick_id`` first and sorted
     once; the key is evenly spread, so a hot symbol makes no hot partition.
     """
-    rest = [c for c in TICK_COLUMNS if c != "tick_id"]
+    rest = [c for c in columns if c != "tick_id"]
     payload = F.struct(*[F.col(c) for c in rest])
     order = F.struct(F.col("received_at"), F.col("ts"))
     aggs = [F.min_by(payload, order).alias("_p")]

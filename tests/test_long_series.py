@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import itertools
+import re
 
 import numpy as np
 import pandas as pd
@@ -80,6 +81,21 @@ def test_long_feature_frame_equals_the_daily_one(spark, store, prices):
     pd.testing.assert_frame_equal(a, b, rtol=1e-9, atol=1e-11)
 
 
+def test_indicators_of_cut_series_equal_those_of_whole_ones(spark, store, prices):
+    bars = as_frame(spark, prices.dropna())
+    for jobs in (ls.long_feature_frame, ls.long_crossovers):
+        cut, whole = (jobs(bars, "minute", store, rows=rows).toPandas().sort_values(["symbol", "minute"], ignore_index=True) for rows in (300, 10_000))
+        assert len(whole) > 100
+        pd.testing.assert_frame_equal(cut, whole, rtol=1e-9, atol=1e-11)
+
+
+def test_all_indicators_share_one_shuffle(spark, store, prices):
+    frame = ls.long_feature_frame(as_frame(spark, prices.dropna()), "minute", store)
+    plan = frame._jdf.queryExecution().executedPlan().toString()
+    assert len(re.findall(r"Exchange hashpartitioning\(symbol#\d+, _stretch#", plan)) == 1
+    assert "SortMergeJoin" not in plan
+
+
 def test_a_long_series_is_spread_over_tasks(spark, store, prices):
     df = ls.numbered_rows(as_frame(spark, prices[prices["symbol"] == "long"]), ["minute"], store)
     plan = ls.with_long_ema(df, [EmaSpec("close", "fast", 12)])._jdf.queryExecution().executedPlan().toString()
