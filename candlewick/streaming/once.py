@@ -43,14 +43,16 @@ def store_new_rows(
     schema: T.StructType,
     key: str,
     derive: Callable[[DataFrame], DataFrame] = lambda new: new,
+    days: list | None = None,
 ) -> list:
     """Store ``derive(new rows)`` for keys that no other batch has; returns the batch's days.
 
     ``batch`` has one row per ``key`` and the column ``day``; the days are
-    bounded by the calendar.
+    bounded by the calendar, and looked up unless given.
     """
     spark = batch.sparkSession
-    days = [row.day for row in batch.select("day").distinct().collect()]
+    if days is None:
+        days = [row.day for row in batch.select("day").distinct().collect()]
     if days:
         stored = read_days(spark, table, schema, days).where(F.col("batch") != batch_id).select(key)
         new = derive(batch.join(stored, key, "left_anti")).withColumn("batch", F.lit(batch_id).cast("long"))

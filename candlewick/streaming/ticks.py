@@ -33,7 +33,10 @@ def counted_prints(prints: DataFrame) -> DataFrame:
 
 
 def _store_prints(batch: DataFrame, batch_id: int, table: str) -> list:
-    return store_new_rows(unique_prints(batch).withColumn("day", F.to_date("ts")), batch_id, table, TICKS, "tick_id")
+    day = F.to_date("ts").alias("day")
+    # Copies carry the same day, so the days are known before the prints are dealt out to find copies.
+    days = [row.day for row in batch.select(day).distinct().collect()]
+    return store_new_rows(unique_prints(batch).select("*", day), batch_id, table, TICKS, "tick_id", days=days)
 
 
 def run_dedupe_stream(

@@ -96,6 +96,12 @@ def test_all_indicators_share_one_shuffle(spark, store, prices):
     assert "SortMergeJoin" not in plan
 
 
+def test_crossovers_store_the_rows_once(spark, store, prices):
+    stored = []
+    ls.long_crossovers(as_frame(spark, prices.dropna()), "minute", lambda df: stored.append(df) or store(df)).count()
+    assert len(stored) == 1
+
+
 def test_a_long_series_is_spread_over_tasks(spark, store, prices):
     df = ls.numbered_rows(as_frame(spark, prices[prices["symbol"] == "long"]), ["minute"], store)
     plan = ls.with_long_ema(df, [EmaSpec("close", "fast", 12)])._jdf.queryExecution().executedPlan().toString()
