@@ -138,6 +138,13 @@ def test_tuning_scores_all_held_out_rows_when_it_fits_on_a_sample(spark, monkeyp
     assert len(tuned.f1) == 3
 
 
+def test_forests_judge_several_batches_together():
+    batches = [pd.DataFrame({"row": range(start, start + 3)}) for start in range(0, 21, 3)]
+    together = list(tuning.joined(iter(batches), 5))
+    assert [len(batch) for batch in together] == [15, 6]
+    assert list(pd.concat(together)["row"]) == list(range(21))
+
+
 def test_reference_parity_training_reports_every_printed_figure(spark, sf001):
     out = modeling.reference_parity_training(spark, sf001).toPandas()
     sections = set(out["section"])
