@@ -13,7 +13,6 @@ import struct
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass, field
-from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -24,40 +23,48 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from candlewick.llm.staging import Staging
-from candlewick.llm.token_counts import load_tokenizer
+from candlewick.llm.token_counts import new_tokenizer
 
 WINDOW = 4096
 OPEN_WINDOWS = 64
 END_ID = 2
 # Windows left over that one task packs again.
 MERGED_WINDOWS = 4096
-# Words whose ids a worker remembers (about 50 MB), and the longest of them.
-REMEMBERED_WORDS = 300_000
+# Words in each of a task's two tables of ids (together about 30 MB), and the longest of them.
+REMEMBERED_WORDS = 100_000
 REMEMBERED_CHARS = 50
 
-
-# ASCII letters and at most one mark, which is a token of its own.
-_PLAIN_WORD = re.compile("([A-Za-z]+)([.,]?)")
+_LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
+# Letters, then ASCII marks, which are tokens of their own; an apostrophe may belong to letters after it.
+_PLAIN_WORD = re.compile(f"([{_LETTERS}]+)([!-&(-/:-@\\[-`{{-~]*)")
 
 
 class WordIds(dict):
     """Token ids (little-endian unsigned 32-bit) of words between blanks.
 
     For a tokenizer that splits at white space and drops it, a text's ids are
-    its words' ids in a row.
+    its words' ids in a row.  A full table is set aside and the next one takes
+    over the words that still occur, so frequent ones are not encoded again.
     """
 
     def __init__(self, definition: str) -> None:
-        self.tokenizer = load_tokenizer(definition)
-        # Such a word needs no more than lower case and the bare model, which is much faster.
-        self.plain = self._model_ids("probe") + self["."] == self._ids("Probe.")
+        self.tokenizer = new_tokenizer(definition)
+        self.model = self.tokenizer.model
+        self.older: dict[str, bytes] = {}
+        # Such a word needs no more than its spelling and the bare model, which is much faster.
+        self.spelling = {ord(c): self._spelled(c) for c in map(chr, range(256)) if re.match(f"[{_LETTERS}]", c)}
+        self.plain = self._model_ids("probé") + self._ids(",**") == self._ids("Probé,**")
 
     def __missing__(self, word: str) -> bytes:
-        plain = _PLAIN_WORD.fullmatch(word)
-        if plain and self.plain:
-            found = self._model_ids(plain[1].lower()) + (self[plain[2]] if plain[2] else b"")
-        else:
-            found = self._ids(word)
+        found = self.older.get(word)
+        if found is None:
+            plain = _PLAIN_WORD.fullmatch(word) if self.plain else None
+            if plain and (letters := plain[1].lower()) != word:
+                found = self[letters] + (self[plain[2]] if plain[2] else b"")
+            elif plain:
+                found = self._model_ids(word)
+            else:
+                found = self._ids(word)
         if len(word) <= REMEMBERED_CHARS:
             self[word] = found
         return found
@@ -66,22 +73,24 @@ class WordIds(dict):
         ids = self.tokenizer.encode(text, add_special_tokens=False).ids
         return struct.pack(f"<{len(ids)}I", *ids)
 
+    def _spelled(self, letter: str) -> str:
+        """The letter as the model gets it: as the characters that stand for its bytes."""
+        if self.tokenizer.pre_tokenizer:
+            letter = "".join(part for part, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(letter))
+        return letter
+
     def _model_ids(self, letters: str) -> bytes:
-        ids = [token.id for token in self.tokenizer.model.tokenize(letters)]
+        spelled = letters if letters.isascii() else letters.translate(self.spelling)
+        ids = [token.id for token in self.model.tokenize(spelled)]
         return struct.pack(f"<{len(ids)}I", *ids)
 
     def encode(self, text: str) -> bytes:
         if len(self) > REMEMBERED_WORDS:
+            self.older = dict(self)
             self.clear()
         return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))
 
 
-@cache
-def word_ids(definition: str) -> WordIds:
-    """One table for each Python worker, which serves many tasks in turn."""
-    return WordIds(definition)
-
-
 @dataclass
 class OpenWindow:
     used: int = 0
@@ -137,7 +146,8 @@ def pack_documents(
     id_type = texts.schema["id"].dataType.simpleString()
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = word_ids(definition.value)
+        # Gone with the task: a worker that waits or serves other jobs holds no words.
+        words = WordIds(definition.value)
         packer = WindowPacker(OPEN_WINDOWS)
         sequence = TaskContext.get().partitionId() << 32
         for batch in batches:

@@ -67,15 +67,20 @@ def piece_counts(tokenizer: Tokenizer, short: list[str]) -> list[int]:
     return counts
 
 
-@lru_cache(maxsize=1)
-def load_tokenizer(definition: str) -> Tokenizer:
-    """The tokenizer of a definition, parsed once per process."""
+def new_tokenizer(definition: str) -> Tokenizer:
+    """The tokenizer of a definition, for whole texts."""
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
     return tokenizer
 
 
+@lru_cache(maxsize=1)
+def load_tokenizer(definition: str) -> Tokenizer:
+    """The same, parsed once per process."""
+    return new_tokenizer(definition)
+
+
 def token_counts(
     docs: DataFrame,
     tokenizer_file: str,
